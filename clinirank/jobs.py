@@ -102,3 +102,178 @@ def export_scores_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     write_csv(scoring.score_providers(_score_tables(spark, data_dir)), path)
     schema = T.StructType([f for f in SCHEMAS["provider_score"].fields if f.name in SCORE_COLUMNS])
     return read_csv(spark, path, schema)
+
+
+# ---- directory, search and rankings ------------------------------------------------------------------------
+
+RADIUS_POINT = (-13.0, -62.5)
+
+
+def _scores(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    t = _score_tables(spark, data_dir)
+    t["specialties"] = read_table(spark, data_dir, "specialties")
+    return t, scoring.score_providers(t)
+
+
+def directory_path(spark: SparkSession) -> str:
+    return work_path(spark, "tables", "provider_directory")
+
+
+def provider_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score (recording the run), rebuild the directory from that run, store it, and return it."""
+    from clinirank.plans import directory
+    from clinirank.sources.catalog import replace_table
+
+    t = _score_tables(spark, data_dir)
+    run = run_scoring(spark, data_dir)
+    built = directory.provider_directory(
+        t["health_provider"], run.select(*SCORE_COLUMNS), t["provider_specialties"],
+        read_table(spark, data_dir, "specialties"),
+    )
+    replace_table(built, directory_path(spark))
+    return spark.read.parquet(directory_path(spark))
+
+
+def _directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import directory
+
+    t, scores = _scores(spark, data_dir)
+    return directory.provider_directory(t["health_provider"], scores, t["provider_specialties"], t["specialties"])
+
+
+def search_providers(spark: SparkSession, data_dir: str, specialty: str = "cardiologia", online=True,
+                     weekend=True, limit: int | None = None) -> DataFrame:
+    from clinirank.plans import directory
+
+    return directory.search_providers(_directory(spark, data_dir), specialty, online, weekend, limit)
+
+
+def search_providers_regex(spark: SparkSession, data_dir: str, pattern: str = "ped", online=True,
+                           weekend="any", limit: int | None = None) -> DataFrame:
+    from clinirank.plans import directory
+
+    return directory.search_providers_regex(_directory(spark, data_dir), pattern, online, weekend, limit)
+
+
+def best_providers_by_state(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    from clinirank.plans import ranking
+
+    t, scores = _scores(spark, data_dir)
+    return ranking.best_providers_by_state(t["health_provider"], scores, k)
+
+
+def best_providers_by_specialty(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    from clinirank.plans import ranking
+
+    t, scores = _scores(spark, data_dir)
+    return ranking.best_providers_by_specialty(t["health_provider"], scores, t["provider_specialties"],
+                                               t["specialties"], k)
+
+
+def rank_within_radius(spark: SparkSession, data_dir: str, lat0: float = RADIUS_POINT[0],
+                       lon0: float = RADIUS_POINT[1], radius_km: float = 300.0, k: int = 20) -> DataFrame:
+    from clinirank.plans import ranking
+
+    t, scores = _scores(spark, data_dir)
+    return ranking.rank_within_radius(t["health_provider"], scores, lat0, lon0, radius_km, k)
+
+
+def nearest_specialists(spark: SparkSession, data_dir: str, lat0: float = RADIUS_POINT[0],
+                        lon0: float = RADIUS_POINT[1], slug: str = "pediatria", k: int = 10) -> DataFrame:
+    from clinirank.plans import ranking
+
+    t, scores = _scores(spark, data_dir)
+    return ranking.nearest_specialists(t["health_provider"], scores, t["provider_specialties"], t["specialties"],
+                                       lat0, lon0, slug, k)
+
+
+# ---- state summaries ---------------------------------------------------------------------------------------
+
+
+def specialty_coverage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import coverage
+
+    t = read_tables(spark, data_dir, "health_provider", "provider_specialties", "specialties")
+    return coverage.specialty_coverage_by_state(t["health_provider"], t["provider_specialties"], t["specialties"])
+
+
+def certification_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import coverage
+
+    t = read_tables(spark, data_dir, "health_provider", "provider_certification", "certification")
+    return coverage.certification_mix_by_state(t["health_provider"], t["provider_certification"], t["certification"])
+
+
+def score_summary_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import coverage
+
+    t, scores = _scores(spark, data_dir)
+    return coverage.score_summary_by_state(t["health_provider"], scores)
+
+
+def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import coverage
+
+    t = read_tables(spark, data_dir, "service_evaluation", "health_provider")
+    return coverage.monthly_rating_trend(t["service_evaluation"], t["health_provider"])
+
+
+# ---- price lines -------------------------------------------------------------------------------------------
+
+
+def _services(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "health_provider_services")
+
+
+def specialty_mean_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import pricing
+
+    return pricing.specialty_mean_cost(_services(spark, data_dir))
+
+
+def specialty_price_index_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import pricing
+
+    return pricing.specialty_price_index_by_state(_services(spark, data_dir), read_table(spark, data_dir, "health_provider"))
+
+
+def resent_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import pricing
+
+    return pricing.resent_price_lines(_services(spark, data_dir))
+
+
+def specialty_slug_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import pricing
+
+    return pricing.specialty_slug_mismatches(_services(spark, data_dir), read_table(spark, data_dir, "specialties"))
+
+
+def describe_services_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import pricing
+
+    return pricing.describe_services_per_provider(_services(spark, data_dir))
+
+
+def describe_costs_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import pricing
+
+    return pricing.describe_costs_by_specialty(_services(spark, data_dir))
+
+
+def approx_distinct_providers_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import pricing
+
+    return pricing.approx_distinct_providers_by_specialty(_services(spark, data_dir))
+
+
+def approx_cost_quantiles_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import pricing
+
+    return pricing.approx_cost_quantiles_by_specialty(_services(spark, data_dir))
+
+
+def number_service_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import pricing
+
+    return pricing.number_service_rows(_services(spark, data_dir))

@@ -25,6 +25,9 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
     Only the two rows around each quantile position survive the ranking, so
     the final aggregate holds a handful of rows per group.
     """
+    if not group:
+        whole = exact_quantiles(df.withColumn("_all", F.lit(1)), ["_all"], value, probs)
+        return whole.drop("_all")
     values = df.select(*group, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     sizes = values.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     ranked = rank_within_groups(values, group, "_v")
@@ -79,7 +82,9 @@ def describe(df: DataFrame, group: Sequence[str], value: str, integral: bool = F
             *[stats[g] for g in group], "n", "mean", "stddev", "min_value", "q1", "median", "q3", "max_value"
         )
     else:
-        joined = stats.crossJoin(quarts).select("n", "mean", "stddev", "min_value", "q1", "median", "q3", "max_value")
+        joined = stats.withColumn("_all", F.lit(1)).join(quarts.withColumn("_all", F.lit(1)), "_all", "left").select(
+            "n", "mean", "stddev", "min_value", "q1", "median", "q3", "max_value"
+        )
     return joined
 
 

@@ -114,3 +114,18 @@ def search_sql(score_sql: str, where: str) -> str:
 SELECT CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, provider_id) AS INT) AS rank,
        provider_id, provider_name, zip_code, score, specialties
 FROM dir WHERE {where}"""
+
+
+def _score_sql() -> str:
+    from clinirank.plans.scoring import PROVIDER_SCORE_SQL
+
+    return PROVIDER_SCORE_SQL
+
+
+# Reference SQL (DuckDB) for the directory and the two searches, with the parameters the jobs use.
+PROVIDER_DIRECTORY_SQL = directory_sql(_score_sql())
+SEARCH_PROVIDERS_SQL = search_sql(
+    _score_sql(),
+    "list_contains(string_split(specialty_slugs, ','), 'cardiologia') AND online_service AND weekend_service",
+)
+SEARCH_PROVIDERS_REGEX_SQL = search_sql(_score_sql(), "regexp_matches(specialty_slugs, 'ped') AND online_service")

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from clinirank.functions.geo import haversine_km, within_box
 from clinirank.operators.ranking import top_k, top_k_per_group
 
-BEST_FIRST = [F.col("score").desc(), F.col("provider_id").asc()]
+def best_first() -> list:
+    """Score descending, then provider_id ascending."""
+    return [F.col("score").desc(), F.col("provider_id").asc()]
 
 
 def top_providers(health_provider: DataFrame, scores: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` best scores overall, with names (NULL for a provider missing from the master)."""
-    best = top_k(scores.filter(F.col("score").isNotNull()).select("provider_id", "score"), BEST_FIRST, k)
+    best = top_k(scores.filter(F.col("score").isNotNull()).select("provider_id", "score"), best_first(), k)
     return best.join(health_provider.select("provider_id", "provider_name"), "provider_id", "left").select(
         F.col("rank").cast("int").alias("rank"), "provider_id", "provider_name", "score"
     )
@@ -26,7 +28,7 @@ def top_providers(health_provider: DataFrame, scores: DataFrame, k: int = 20) ->
 
 def best_providers_by(candidates: DataFrame, by: list[str], k: int) -> DataFrame:
     """Top ``k`` candidates per group of ``by``, by score then provider_id."""
-    return top_k_per_group(candidates, by, BEST_FIRST, k).withColumn("rank", F.col("rank").cast("int"))
+    return top_k_per_group(candidates, by, best_first(), k).withColumn("rank", F.col("rank").cast("int"))
 
 
 def best_providers_by_state(health_provider: DataFrame, scores: DataFrame, k: int = 5) -> DataFrame:
@@ -66,7 +68,7 @@ def rank_within_radius(health_provider: DataFrame, scores: DataFrame, lat0: floa
         .filter(F.col("distance_km") <= F.lit(float(radius_km)))
     )
     scored = near.join(scores.filter(F.col("score").isNotNull()).select("provider_id", "score"), "provider_id")
-    return top_k(scored, BEST_FIRST, k).select(
+    return top_k(scored, best_first(), k).select(
         F.col("rank").cast("int").alias("rank"), "provider_id", "provider_name", "distance_km", "score"
     )
 
@@ -145,3 +147,16 @@ SELECT CAST(row_number() OVER (ORDER BY n.distance_km, n.provider_id) AS INT) AS
        n.provider_id, n.distance_km, s.score
 FROM near n LEFT JOIN s ON n.provider_id = s.provider_id
 ORDER BY n.distance_km, n.provider_id LIMIT {k}"""
+
+
+def _score_sql() -> str:
+    from clinirank.plans.scoring import PROVIDER_SCORE_SQL
+
+    return PROVIDER_SCORE_SQL
+
+
+# Reference SQL (DuckDB) for the rankings, with the parameters the jobs use.
+BEST_PROVIDERS_BY_STATE_SQL = best_by_state_sql(_score_sql(), 5)
+BEST_PROVIDERS_BY_SPECIALTY_SQL = best_by_specialty_sql(_score_sql(), 10)
+RANK_WITHIN_RADIUS_SQL = radius_sql(_score_sql(), -13.0, -62.5, 300.0, 20)
+NEAREST_SPECIALISTS_SQL = nearest_sql(_score_sql(), -13.0, -62.5, "pediatria", 10)
