@@ -277,3 +277,92 @@ def number_service_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from clinirank.plans import pricing
 
     return pricing.number_service_rows(_services(spark, data_dir))
+
+
+# ---- registry ----------------------------------------------------------------------------------------------
+
+SEED = 42
+
+
+def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "registry_raw")
+
+
+def prepare_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import registry
+
+    return registry.prepare_registry(_registry(spark, data_dir))
+
+
+def dedupe_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import registry
+
+    return registry.dedupe_registry(_registry(spark, data_dir))
+
+
+def state_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import registry
+
+    return registry.state_share(registry.dedupe_registry(_registry(spark, data_dir)))
+
+
+def registry_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import registry
+
+    return registry.registry_quality_report(_registry(spark, data_dir))
+
+
+def duplicate_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import registry
+
+    return registry.duplicate_establishments(registry.dedupe_registry(_registry(spark, data_dir)))
+
+
+def provider_name_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import registry
+
+    return registry.provider_name_slugs(read_table(spark, data_dir, "health_provider"))
+
+
+def provider_master_root(spark: SparkSession) -> str:
+    return work_path(spark, "tables", "health_provider")
+
+
+def refresh_provider_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the latest registry versions into the provider table and store the result as a new version.
+
+    The table is the stored one when a previous refresh exists, else the data
+    folder's. Re-running on the same inputs yields the same rows.
+    """
+    from clinirank.plans import registry
+    from clinirank.sources.catalog import latest_snapshot, write_snapshot
+
+    root = provider_master_root(spark)
+    current_path = latest_snapshot(spark, root)
+    current = spark.read.parquet(current_path) if current_path else read_table(spark, data_dir, "health_provider")
+    merged = registry.refresh_provider_master(current, registry.dedupe_registry(_registry(spark, data_dir)))
+    return spark.read.parquet(write_snapshot(merged, root))
+
+
+def build_provider_base(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = SEED) -> DataFrame:
+    """Sample the registry into a provider table, store it, and return it."""
+    from clinirank.plans import registry
+    from clinirank.sources.catalog import replace_table
+
+    path = work_path(spark, "tables", "provider_base")
+    replace_table(registry.build_provider_base(_registry(spark, data_dir), n, seed), path)
+    return spark.read.parquet(path)
+
+
+def sample_providers_stratified(spark: SparkSession, data_dir: str, n: int = 100, seed: int = SEED) -> DataFrame:
+    from clinirank.operators.sampling import sample_stratified
+
+    hp = read_table(spark, data_dir, "health_provider").select("provider_id", "uf")
+    return sample_stratified(hp, "provider_id", ["uf"], n, seed)
+
+
+def sample_providers_exact(spark: SparkSession, data_dir: str, n: int = 500, seed: int = SEED) -> DataFrame:
+    from clinirank.operators.sampling import sample_exact
+
+    hp = read_table(spark, data_dir, "health_provider").select("provider_id")
+    return sample_exact(hp, "provider_id", n, seed)

@@ -91,3 +91,39 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def _list_versions(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hroot):
+        return []
+    out = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version=") and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def write_snapshot(df: DataFrame, root: str) -> str:
+    """Write ``df`` as the next version of the table at ``root`` and return its path.
+
+    A table that is rebuilt from itself (a merge) cannot be overwritten in
+    place while it is being read, so each write adds a complete version folder;
+    readers take the newest one that finished.
+    """
+    spark = df.sparkSession
+    versions = _list_versions(spark, root)
+    path = os.path.join(root, f"version={(versions[-1] + 1) if versions else 1}")
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest complete version of the table at ``root``, or None."""
+    versions = _list_versions(spark, root)
+    return os.path.join(root, f"version={versions[-1]}") if versions else None
