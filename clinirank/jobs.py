@@ -366,3 +366,93 @@ def sample_providers_exact(spark: SparkSession, data_dir: str, n: int = 500, see
 
     hp = read_table(spark, data_dir, "health_provider").select("provider_id")
     return sample_exact(hp, "provider_id", n, seed)
+
+
+# ---- landed API responses ----------------------------------------------------------------------------------
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "api_responses")
+
+
+def flatten_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.sources import api
+
+    return api.flatten_states(_responses(spark, data_dir))
+
+
+def flatten_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.sources import api
+
+    responses = _responses(spark, data_dir)
+    return api.flatten_municipalities(responses, api.flatten_states(responses))
+
+
+def flatten_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.sources import api
+
+    return api.flatten_establishments(_responses(spark, data_dir))
+
+
+def ingest_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify every landed response, write the three location tables and quarantine the rest.
+
+    Responses are read with the declared schema and deduplicated by
+    response_id first, so a response landed twice is processed once. The
+    classification is materialised and every table is derived from it.
+    """
+    from clinirank.sources import api
+    from clinirank.sources.catalog import replace_table
+
+    root = work_path(spark, "ingest")
+    distinct = _responses(spark, data_dir).dropDuplicates(["response_id"])
+    classified = api.parsed_items(distinct).drop("states_items", "municipality_items", "establishment_items")
+    replace_table(classified, f"{root}/classified")
+    landed = spark.read.parquet(f"{root}/classified")
+    good = landed.filter(F.col("outcome") == api.OK).drop("outcome", "n_items")
+    states = api.flatten_states(good)
+    replace_table(states, f"{root}/states")
+    replace_table(api.flatten_municipalities(good, spark.read.parquet(f"{root}/states")), f"{root}/municipalities")
+    replace_table(api.flatten_establishments(good), f"{root}/establishments")
+    replace_table(landed.filter(F.col("outcome") != api.OK), f"{root}/quarantine")
+    return landed.select("response_id", "endpoint", "outcome", "n_items")
+
+
+def crawl_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.sources import api
+
+    return api.crawl_failures(_responses(spark, data_dir))
+
+
+def reconcile_crawl_with_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import crawl, registry
+    from clinirank.sources import api
+
+    return crawl.reconcile_crawl_with_registry(
+        api.flatten_establishments(_responses(spark, data_dir)), registry.dedupe_registry(_registry(spark, data_dir))
+    )
+
+
+def providers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import crawl
+    from clinirank.sources import api
+
+    return crawl.providers_by_region(read_table(spark, data_dir, "health_provider"),
+                                     api.flatten_states(_responses(spark, data_dir)))
+
+
+def export_establishments_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the crawled establishments as JSON Lines, one folder per uf_id, and return them read back."""
+    from clinirank.sources import api
+    from clinirank.sources.files import write_json_by
+    from pyspark.sql import types as T
+
+    path = work_path(spark, "exports", "establishments_by_state")
+    write_json_by(api.flatten_establishments(_responses(spark, data_dir)), path, "uf_id")
+    schema = T.StructType([
+        T.StructField("provider_id", T.LongType()), T.StructField("provider_name", T.StringType()),
+        T.StructField("postcode", T.StringType()), T.StructField("municipio_id", T.StringType()),
+        T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
+        T.StructField("uf_id", T.IntegerType()),
+    ])
+    return spark.read.schema(schema).json(path).select(*api.ESTABLISHMENT_COLUMNS)
