@@ -26,17 +26,33 @@ def _score_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_tables(spark, data_dir, *SCORE_INPUTS)
 
 
-def history_path(spark: SparkSession) -> str:
-    return work_path(spark, "tables", "provider_score")
+def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Work-folder path for outputs derived from one data folder.
+
+    Outputs of different data folders never mix: the folder's name and a hash
+    of its full path name the subtree.
+    """
+    import hashlib
+    import os
+
+    norm = os.path.normpath(data_dir)
+    tag = f"{os.path.basename(norm) or 'data'}-{hashlib.sha1(norm.encode()).hexdigest()[:10]}"
+    return work_path(spark, "datasets", tag, *parts)
+
+
+def history_path(spark: SparkSession, data_dir: str) -> str:
+    return dataset_path(spark, data_dir, "tables", "provider_score")
 
 
 def run_scoring(spark: SparkSession, data_dir: str, formula: str = "coded") -> DataFrame:
     """Score, append the run to the score history, write it as headed CSV, and return it."""
     scores = scoring.score_providers(_score_tables(spark, data_dir), formula)
-    path = history_path(spark) if formula == "coded" else work_path(spark, "tables", "provider_score_documented")
+    path = history_path(spark, data_dir) if formula == "coded" else dataset_path(
+        spark, data_dir, "tables", "provider_score_documented"
+    )
     run_id = record_score_run(scores, path)
     run = read_run(spark, path, run_id)
-    write_csv(run.drop("run_id"), work_path(spark, "exports", "score_runs", f"run_id={run_id}"))
+    write_csv(run.drop("run_id"), dataset_path(spark, data_dir, "exports", "score_runs", f"run_id={run_id}"))
     return run
 
 
@@ -98,7 +114,7 @@ def export_scores_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     from clinirank.tables import SCHEMAS
     from pyspark.sql import types as T
 
-    path = work_path(spark, "exports", "provider_score_csv")
+    path = dataset_path(spark, data_dir, "exports", "provider_score_csv")
     write_csv(scoring.score_providers(_score_tables(spark, data_dir)), path)
     schema = T.StructType([f for f in SCHEMAS["provider_score"].fields if f.name in SCORE_COLUMNS])
     return read_csv(spark, path, schema)
@@ -115,8 +131,8 @@ def _scores(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], D
     return t, scoring.score_providers(t)
 
 
-def directory_path(spark: SparkSession) -> str:
-    return work_path(spark, "tables", "provider_directory")
+def directory_path(spark: SparkSession, data_dir: str) -> str:
+    return dataset_path(spark, data_dir, "tables", "provider_directory")
 
 
 def provider_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +146,8 @@ def provider_directory(spark: SparkSession, data_dir: str) -> DataFrame:
         t["health_provider"], run.select(*SCORE_COLUMNS), t["provider_specialties"],
         read_table(spark, data_dir, "specialties"),
     )
-    replace_table(built, directory_path(spark))
-    return spark.read.parquet(directory_path(spark))
+    replace_table(built, directory_path(spark, data_dir))
+    return spark.read.parquet(directory_path(spark, data_dir))
 
 
 def _directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,8 +340,8 @@ def provider_name_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.provider_name_slugs(read_table(spark, data_dir, "health_provider"))
 
 
-def provider_master_root(spark: SparkSession) -> str:
-    return work_path(spark, "tables", "health_provider")
+def provider_master_root(spark: SparkSession, data_dir: str) -> str:
+    return dataset_path(spark, data_dir, "tables", "health_provider")
 
 
 def refresh_provider_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +353,7 @@ def refresh_provider_master(spark: SparkSession, data_dir: str) -> DataFrame:
     from clinirank.plans import registry
     from clinirank.sources.catalog import latest_snapshot, write_snapshot
 
-    root = provider_master_root(spark)
+    root = provider_master_root(spark, data_dir)
     current_path = latest_snapshot(spark, root)
     current = spark.read.parquet(current_path) if current_path else read_table(spark, data_dir, "health_provider")
     merged = registry.refresh_provider_master(current, registry.dedupe_registry(_registry(spark, data_dir)))
@@ -349,7 +365,7 @@ def build_provider_base(spark: SparkSession, data_dir: str, n: int = 1000, seed:
     from clinirank.plans import registry
     from clinirank.sources.catalog import replace_table
 
-    path = work_path(spark, "tables", "provider_base")
+    path = dataset_path(spark, data_dir, "tables", "provider_base")
     replace_table(registry.build_provider_base(_registry(spark, data_dir), n, seed), path)
     return spark.read.parquet(path)
 
@@ -404,7 +420,7 @@ def ingest_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     from clinirank.sources import api
     from clinirank.sources.catalog import replace_table
 
-    root = work_path(spark, "ingest")
+    root = dataset_path(spark, data_dir, "ingest")
     distinct = _responses(spark, data_dir).dropDuplicates(["response_id"])
     classified = api.parsed_items(distinct).drop("states_items", "municipality_items", "establishment_items")
     replace_table(classified, f"{root}/classified")
@@ -447,7 +463,7 @@ def export_establishments_by_state(spark: SparkSession, data_dir: str) -> DataFr
     from clinirank.sources.files import write_json_by
     from pyspark.sql import types as T
 
-    path = work_path(spark, "exports", "establishments_by_state")
+    path = dataset_path(spark, data_dir, "exports", "establishments_by_state")
     write_json_by(api.flatten_establishments(_responses(spark, data_dir)), path, "uf_id")
     schema = T.StructType([
         T.StructField("provider_id", T.LongType()), T.StructField("provider_name", T.StringType()),
@@ -456,3 +472,26 @@ def export_establishments_by_state(spark: SparkSession, data_dir: str) -> DataFr
         T.StructField("uf_id", T.IntegerType()),
     ])
     return spark.read.schema(schema).json(path).select(*api.ESTABLISHMENT_COLUMNS)
+
+
+# ---- broker tasks ------------------------------------------------------------------------------------------
+
+
+def current_task_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import tasks
+
+    return tasks.current_task_state(read_table(spark, data_dir, "task_events"))
+
+
+def prioritize_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import tasks
+
+    return tasks.prioritize_tasks(read_table(spark, data_dir, "task_events"))
+
+
+def task_backlog_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import tasks
+
+    t, scores = _scores(spark, data_dir)
+    priorities = tasks.prioritize_tasks(read_table(spark, data_dir, "task_events"))
+    return tasks.task_backlog_by_provider(priorities, t["health_provider"], scores)
