@@ -495,3 +495,97 @@ def task_backlog_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     t, scores = _scores(spark, data_dir)
     priorities = tasks.prioritize_tasks(read_table(spark, data_dir, "task_events"))
     return tasks.task_backlog_by_provider(priorities, t["health_provider"], scores)
+
+
+# ---- dimensions and synthetic tables -----------------------------------------------------------------------
+
+
+def build_specialty_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import synthetic
+
+    return synthetic.build_specialty_dimension(read_table(spark, data_dir, "specialties"))
+
+
+def build_certification_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clinirank.plans import synthetic
+
+    return synthetic.build_certification_dimension(read_table(spark, data_dir, "certification"))
+
+
+def assign_service_flags(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    from clinirank.plans import registry
+
+    hp = read_table(spark, data_dir, "health_provider").select("provider_id")
+    return registry.assign_service_flags(hp, "provider_id", seed)
+
+
+def assign_specialties(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    from clinirank.plans import synthetic
+
+    t = read_tables(spark, data_dir, "health_provider", "specialties")
+    return synthetic.assign_specialties(t["health_provider"], t["specialties"], seed)
+
+
+def synthesize_ratings(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    from clinirank.plans import synthetic
+
+    return synthetic.synthesize_ratings(read_table(spark, data_dir, "health_provider"), seed)
+
+
+def synthesize_costs(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Generate priced services; specialties listed without price parameters are written as a report."""
+    from clinirank.plans import synthetic
+    from clinirank.sources.catalog import replace_table
+
+    t = read_tables(spark, data_dir, "provider_specialties", "specialties", "price_params", "health_provider")
+    costs, missing = synthetic.synthesize_costs(t["provider_specialties"], t["specialties"], t["price_params"],
+                                                t["health_provider"], seed)
+    replace_table(missing, dataset_path(spark, data_dir, "reports", "specialties_without_price_params"))
+    return costs
+
+
+# ---- tables, constraints and loading -----------------------------------------------------------------------
+
+CHECKED_TABLES = ("health_provider", "specialties", "certification", "provider_specialties", "provider_certification",
+                  "health_provider_services", "service_evaluation")
+
+
+def validate_provider_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find primary-key, not-null and foreign-key violations; write them as a report table and return it."""
+    from clinirank.plans import quality
+    from clinirank.sources.catalog import replace_table
+
+    path = dataset_path(spark, data_dir, "reports", "constraint_violations")
+    replace_table(quality.validate_provider_tables(read_tables(spark, data_dir, *CHECKED_TABLES)), path)
+    return spark.read.parquet(path)
+
+
+def _type_name(dtype) -> str:
+    """Type name for schema comparison; timestamps with or without zone both count as TIMESTAMP."""
+    name = dtype.simpleString()
+    return "timestamp" if name == "timestamp_ntz" else name
+
+
+def create_provider_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the empty declared tables under the work folder and list them.
+
+    Each listed table also says whether the data folder holds it and whether
+    its columns and types match the declaration (read from Parquet metadata).
+    """
+    import os
+
+    from clinirank.sources.catalog import create_tables
+    from clinirank.tables import SCHEMAS, table_path
+
+    listing = create_tables(spark, dataset_path(spark, data_dir, "schema"), rebuild=True)
+    checks = []
+    for name, schema in SCHEMAS.items():
+        path = table_path(data_dir, name)
+        if not os.path.exists(path) and not path.startswith(("hdfs:", "s3", "gs:", "abfs")):
+            checks.append((name, False, None))
+            continue
+        actual = {f.name: _type_name(f.dataType) for f in spark.read.parquet(path).schema.fields}
+        matches = all(actual.get(f.name) == _type_name(f.dataType) for f in schema.fields)
+        checks.append((name, True, matches))
+    found = spark.createDataFrame(checks, "table_name string, in_data boolean, schema_matches boolean")
+    return listing.join(found, "table_name", "left").orderBy("table_name")
