@@ -88,7 +88,11 @@ def price_pairs(services: DataFrame) -> DataFrame:
 
 def cheap_pairs(services: DataFrame) -> DataFrame:
     """Each (provider, specialty) with its mean, the specialty's mean, and the exact cheap flag."""
-    pairs = price_pairs(services)
+    return cheap_from_pairs(price_pairs(services))
+
+
+def cheap_from_pairs(pairs: DataFrame) -> DataFrame:
+    """The cheap test on pre-aggregated (provider, specialty) rows of n_rows, n_costs and sum_cost."""
     peers = pairs.groupBy("specialty_name").agg(F.sum("n_costs").alias("n_all"), F.sum("sum_cost").alias("sum_all"))
     joined = pairs.join(peers, "specialty_name")
     cheap = (F.col("n_costs") > 0) & (F.col("n_all") > 0) & (
@@ -175,7 +179,7 @@ def provider_facts(
     )
 
 
-def _service_comp(documented: bool) -> Column:
+def service_comp_expr(documented: bool) -> Column:
     certs = F.col("n_certification_rows")
     if not documented:
         certs = F.when(certs > 0, certs)
@@ -189,22 +193,37 @@ def _service_comp(documented: bool) -> Column:
     return F.when(in_master, total).cast("long")
 
 
-def _cost_comp(documented: bool) -> Column:
+def cost_comp_expr(documented: bool) -> Column:
     denominator = F.col("n_priced_specialties") if documented else F.col("n_service_rows")
     return F.when(denominator > 0, F.col("n_cheap").cast("double") / denominator.cast("double"))
 
 
-def _rating_comp(documented: bool) -> Column:
+def rating_comp_expr(documented: bool) -> Column:
     if documented:
         return F.col("mean_rating")
     return F.when(F.col("n_ratings") > 0, F.expr("(first_rating.q + first_rating.f + first_rating.a) div 3"))
 
 
+def components_from_facts(facts: DataFrame, formula: str = "coded") -> DataFrame:
+    """Unscaled components and raw sum from per-provider facts, for listed providers only."""
+    documented = formula == "documented"
+    comps = facts.filter(F.col("n_specialty_rows") > 0).select(
+        "provider_id",
+        service_comp_expr(documented).cast("double").alias("service_comp"),
+        cost_comp_expr(documented).cast("double").alias("cost_comp"),
+        rating_comp_expr(documented).cast("double").alias("rating_comp"),
+    )
+    return comps.withColumn("raw", F.col("service_comp") + F.col("cost_comp") + F.col("rating_comp"))
+
+
+def scale_scores(comps: DataFrame) -> DataFrame:
+    return minmax_scale(comps, "raw", "score").select("provider_id", "service_comp", "cost_comp", "rating_comp", "score")
+
+
 def score_components(tables: dict[str, DataFrame], formula: str = "coded") -> DataFrame:
     """Unscaled components and raw sum for every provider listed in provider_specialties."""
     if formula not in ("coded", "documented"):
         raise ValueError("formula must be 'coded' or 'documented'")
-    documented = formula == "documented"
     facts = provider_facts(
         tables["provider_specialties"],
         tables["provider_certification"],
@@ -212,19 +231,12 @@ def score_components(tables: dict[str, DataFrame], formula: str = "coded") -> Da
         tables["health_provider_services"],
         tables["service_evaluation"],
     )
-    comps = facts.filter(F.col("n_specialty_rows") > 0).select(
-        "provider_id",
-        _service_comp(documented).cast("double").alias("service_comp"),
-        _cost_comp(documented).cast("double").alias("cost_comp"),
-        _rating_comp(documented).cast("double").alias("rating_comp"),
-    )
-    return comps.withColumn("raw", F.col("service_comp") + F.col("cost_comp") + F.col("rating_comp"))
+    return components_from_facts(facts, formula)
 
 
 def score_providers(tables: dict[str, DataFrame], formula: str = "coded") -> DataFrame:
     """provider_id, service_comp, cost_comp, rating_comp and the scaled score."""
-    comps = score_components(tables, formula)
-    return minmax_scale(comps, "raw", "score").select("provider_id", "service_comp", "cost_comp", "rating_comp", "score")
+    return scale_scores(score_components(tables, formula))
 
 
 def service_component(provider_specialties: DataFrame, provider_certification: DataFrame,
@@ -237,14 +249,14 @@ def service_component(provider_specialties: DataFrame, provider_certification: D
         F.when(F.col("n_certification_rows") > 0, F.col("n_certification_rows")).alias("n_certification_rows"),
         "weekend_service",
         "online_service",
-        _service_comp(False).alias("service_comp"),
+        service_comp_expr(False).alias("service_comp"),
     )
 
 
 def rating_component(ratings: DataFrame) -> DataFrame:
     """Truncated mean of the three scores on each rated provider's lowest-id rating row."""
     facts = provider_facts(ratings=ratings)
-    return facts.select("provider_id", _rating_comp(False).cast("long").alias("rating_comp"), "n_ratings")
+    return facts.select("provider_id", rating_comp_expr(False).cast("long").alias("rating_comp"), "n_ratings")
 
 
 def cost_component(services: DataFrame) -> DataFrame:
@@ -254,7 +266,7 @@ def cost_component(services: DataFrame) -> DataFrame:
         "provider_id",
         F.col("n_cheap").cast("long").alias("n_cheap"),
         F.col("n_service_rows").cast("long").alias("n_service_rows"),
-        _cost_comp(False).alias("cost_comp"),
+        cost_comp_expr(False).alias("cost_comp"),
     )
 
 
@@ -286,7 +298,7 @@ def unscored_providers(tables: dict[str, DataFrame]) -> DataFrame:
         tables["health_provider_services"],
         tables["service_evaluation"],
     )
-    raw = _service_comp(False) + _cost_comp(False) + _rating_comp(False)
+    raw = service_comp_expr(False) + cost_comp_expr(False) + rating_comp_expr(False)
     unscored = (F.col("n_specialty_rows") == 0) | raw.isNull()
     first = F.col("first_rating")
     return facts.filter((F.col("n_provider_rows") > 0) & unscored).select(

@@ -29,6 +29,8 @@ ESTABLISHMENTS_SHAPE = (
 OK, HTTP_ERROR, MALFORMED = "ok", "http_error", "malformed"
 
 ESTABLISHMENT_COLUMNS = ["provider_id", "provider_name", "postcode", "uf_id", "municipio_id", "latitude", "longitude"]
+ESTABLISHMENTS_SCHEMA = ("provider_id bigint, provider_name string, postcode string, uf_id int, municipio_id string, "
+                         "latitude double, longitude double")
 
 
 def parsed_items(responses: DataFrame) -> DataFrame:

@@ -1,0 +1,94 @@
+"""Keyed upserts of micro-batches into a Parquet table, safe to replay.
+
+The table is partitioned by ``_bucket = pmod(xxhash64(key), buckets)``. For each
+micro-batch only the buckets it touches are read, merged with the batch, and
+replaced with dynamic partition overwrite, so the cost of a batch follows its
+size rather than the table's.
+
+Replay safety: the merged buckets of epoch ``e`` are first written, complete,
+to ``staging/epoch=e``; the table's buckets are then overwritten from there. If
+the job stops after staging, the replayed epoch finds the complete staging and
+only repeats the overwrite, so an additive merge is never applied twice, and
+a merge that keeps the latest row per key gives the same rows however often it
+runs. Staging folders that this process made for earlier epochs are removed
+once a later epoch has been staged.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    """A plain write finished: its ``_SUCCESS`` marker exists."""
+    p, fs = _fs(spark, os.path.join(path, "_SUCCESS"))
+    return bool(fs.exists(p))
+
+
+def _has_buckets(spark: SparkSession, path: str) -> bool:
+    """The bucketed table holds at least one bucket folder."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return False
+    return any(s.isDirectory() and s.getPath().getName().startswith(f"{BUCKET}=") for s in fs.listStatus(p))
+
+
+class BucketedTable:
+    """A Parquet table keyed by ``key`` and updated one micro-batch at a time."""
+
+    def __init__(self, root: str, key: list[str], buckets: int = 64, bucket_by: list[str] | None = None):
+        self.root = root
+        self.key = key
+        self.buckets = buckets
+        self.bucket_by = bucket_by or key
+        self.path = os.path.join(root, "table")
+        self.staging = os.path.join(root, "staging")
+        self._staged_here: list[str] = []
+
+    def bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_by]), F.lit(self.buckets)).cast("int"))
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        return spark.read.parquet(self.path).drop(BUCKET) if _has_buckets(spark, self.path) else None
+
+    def upsert(self, batch: DataFrame, epoch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge ``batch`` into the table; ``merge`` maps the union of current and new rows to one row per key."""
+        spark = batch.sparkSession
+        staged = os.path.join(self.staging, f"epoch={epoch_id}")
+        if not _complete(spark, staged):
+            incoming = self.bucket(batch)
+            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+            if not touched:
+                return
+            rows = incoming.drop(BUCKET)
+            if _has_buckets(spark, self.path):
+                current = spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
+                rows = current.unionByName(rows, allowMissingColumns=True)
+            self.bucket(merge(rows)).write.mode("overwrite").parquet(staged)
+            self._staged_here.append(staged)
+        merged = spark.read.parquet(staged)
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        self._forget_older(spark, staged)
+
+    def _forget_older(self, spark: SparkSession, keep: str) -> None:
+        for path in [p for p in self._staged_here if p != keep]:
+            p, fs = _fs(spark, path)
+            fs.delete(p, True)
+            self._staged_here.remove(path)
