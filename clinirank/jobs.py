@@ -589,3 +589,79 @@ def create_provider_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         checks.append((name, True, matches))
     found = spark.createDataFrame(checks, "table_name string, in_data boolean, schema_matches boolean")
     return listing.join(found, "table_name", "left").orderBy("table_name")
+
+
+# ---- data set build and the whole batch run ----------------------------------------------------------------
+
+DATASET_TABLES = ("health_provider", "specialties", "certification", "accommodation", "provider_specialties",
+                  "provider_certification", "provider_accommodation", "health_provider_services", "service_evaluation")
+
+
+def _write_dataset(spark: SparkSession, data_dir: str, seed: int, fraction: float) -> str:
+    """Build the data set from the registry and label tables and write it as a data folder; returns it."""
+    import uuid
+
+    from clinirank.plans import dataset
+    from clinirank.sources.catalog import replace_table
+    from clinirank.tables import SCHEMAS, table_path
+
+    built = dataset.build_dataset(
+        _registry(spark, data_dir), read_table(spark, data_dir, "specialties"),
+        read_table(spark, data_dir, "certification"), read_table(spark, data_dir, "price_params"),
+        seed=seed, fraction=fraction,
+    )
+    out = dataset_path(spark, data_dir, "built", uuid.uuid4().hex)
+    for name in DATASET_TABLES:
+        cols = [f.name for f in SCHEMAS[name].fields]
+        replace_table(built[name].select(*cols), table_path(out, name))
+    return out
+
+
+def _table_counts(spark: SparkSession, folder: str, names) -> DataFrame:
+    from functools import reduce
+
+    from clinirank.tables import table_path
+
+    parts = [spark.read.parquet(table_path(folder, n)).select(F.lit(n).alias("table_name")) for n in names]
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def build_dataset(spark: SparkSession, data_dir: str, seed: int = SEED, fraction: float = 0.5) -> DataFrame:
+    """Build the provider data set from the registry; returns each written table with its row count."""
+    out = _write_dataset(spark, data_dir, seed, fraction)
+    return _table_counts(spark, out, DATASET_TABLES)
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str, seed: int = SEED, fraction: float = 0.5) -> DataFrame:
+    """The whole batch run over a registry.
+
+    Build the data set, score it and append the run to the score history,
+    rebuild the stored directory from that run, export the scores as CSV, and
+    write the constraint report. Returns each output with its row count.
+    """
+    from clinirank.plans import directory, quality
+    from clinirank.sources.catalog import replace_table
+
+    built = _write_dataset(spark, data_dir, seed, fraction)
+    run = run_scoring(spark, built)
+    t = read_tables(spark, built, "health_provider", "provider_specialties", "specialties", *CHECKED_TABLES)
+    replace_table(
+        directory.provider_directory(t["health_provider"], run.select(*SCORE_COLUMNS), t["provider_specialties"],
+                                     t["specialties"]),
+        directory_path(spark, built),
+    )
+    write_csv(run.select(*SCORE_COLUMNS), dataset_path(spark, built, "exports", "provider_score_csv"))
+    replace_table(quality.validate_provider_tables({n: t[n] for n in CHECKED_TABLES}),
+                  dataset_path(spark, built, "reports", "constraint_violations"))
+    outputs = {
+        "score_run": run,
+        "provider_directory": spark.read.parquet(directory_path(spark, built)),
+        "provider_score_csv": spark.read.options(header="true").csv(dataset_path(spark, built, "exports",
+                                                                                "provider_score_csv")),
+        "constraint_violations": spark.read.parquet(dataset_path(spark, built, "reports", "constraint_violations")),
+    }
+    from functools import reduce
+
+    tables = _table_counts(spark, built, DATASET_TABLES).withColumnRenamed("table_name", "output")
+    rest = reduce(DataFrame.unionByName, [df.select(F.lit(k).alias("output")) for k, df in outputs.items()])
+    return tables.unionByName(rest.groupBy("output").agg(F.count(F.lit(1)).alias("n_rows")))

@@ -141,15 +141,18 @@ def assign_service_flags(df: DataFrame, key: str, seed: int, p_online: float = 0
     )
 
 
-def build_provider_base(raw: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
+def build_provider_base(raw: DataFrame, n: int | None = 1000, seed: int = 42, fraction: float | None = None) -> DataFrame:
     """Sample the registry into the provider table, proportional to state sizes, with service flags.
 
     Shares count every deduplicated code; rows are drawn from the eligible ones
     (with a longitude and a non-blank name). Each state yields
-    ``min(floor(codes × n / all codes), eligible)`` rows.
+    ``min(floor(codes × n / all codes), eligible)`` rows, or with ``fraction``
+    ``min(floor(codes × fraction), eligible)``.
     """
-    if n <= 0:
+    if fraction is None and (n is None or n <= 0):
         raise ValueError("n must be positive")
+    if fraction is not None and not 0 < fraction <= 1:
+        raise ValueError("fraction must be in (0, 1]")
     registry = dedupe_registry(raw)
     lon = F.col("nu_longitude")
     eligible_flag = lon.isNotNull() & ~F.isnan(lon) & ~is_blank(F.col("no_fantasia"))
@@ -157,9 +160,11 @@ def build_provider_base(raw: DataFrame, n: int = 1000, seed: int = 42) -> DataFr
         F.count(F.lit(1)).alias("_codes"), F.count_if(eligible_flag).alias("size")
     )
     total = sizes.agg(F.sum("_codes").alias("_total"))
-    quotas = sizes.crossJoin(F.broadcast(total)).select(
-        "co_estado_gestor", "size", F.expr(f"(_codes * {int(n)}) div _total").cast("long").alias("quota")
-    )
+    if fraction is not None:
+        quota = F.floor(F.col("_codes") * F.lit(float(fraction))).cast("long")
+    else:
+        quota = F.expr(f"(_codes * {int(n)}) div _total").cast("long")
+    quotas = sizes.crossJoin(F.broadcast(total)).select("co_estado_gestor", "size", quota.alias("quota"))
     eligible = registry.filter(eligible_flag)
     drawn = sample_by_quota(eligible, "co_cnes", ["co_estado_gestor"], quotas, seed, "provider_base")
     base = drawn.select(
