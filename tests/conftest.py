@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+import uuid
 
 import duckdb
 import pytest
@@ -17,17 +18,19 @@ PROVIDER_TABLES = ["registry_raw", "api_responses", "health_provider", "specialt
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    """The folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("clinirank-tests", cores="*", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if session.conf.get("clinirank.shared.dir", None) is None:
+    configured = session.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        # Each test session writes under a fresh folder inside the configured shared folder.
+        session.conf.set("clinirank.shared.dir", os.path.join(configured, f"tests-{uuid.uuid4().hex}"))
+    else:
         folder = tempfile.mkdtemp(prefix="clinirank-tests-")
         session.sparkContext.setCheckpointDir(os.path.join(folder, "checkpoints"))
         session.conf.set("clinirank.shared.dir", folder)
