@@ -665,3 +665,10 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, seed: int = SEED, fra
     tables = _table_counts(spark, built, DATASET_TABLES).withColumnRenamed("table_name", "output")
     rest = reduce(DataFrame.unionByName, [df.select(F.lit(k).alias("output")) for k, df in outputs.items()])
     return tables.unionByName(rest.groupBy("output").agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-provider rating totals as one batch aggregate (the streaming job keeps the same table)."""
+    from clinirank.plans import ratings
+
+    return ratings.rating_summary(read_table(spark, data_dir, "service_evaluation"))

@@ -109,6 +109,15 @@ def cheap_from_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
+def first_rating_total(q: Column, f: Column, a: Column) -> Column:
+    """quality + facilities + attendance as a long, NULL when any is NULL.
+
+    Carrying this one number (rather than a struct of the three scores) keeps
+    the per-provider aggregate a hash aggregate with a fixed-width buffer.
+    """
+    return q.cast("long") + f.cast("long") + a.cast("long")
+
+
 def provider_facts(
     provider_specialties: DataFrame | None = None,
     provider_certification: DataFrame | None = None,
@@ -173,7 +182,7 @@ def provider_facts(
             F.sum("pair_cheap").alias("n_cheap"),
             F.sum("pair_lines").alias("n_service_rows"),
             F.count("rating_id").alias("n_ratings"),
-            F.min_by(F.struct(q.alias("q"), f.alias("f"), a.alias("a")), F.col("rating_id")).alias("first_rating"),
+            F.min_by(first_rating_total(q, f, a), F.col("rating_id")).alias("first_rating_total"),
             F.avg(F.when(complete, (q + f + a).cast("double") / F.lit(3.0))).alias("mean_rating"),
         )
     )
@@ -201,7 +210,7 @@ def cost_comp_expr(documented: bool) -> Column:
 def rating_comp_expr(documented: bool) -> Column:
     if documented:
         return F.col("mean_rating")
-    return F.when(F.col("n_ratings") > 0, F.expr("(first_rating.q + first_rating.f + first_rating.a) div 3"))
+    return F.when(F.col("n_ratings") > 0, F.expr("first_rating_total div 3"))
 
 
 def components_from_facts(facts: DataFrame, formula: str = "coded") -> DataFrame:
@@ -300,7 +309,6 @@ def unscored_providers(tables: dict[str, DataFrame]) -> DataFrame:
     )
     raw = service_comp_expr(False) + cost_comp_expr(False) + rating_comp_expr(False)
     unscored = (F.col("n_specialty_rows") == 0) | raw.isNull()
-    first = F.col("first_rating")
     return facts.filter((F.col("n_provider_rows") > 0) & unscored).select(
         "provider_id",
         (F.col("n_specialty_rows") == 0).alias("no_specialty_rows"),
@@ -308,9 +316,7 @@ def unscored_providers(tables: dict[str, DataFrame]) -> DataFrame:
         (F.col("online_service").isNull() | F.col("weekend_service").isNull()).alias("null_flag"),
         (F.coalesce(F.col("n_service_rows"), F.lit(0)) == 0).alias("no_service_rows"),
         (F.col("n_ratings") == 0).alias("no_rating_row"),
-        ((F.col("n_ratings") > 0) & (first["q"].isNull() | first["f"].isNull() | first["a"].isNull())).alias(
-            "null_rating"
-        ),
+        ((F.col("n_ratings") > 0) & F.col("first_rating_total").isNull()).alias("null_rating"),
     )
 
 

@@ -14,17 +14,27 @@ from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
 
+# A quoted empty field is read as this marker and turned back into '', so that
+# it stays apart from an unquoted empty field, which means NULL.
+_EMPTY = "\u0001empty\u0001"
+
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",",
-             encoding: str = "UTF-8", null_values: tuple[str, ...] = ()) -> DataFrame:
+             encoding: str = "UTF-8", null_values: tuple[str, ...] = (), multi_line: bool = False) -> DataFrame:
     """Read headed CSV files; with ``schema``, columns are matched by header name and cast.
 
     Columns of the schema missing from the files come back NULL; extra columns
     are dropped. ``null_values`` lists extra text tokens that mean NULL.
+    ``multi_line`` reads quoted fields holding line breaks, at the price of
+    reading each file in a single task.
     """
-    df = spark.read.options(**CSV_OPTIONS).option("sep", sep).option("encoding", encoding).csv(path)
+    df = (
+        spark.read.options(**CSV_OPTIONS).option("sep", sep).option("encoding", encoding)
+        .option("multiLine", str(multi_line).lower()).option("nullValue", "").option("emptyValue", _EMPTY).csv(path)
+    )
     if schema is None:
-        return df
+        return df.select(*[F.when(F.col(f"`{c}`") == _EMPTY, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c)
+                           for c in df.columns])
     present = {c.lower(): c for c in df.columns}
     cols = []
     for f in schema.fields:
@@ -33,6 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
             continue
         c = F.col(f"`{src}`")
+        c = F.when(c == _EMPTY, F.lit("")).otherwise(c)
         if null_values:
             c = F.when(F.trim(c).isin(*null_values), F.lit(None)).otherwise(c)
         if isinstance(f.dataType, T.BooleanType):

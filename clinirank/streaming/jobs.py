@@ -199,7 +199,7 @@ def _merge_facts(rows: DataFrame) -> DataFrame:
         F.max("online_service").alias("online_service"),
         F.max("weekend_service").alias("weekend_service"),
         F.sum("n_ratings").alias("n_ratings"),
-        F.min_by("first_rating", "first_rating_id").alias("first_rating"),
+        F.min_by("first_rating_total", "first_rating_id").alias("first_rating_total"),
         F.min("first_rating_id").alias("first_rating_id"),
     )
 
@@ -234,7 +234,7 @@ def incremental_scores(spark: SparkSession, landing: str, root: str, max_files:
                 F.max("online_service").alias("online_service"),
                 F.max("weekend_service").alias("weekend_service"),
                 F.count("rating_id").alias("n_ratings"),
-                F.min_by(F.struct(q.alias("q"), f.alias("f"), a.alias("a")), F.col("rating_id")).alias("first_rating"),
+                F.min_by(scoring.first_rating_total(q, f, a), F.col("rating_id")).alias("first_rating_total"),
                 F.min("rating_id").alias("first_rating_id"),
             )
             pair_delta = batch.filter(F.col("line_rows").isNotNull()).groupBy("provider_id", "specialty_name").agg(

@@ -12,9 +12,10 @@ import os
 import pytest
 
 from clinirank import jobs
-from clinirank.plans import coverage, crawl, directory, pricing, quality, ranking, registry, scoring, tasks
+from clinirank.plans import coverage, crawl, directory, pricing, quality, ranking, ratings, registry, scoring, tasks
 from clinirank.sources import api
-from conftest import assert_same_rows, data_root, duck
+from compare import assert_same_rows, duck
+from conftest import data_root
 
 CASES = [
     ("score_providers", scoring.PROVIDER_SCORE_SQL, ["provider_id"]),
@@ -64,6 +65,7 @@ CASES = [
     ("current_task_state", tasks.CURRENT_TASK_STATE_SQL, ["task_id"]),
     ("prioritize_tasks", tasks.PRIORITIZE_TASKS_SQL, ["task_id"]),
     ("task_backlog_by_provider", tasks.TASK_BACKLOG_BY_PROVIDER_SQL, ["provider_id"]),
+    ("rating_summary", ratings.RATING_SUMMARY_SQL, ["provider_id"]),
     ("validate_provider_tables", quality.VALIDATE_PROVIDER_TABLES_SQL, ["table_name", "rule", "column_name", "bad_value"]),
 ]
 
