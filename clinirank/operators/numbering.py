@@ -23,9 +23,10 @@ def ranked_partitions(df: DataFrame, order: Sequence[Column], partitions: int |
     """Range-partition and sort ``df`` on ``order``; add ``_part`` and ``_pos`` (position in the partition)."""
     n = partitions or _num_partitions(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    part = F.spark_partition_id()
-    pos = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
-    return ranged.withColumn("_part", part).withColumn("_pos", pos)
+    return ranged.selectExpr(
+        "*", "spark_partition_id() AS _part",
+        "monotonically_increasing_id() - shiftleft(CAST(spark_partition_id() AS BIGINT), 33) AS _pos",
+    )
 
 
 def dense_sequence(df: DataFrame, order: Sequence[Column], out: str = "row_no", start: int = 1,
@@ -40,7 +41,8 @@ def dense_sequence(df: DataFrame, order: Sequence[Column], out: str = "row_no",
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     numbered = tagged.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(out, F.col("_offset") + F.col("_pos") + F.lit(int(start))).drop("_part", "_pos", "_offset")
+    return numbered.select(*[F.col(c) for c in df.columns],
+                           (F.col("_offset") + F.col("_pos") + F.lit(int(start))).alias(out))
 
 
 def rank_within_groups(df: DataFrame, group: Sequence[str], value: str, out: str = "_rank",

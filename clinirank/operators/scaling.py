@@ -16,4 +16,4 @@ def minmax_scale(df: DataFrame, col: str, out: str) -> DataFrame:
     scaled = F.when(F.col(col).isNull(), F.lit(None).cast("double")).when(
         F.col("_hi") == F.col("_lo"), F.lit(0.0)
     ).otherwise((F.col(col) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
-    return df.crossJoin(F.broadcast(bounds)).withColumn(out, scaled.cast("double")).drop("_lo", "_hi")
+    return df.crossJoin(F.broadcast(bounds)).select(*[F.col(c) for c in df.columns], scaled.cast("double").alias(out))

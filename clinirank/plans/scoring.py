@@ -30,36 +30,35 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clinirank.operators.scaling import minmax_scale
 
-COST_DECIMAL = T.DecimalType(24, 6)
-
-_FACT_FIELDS: list[tuple[str, T.DataType]] = [
-    ("provider_id", T.LongType()),
-    ("spec_row", T.IntegerType()),
-    ("cert_row", T.IntegerType()),
-    ("hp_row", T.IntegerType()),
-    ("online_service", T.BooleanType()),
-    ("weekend_service", T.BooleanType()),
-    ("pair_row", T.IntegerType()),
-    ("pair_cheap", T.IntegerType()),
-    ("pair_lines", T.LongType()),
-    ("rating_id", T.LongType()),
-    ("score_quality", T.IntegerType()),
-    ("score_facilites", T.IntegerType()),
-    ("score_attendance", T.IntegerType()),
+COST_DECIMAL = "decimal(24,6)"
+
+# The shared per-provider fact row: name and SQL type of each column.
+_FACT_FIELDS: list[tuple[str, str]] = [
+    ("provider_id", "BIGINT"),
+    ("spec_row", "INT"),
+    ("cert_row", "INT"),
+    ("hp_row", "INT"),
+    ("online_service", "BOOLEAN"),
+    ("weekend_service", "BOOLEAN"),
+    ("pair_row", "INT"),
+    ("pair_cheap", "INT"),
+    ("pair_lines", "BIGINT"),
+    ("rating_id", "BIGINT"),
+    ("score_quality", "INT"),
+    ("score_facilites", "INT"),
+    ("score_attendance", "INT"),
 ]
 
 
-def _facts(df: DataFrame, **cols: Column) -> DataFrame:
-    """Project one input onto the shared fact row, NULL where it has nothing to say."""
-    out = []
-    for name, dtype in _FACT_FIELDS:
-        expr = cols.get(name)
-        out.append((expr if expr is not None else F.lit(None)).cast(dtype).alias(name))
-    return df.select(*out)
+def _facts(df: DataFrame, **exprs: str) -> DataFrame:
+    """Project one input onto the shared fact row (SQL expressions), NULL where it has nothing to say.
+
+    One ``selectExpr`` builds the whole projection in a single call.
+    """
+    return df.selectExpr(*[f"CAST({exprs.get(name, 'NULL')} AS {dtype}) AS {name}" for name, dtype in _FACT_FIELDS])
 
 
 def clean_cost(col: Column) -> Column:
@@ -96,8 +95,8 @@ def cheap_from_pairs(pairs: DataFrame) -> DataFrame:
     peers = pairs.groupBy("specialty_name").agg(F.sum("n_costs").alias("n_all"), F.sum("sum_cost").alias("sum_all"))
     joined = pairs.join(peers, "specialty_name")
     cheap = (F.col("n_costs") > 0) & (F.col("n_all") > 0) & (
-        F.col("sum_cost") * F.col("n_all").cast(T.DecimalType(20, 0))
-        <= F.col("sum_all") * F.col("n_costs").cast(T.DecimalType(20, 0))
+        F.col("sum_cost") * F.col("n_all").cast("decimal(20,0)")
+        <= F.col("sum_all") * F.col("n_costs").cast("decimal(20,0)")
     )
     return joined.select(
         "provider_id",
@@ -127,46 +126,22 @@ def provider_facts(
 ) -> DataFrame:
     """All per-provider counts and flags in one shuffle; pass only the inputs needed."""
     parts = []
-    one = F.lit(1)
     if provider_specialties is not None:
-        parts.append(_facts(provider_specialties, provider_id=F.col("provider_id"), spec_row=one))
+        parts.append(_facts(provider_specialties, provider_id="provider_id", spec_row="1"))
     if provider_certification is not None:
-        parts.append(_facts(provider_certification, provider_id=F.col("provider_id"), cert_row=one))
+        parts.append(_facts(provider_certification, provider_id="provider_id", cert_row="1"))
     if health_provider is not None:
-        parts.append(
-            _facts(
-                health_provider,
-                provider_id=F.col("provider_id"),
-                hp_row=one,
-                online_service=F.col("online_service"),
-                weekend_service=F.col("weekend_service"),
-            )
-        )
+        parts.append(_facts(health_provider, provider_id="provider_id", hp_row="1", online_service="online_service",
+                            weekend_service="weekend_service"))
     if services is not None:
-        pairs = cheap_pairs(services)
-        parts.append(
-            _facts(
-                pairs,
-                provider_id=F.col("provider_id"),
-                pair_row=one,
-                pair_cheap=F.col("is_cheap").cast("int"),
-                pair_lines=F.col("n_rows"),
-            )
-        )
+        parts.append(_facts(cheap_pairs(services), provider_id="provider_id", pair_row="1",
+                            pair_cheap="CAST(is_cheap AS INT)", pair_lines="n_rows"))
     if ratings is not None:
-        parts.append(
-            _facts(
-                ratings,
-                provider_id=F.col("provider_id"),
-                rating_id=F.col("id"),
-                score_quality=F.col("score_quality"),
-                score_facilites=F.col("score_facilites"),
-                score_attendance=F.col("score_attendance"),
-            )
-        )
+        parts.append(_facts(ratings, provider_id="provider_id", rating_id="id", score_quality="score_quality",
+                            score_facilites="score_facilites", score_attendance="score_attendance"))
     stacked = parts[0]
     for p in parts[1:]:
-        stacked = stacked.unionByName(p)
+        stacked = stacked.union(p)
     q, f, a = F.col("score_quality"), F.col("score_facilites"), F.col("score_attendance")
     complete = q.isNotNull() & f.isNotNull() & a.isNotNull()
     return (

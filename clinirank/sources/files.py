@@ -40,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     for f in schema.fields:
         src = present.get(f.name.lower())
         if src is None:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            cols.append(F.lit(None).cast(f.dataType.simpleString()).alias(f.name))
             continue
         c = F.col(f"`{src}`")
         c = F.when(c == _EMPTY, F.lit("")).otherwise(c)
@@ -50,7 +50,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
             c = F.when(F.trim(c).isin("1", "true", "True", "TRUE"), F.lit(True)).when(
                 F.trim(c).isin("0", "false", "False", "FALSE"), F.lit(False)
             )
-        cols.append(c.try_cast(f.dataType).alias(f.name) if not isinstance(f.dataType, T.StringType) else c.alias(f.name))
+        cols.append(c.try_cast(f.dataType.simpleString()).alias(f.name) if not isinstance(f.dataType, T.StringType) else c.alias(f.name))
     return df.select(*cols)
 
 

@@ -3,6 +3,7 @@
 A data folder holds one Parquet dataset per table, named ``<table>.parquet``.
 Readers apply the declared schema by name, so files with extra columns or a
 different column order still load correctly and column pruning reaches the scan.
+Timestamps stored without a time zone read as UTC timestamps (sessions run in UTC).
 """
 
 from __future__ import annotations
@@ -79,22 +80,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder, cast by name to its declared schema."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """Read one table of a data folder with its declared schema.
+
+    Parquet binds the declared columns by name (a missing column reads as
+    NULL, extra columns are skipped), and no file footer has to be read to
+    infer a schema while the plan is built.
+    """
     schema = SCHEMAS.get(name)
-    if schema is None:
-        return df
-    present = set(df.columns)
-    return df.select(
-        *[(df[f.name].cast(f.dataType) if f.name in present else _null(f)).alias(f.name) for f in schema.fields]
-    )
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}
-
-
-def _null(field: T.StructField):
-    from pyspark.sql import functions as F
-
-    return F.lit(None).cast(field.dataType)
