@@ -83,28 +83,42 @@ def stream_establishments(spark: SparkSession, landing: str, root: str, max_file
 # ---- task priorities ---------------------------------------------------------------------------------------
 
 
-def task_state_table(root: str) -> BucketedTable:
-    return BucketedTable(os.path.join(root, "task_state"), ["task_id"])
+def task_tables(root: str) -> tuple[BucketedTable, BucketedTable]:
+    """The distinct event log and the current state, both bucketed by task_id."""
+    log = BucketedTable(os.path.join(root, "task_event_log"), tasks.EVENT_COLUMNS, bucket_by=["task_id"])
+    state = BucketedTable(os.path.join(root, "task_state"), ["task_id"])
+    return log, state
 
 
-def stream_task_priorities(spark: SparkSession, landing: str, root: str, max_files: int | None = 1) -> DataFrame:
-    """Keep one current row per task from arriving task events; returns the ranked open tasks.
+def stream_task_state(spark: SparkSession, landing: str, root: str, max_files: int | None = 1) -> DataFrame:
+    """Keep one current row per task from arriving task events; returns the state table.
 
-    The merge keeps the latest event by the task tie-break order, so a late,
-    older event never overwrites a newer state and a repeated event changes
-    nothing. Ranking is global, so it is computed over the state when read.
+    Each batch is merged into a log of distinct events (so a repeated or
+    replayed event is stored once), and the current state of the tasks in the
+    touched buckets is recomputed from their log: the latest event by the
+    tie-break order, the number of distinct events and the first event time.
+    A late, older event therefore never overwrites a newer state.
     """
-    table = task_state_table(root)
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows.select(*tasks.EVENT_COLUMNS), ["task_id"], tasks.EVENT_ORDER)
+    log, state = task_tables(root)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        table.upsert(batch.select(*tasks.EVENT_COLUMNS), epoch_id, merge)
+        events = batch.select(*tasks.EVENT_COLUMNS)
+        touched = log.touched_buckets(events)
+        if not touched:
+            return
+        log.upsert(events, epoch_id, lambda rows: rows.distinct())
+        state.upsert(log.read_buckets(spark, touched), epoch_id, tasks.current_task_state, with_current=False)
 
     _run(_source(spark, landing, "task_events", max_files), process, os.path.join(root, "_checkpoints", "tasks"))
-    state = table.read(spark)
-    return tasks.prioritize(state)
+    return state.read(spark)
+
+
+def stream_task_priorities(spark: SparkSession, landing: str, root: str, max_files: int | None = 1) -> DataFrame:
+    """Keep the task state current from arriving events; returns the ranked open tasks.
+
+    Ranking is global, so it is computed over the stored state when read.
+    """
+    return tasks.prioritize(stream_task_state(spark, landing, root, max_files))
 
 
 # ---- rating totals -----------------------------------------------------------------------------------------

@@ -63,8 +63,12 @@ class BucketedTable:
     def read(self, spark: SparkSession) -> DataFrame | None:
         return spark.read.parquet(self.path).drop(BUCKET) if _has_buckets(spark, self.path) else None
 
-    def upsert(self, batch: DataFrame, epoch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge ``batch`` into the table; ``merge`` maps the union of current and new rows to one row per key."""
+    def upsert(self, batch: DataFrame, epoch_id: int, merge: Callable[[DataFrame], DataFrame],
+               with_current: bool = True) -> None:
+        """Merge ``batch`` into the table; ``merge`` maps the union of current and new rows to one row per key.
+
+        With ``with_current=False`` the touched buckets are rebuilt from ``batch`` alone.
+        """
         spark = batch.sparkSession
         staged = os.path.join(self.staging, f"epoch={epoch_id}")
         if not _complete(spark, staged):
@@ -73,7 +77,7 @@ class BucketedTable:
             if not touched:
                 return
             rows = incoming.drop(BUCKET)
-            if _has_buckets(spark, self.path):
+            if with_current and _has_buckets(spark, self.path):
                 current = spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
                 rows = current.unionByName(rows, allowMissingColumns=True)
             self.bucket(merge(rows)).write.mode("overwrite").parquet(staged)
@@ -87,6 +91,16 @@ class BucketedTable:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         self._forget_older(spark, staged)
 
+    def read_buckets(self, spark: SparkSession, buckets: list[int]) -> DataFrame | None:
+        """Rows of the given buckets only (partition pruning on ``_bucket``)."""
+        if not _has_buckets(spark, self.path):
+            return None
+        return spark.read.parquet(self.path).filter(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+
+    def touched_buckets(self, df: DataFrame) -> list[int]:
+        """Bucket numbers present in ``df`` (at most ``buckets`` values)."""
+        return [r[0] for r in self.bucket(df).select(BUCKET).distinct().collect()]
+
     def _forget_older(self, spark: SparkSession, keep: str) -> None:
         for path in [p for p in self._staged_here if p != keep]:
             p, fs = _fs(spark, path)

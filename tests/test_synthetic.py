@@ -82,3 +82,43 @@ def test_dimensions(spark):
                                   SCHEMAS["certification"])
     got = [tuple(r) for r in synthetic.build_certification_dimension(certs).orderBy("certification_id").collect()]
     assert got == [(1, "provider", "E", "e"), (2, "provider", "ONA", "ona"), (3, "professional", "T", "t")]
+
+
+def test_ratings_and_costs_repeat_under_repartitioning(spark):
+    hp = _providers(spark, 500)
+    dims = spark.createDataFrame([(1, "A", "alpha"), (2, "B", "beta")], SCHEMAS["specialties"])
+    ps = spark.createDataFrame([(i, 1 + i % 2, 1 + i % 500) for i in range(900)], SCHEMAS["provider_specialties"])
+    params = spark.createDataFrame([("alpha", 4.5, 1.2), ("beta", 8.5, 2.2)], SCHEMAS["price_params"])
+    a = synthetic.synthesize_ratings(hp, 7).collect()
+    b = synthetic.synthesize_ratings(hp.repartition(9), 7).collect()
+    assert sorted(a) == sorted(b)
+    c, _ = synthetic.synthesize_costs(ps, dims, params, hp, 7)
+    d, _ = synthetic.synthesize_costs(ps.repartition(6), dims, params, hp.repartition(4), 7)
+    assert sorted(c.collect()) == sorted(d.collect())
+
+
+def test_provider_base_quotas_and_repeatability(spark):
+    import os
+
+    from clinirank.tables import read_table
+    from conftest import data_root
+
+    raw = read_table(spark, os.path.join(data_root(), "odd"), "registry_raw")
+    base = registry.build_provider_base(raw, n=300, seed=5)
+    again = registry.build_provider_base(raw.repartition(7), n=300, seed=5)
+    assert sorted(base.collect()) == sorted(again.collect())
+    deduped = registry.dedupe_registry(raw)
+    codes = {r.co_estado_gestor: r["count"] for r in deduped.groupBy("co_estado_gestor").count().collect()}
+    total = sum(codes.values())
+    eligible = deduped.filter(F.col("nu_longitude").isNotNull() & ~F.isnan("nu_longitude")
+                              & (F.regexp_replace(F.coalesce("no_fantasia", F.lit("")), r"\s", "") != ""))
+    elig = {r.co_estado_gestor: r["count"] for r in eligible.groupBy("co_estado_gestor").count().collect()}
+    want = {s: min(c * 300 // total, elig.get(s, 0)) for s, c in codes.items()}
+    got = {r.uf: r["count"] for r in base.groupBy("uf").count().collect()}
+    assert got == {s: n for s, n in want.items() if n > 0}
+    assert base.select("provider_id").distinct().count() == base.count()
+    try:
+        registry.build_provider_base(raw, n=0)
+        raise AssertionError("n = 0 must fail")
+    except ValueError:
+        pass
