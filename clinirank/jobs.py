@@ -672,3 +672,9 @@ def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from clinirank.plans import ratings
 
     return ratings.rating_summary(read_table(spark, data_dir, "service_evaluation"))
+
+
+def preview_scored_providers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first n master-table providers by id with their scores, for a quick look after a run."""
+    t = _score_tables(spark, data_dir)
+    return scoring.preview(scoring.scored_providers(t["health_provider"], scoring.score_providers(t)), "provider_id", n)

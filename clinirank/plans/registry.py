@@ -262,3 +262,10 @@ SELECT hp.provider_id,
        hp.online_service, hp.weekend_service, hp.provider_created_at
 FROM health_provider hp LEFT JOIN r ON hp.provider_id = r.co_cnes
 """
+
+# The registry extract read back from its delivered CSV form holds exactly the registry rows.
+SCAN_REGISTRY_CSV_SQL = """
+SELECT co_cnes, no_fantasia, co_cep, nu_longitude, nu_latitude, co_estado_gestor, co_municipio_gestor, tp_unidade,
+       dt_atualizacao
+FROM registry_raw
+"""

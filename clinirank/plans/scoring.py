@@ -505,3 +505,13 @@ LEFT JOIN s ON hp.provider_id = s.provider_id
 LEFT JOIN first_rating fr ON hp.provider_id = fr.provider_id
 WHERE s.score IS NULL
 """
+
+
+def preview(df: DataFrame, key: str = "provider_id", n: int = 20) -> DataFrame:
+    """The first ``n`` rows in ``key`` order: a look at the table, not a ranking."""
+    return df.orderBy(F.col(key).asc_nulls_last()).limit(int(n))
+
+
+PREVIEW_SCORED_PROVIDERS_SQL = f"""
+SELECT * FROM ({SCORED_PROVIDERS_SQL}) t ORDER BY provider_id LIMIT 20
+"""

@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+
+# Timestamps are written with microseconds, the precision Spark keeps.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # A quoted empty field is read as this marker and turned back into '', so that
 # it stays apart from an unquoted empty field, which means NULL.
@@ -64,20 +68,29 @@ def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
     from clinirank.tables import SCHEMAS
 
     schema = SCHEMAS["registry_raw"]
-    raw = spark.read.options(**CSV_OPTIONS).option("sep", ";").option("encoding", "ISO-8859-1").csv(path)
+    raw = (
+        spark.read.options(**CSV_OPTIONS).option("sep", ";").option("encoding", "ISO-8859-1")
+        .option("nullValue", "").option("emptyValue", _EMPTY).csv(path)
+    )
     upper = {c.upper(): c for c in raw.columns}
     cols = []
     for f in schema.fields:
         src = upper.get(f.name.upper())
-        cols.append(
-            (F.col(f"`{src}`").try_cast(f.dataType) if src else F.lit(None).cast(f.dataType)).alias(f.name)
-        )
+        if src is None:
+            cols.append(F.lit(None).cast(f.dataType.simpleString()).alias(f.name))
+            continue
+        c = F.col(f"`{src}`")
+        c = F.when(c == _EMPTY, F.lit("")).otherwise(c)
+        cols.append((c if isinstance(f.dataType, T.StringType) else c.try_cast(f.dataType.simpleString())).alias(f.name))
     return raw.select(*cols)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headed comma-separated files, replacing any earlier export in ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)
+    (
+        df.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""')
+        .option("timestampFormat", TIMESTAMP_FORMAT).csv(path)
+    )
 
 
 def write_json_by(df: DataFrame, path: str, column: str) -> None:

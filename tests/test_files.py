@@ -13,7 +13,8 @@ from clinirank.tables import SCHEMAS
 # Made-up provider rows with accents, quotes, commas, leading zeros, NULLs and long doubles.
 ODD_PROVIDERS = [
     (1, 'clínica "são josé", centro', "01001000", -23.55052, -46.633308, 35, True, False, datetime(2025, 1, 2, 3, 4, 5)),
-    (2, "", "00000001", None, -43.2, 33, None, True, datetime(2024, 6, 1)),
+    (2, "", "00000001", None, -43.2, 33, None, True, datetime(2024, 6, 1, 0, 0, 0, 123456)),
+    (4, "  edge blanks kept ", "0", 1.0, 2.0, 35, True, True, datetime(2026, 7, 1)),
     (3, "posto\nnovo", None, 0.1 + 0.2, 1e-300, 31, False, None, None),
 ]
 

@@ -29,6 +29,7 @@ CASES = [
     ("top_providers", scoring.TOP_PROVIDERS_SQL, ["rank"]),
     ("score_histogram", scoring.SCORE_HISTOGRAM_SQL, ["bin"]),
     ("export_scores_csv", scoring.PROVIDER_SCORE_SQL, ["provider_id"]),
+    ("preview_scored_providers", scoring.PREVIEW_SCORED_PROVIDERS_SQL, ["provider_id"]),
     ("provider_directory", directory.PROVIDER_DIRECTORY_SQL, ["provider_id"]),
     ("search_providers", directory.SEARCH_PROVIDERS_SQL, ["provider_id"]),
     ("search_providers_regex", directory.SEARCH_PROVIDERS_REGEX_SQL, ["provider_id"]),
