@@ -53,9 +53,12 @@ def test_json_lines_split_by_state(spark):
     assert folders == ["uf=31", "uf=33", "uf=35"]
     back = spark.read.schema(df.schema).json(path).select(*df.columns)
     assert _by_id(back) == _by_id(df)
+    expected = {}
+    for row in ODD_PROVIDERS:
+        expected[row[5]] = expected.get(row[5], 0) + 1
     for folder in folders:
         part = spark.read.json(os.path.join(path, folder))
-        assert part.count() == 1
+        assert part.count() == expected[int(folder.split("=")[1])]
 
 
 def test_table_names_from_file_names():
