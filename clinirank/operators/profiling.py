@@ -97,25 +97,25 @@ def histogram(df: DataFrame, value: str, bins: int = 20) -> DataFrame:
     """
     spark = df.sparkSession
     vals = df.select(F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    lo0, hi0 = F.col("_lo0"), F.col("_hi0")
     bounds = vals.agg(F.min("_v").alias("_lo0"), F.max("_v").alias("_hi0")).select(
-        F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
-        F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
-    )
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    raw_bin = F.floor((F.col("_v") - F.col("_lo")) / width).cast("int") + 1
+        F.struct(
+            F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0).alias("lo"),
+            F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0).alias("hi"),
+        ).alias("b")
+    ).scalar()
+    lo = bounds["lo"]
+    width = (bounds["hi"] - lo) / F.lit(float(bins))
+    raw_bin = F.floor((F.col("_v") - lo) / width).cast("int") + 1
     counted = (
-        vals.crossJoin(F.broadcast(bounds))
-        .select(F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)).alias("bin"))
+        vals.select(F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)).alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
-    return (
-        grid.join(counted, "bin", "left")
-        .select(
-            "bin",
-            (F.col("_lo") + (F.col("bin") - 1) * width).alias("lower"),
-            (F.col("_lo") + F.col("bin") * width).alias("upper"),
-            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        )
+    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    return grid.join(counted, "bin", "left").select(
+        "bin",
+        (lo + (F.col("bin") - 1) * width).alias("lower"),
+        (lo + F.col("bin") * width).alias("upper"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )

@@ -58,12 +58,10 @@ def sample_stratified(df: DataFrame, key: str, strata: list[str], n: int, seed:
     if n <= 0:
         raise ValueError("sample size must be positive")
     sizes = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("size"))
-    total = sizes.agg(F.sum("size").alias("_total"))
-    quotas = (
-        sizes.crossJoin(F.broadcast(total))
-        .withColumn("quota", F.expr(f"(size * {int(n)}) div _total").cast("long"))
-        .drop("_total")
-    )
+    total = sizes.agg(F.sum("size")).scalar()
+    # Integer floor of size × n / total: decimal division truncated, never a float.
+    quota = ((F.col("size") * F.lit(int(n))).cast("decimal(38,0)") / total).cast("long")
+    quotas = sizes.select(*strata, "size", quota.alias("quota"))
     return sample_by_quota(df, key, strata, quotas, seed, tag)
 
 

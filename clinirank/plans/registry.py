@@ -48,8 +48,8 @@ def dedupe_registry(raw: DataFrame) -> DataFrame:
 def state_share(registry: DataFrame) -> DataFrame:
     """Each state's share of the deduplicated establishments."""
     counts = registry.groupBy(F.col("co_estado_gestor").alias("uf")).agg(F.count(F.lit(1)).alias("n_codes"))
-    total = counts.agg(F.sum("n_codes").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select("uf", "n_codes", (F.col("n_codes") / F.col("_total")).alias("share"))
+    total = counts.agg(F.sum("n_codes")).scalar()
+    return counts.select("uf", "n_codes", (F.col("n_codes") / total).alias("share"))
 
 
 QUALITY_CHECKS = ["missing_longitude", "missing_latitude", "outside_country", "missing_name", "untrimmed_name",
@@ -79,11 +79,9 @@ def registry_quality_report(raw: DataFrame) -> DataFrame:
     )
     copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_code = copies.groupBy("co_cnes").agg(F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows"))
-    repeats = copies.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_row"))
-    versions = per_code.agg(
-        F.coalesce(F.sum(F.when(F.col("_versions") >= 2, F.col("_rows"))), F.lit(0)).alias("multiple_versions")
-    )
-    wide = row_checks.crossJoin(repeats).crossJoin(versions)
+    repeats = copies.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0))).scalar()
+    versions = per_code.agg(F.coalesce(F.sum(F.when(F.col("_versions") >= 2, F.col("_rows"))), F.lit(0))).scalar()
+    wide = row_checks.select("*", repeats.alias("repeated_row"), versions.alias("multiple_versions"))
     stacked = ", ".join(f"'{c}', CAST({c} AS BIGINT)" for c in QUALITY_CHECKS)
     return wide.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stacked}) AS (check_name, n_rows)")
 
@@ -159,12 +157,12 @@ def build_provider_base(raw: DataFrame, n: int | None = 1000, seed: int = 42, fr
     sizes = registry.groupBy("co_estado_gestor").agg(
         F.count(F.lit(1)).alias("_codes"), F.count_if(eligible_flag).alias("size")
     )
-    total = sizes.agg(F.sum("_codes").alias("_total"))
     if fraction is not None:
         quota = F.floor(F.col("_codes") * F.lit(float(fraction))).cast("long")
     else:
-        quota = F.expr(f"(_codes * {int(n)}) div _total").cast("long")
-    quotas = sizes.crossJoin(F.broadcast(total)).select("co_estado_gestor", "size", quota.alias("quota"))
+        total = sizes.agg(F.sum("_codes")).scalar()
+        quota = ((F.col("_codes") * F.lit(int(n))).cast("decimal(38,0)") / total).cast("long")
+    quotas = sizes.select("co_estado_gestor", "size", quota.alias("quota"))
     eligible = registry.filter(eligible_flag)
     drawn = sample_by_quota(eligible, "co_cnes", ["co_estado_gestor"], quotas, seed, "provider_base")
     base = drawn.select(

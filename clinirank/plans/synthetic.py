@@ -58,22 +58,19 @@ def assign_subsets(entities: DataFrame, key: str, dimension: DataFrame, dim_key:
                    tag: str) -> DataFrame:
     """For each entity a uniform size on ``low..high`` and a uniform subset of that many dimension ids.
 
-    The dimension's ids are gathered into one array (a dimension is small) and
-    attached to every entity row; each row sorts that array by keyed draws and
-    keeps the first ``size`` ids, so no entity × dimension pair table is built.
+    The dimension's ids are gathered into one array (a dimension is small), a
+    scalar subquery that every entity row reads; each row sorts that array by
+    keyed draws and keeps the first ``size`` ids, so no entity × dimension
+    pair table is built.
     """
-    ids = dimension.agg(F.array_sort(F.collect_set(F.col(dim_key))).alias("_ids"))
+    ids = dimension.agg(F.array_sort(F.collect_set(F.col(dim_key)))).scalar()
     size = keyed_int(seed, f"{tag}/size", low, high, key)
     draw = F.transform(
         F.col("_ids"), lambda i: F.struct(keyed_uniform(seed, f"{tag}/pick", F.col(key), i).alias("u"), i.alias("id"))
     )
     chosen = F.slice(F.array_sort(draw), 1, F.least(size, F.size(F.col("_ids"))))
-    return (
-        entities.select(key)
-        .crossJoin(F.broadcast(ids))
-        .select(key, F.explode(chosen).alias("_c"))
-        .select(key, F.col("_c.id").alias(dim_key))
-    )
+    with_ids = entities.select(key, ids.alias("_ids"))
+    return with_ids.select(key, F.explode(chosen).alias("_c")).select(key, F.col("_c.id").alias(dim_key))
 
 
 def assign_specialties(health_provider: DataFrame, specialties: DataFrame, seed: int = 42) -> DataFrame:
