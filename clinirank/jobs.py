@@ -414,23 +414,26 @@ def ingest_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every landed response, write the three location tables and quarantine the rest.
 
     Responses are read with the declared schema and deduplicated by
-    response_id first, so a response landed twice is processed once. The
-    classification is materialised and every table is derived from it.
+    response_id, so a response landed twice is processed once. Each body is
+    parsed once: good responses are stored with their typed item arrays (no
+    body text), bad ones with their body in the quarantine, and the three
+    tables are flattened from the stored arrays.
     """
     from clinirank.sources import api
     from clinirank.sources.catalog import replace_table
 
     root = dataset_path(spark, data_dir, "ingest")
-    distinct = _responses(spark, data_dir).dropDuplicates(["response_id"])
-    classified = api.parsed_items(distinct).drop("states_items", "municipality_items", "establishment_items")
-    replace_table(classified, f"{root}/classified")
-    landed = spark.read.parquet(f"{root}/classified")
-    good = landed.filter(F.col("outcome") == api.OK).drop("outcome", "n_items")
-    states = api.flatten_states(good)
-    replace_table(states, f"{root}/states")
-    replace_table(api.flatten_municipalities(good, spark.read.parquet(f"{root}/states")), f"{root}/municipalities")
-    replace_table(api.flatten_establishments(good), f"{root}/establishments")
-    replace_table(landed.filter(F.col("outcome") != api.OK), f"{root}/quarantine")
+    parsed = api.parsed_items(_responses(spark, data_dir).dropDuplicates(["response_id"]))
+    replace_table(parsed.drop("body"), f"{root}/parsed")
+    landed = spark.read.parquet(f"{root}/parsed")
+    good = landed.filter(F.col("outcome") == api.OK)
+    replace_table(api.states_from_parsed(good), f"{root}/states")
+    states = spark.read.parquet(f"{root}/states")
+    replace_table(api.municipalities_from_parsed(good, states), f"{root}/municipalities")
+    replace_table(api.latest_establishments(api.establishment_items_from_parsed(good)), f"{root}/establishments")
+    bad = landed.filter(F.col("outcome") != api.OK).select("response_id", "outcome")
+    replace_table(_responses(spark, data_dir).dropDuplicates(["response_id"]).join(bad, "response_id"),
+                  f"{root}/quarantine")
     return landed.select("response_id", "endpoint", "outcome", "n_items")
 
 

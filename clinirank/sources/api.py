@@ -64,8 +64,12 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 def flatten_states(responses: DataFrame) -> DataFrame:
     """One row per state id from the latest good state list."""
-    parsed = parsed_items(responses.filter(F.col("endpoint") == "states"))
-    items = parsed.select("response_id", "fetched_at", F.posexplode("states_items").alias("_pos", "s"))
+    return states_from_parsed(parsed_items(responses.filter(F.col("endpoint") == "states")))
+
+
+def states_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Flattened states from responses that ``parsed_items`` has already parsed."""
+    items = parsed.filter(F.col("states_items").isNotNull()).select("response_id", "fetched_at", F.posexplode("states_items").alias("_pos", "s"))
     flat = items.filter(F.col("s.id").isNotNull()).select(
         F.col("s.id").alias("uf_id"),
         F.col("s.sigla").alias("uf_sigla"),
@@ -80,8 +84,12 @@ def flatten_states(responses: DataFrame) -> DataFrame:
 
 def flatten_municipalities(responses: DataFrame, states: DataFrame) -> DataFrame:
     """One row per municipality from the latest good list holding it, with its state and region."""
-    parsed = parsed_items(responses.filter(F.col("endpoint") == "municipalities"))
-    items = parsed.select("response_id", "fetched_at", "uf_id", F.posexplode("municipality_items").alias("_pos", "m"))
+    return municipalities_from_parsed(parsed_items(responses.filter(F.col("endpoint") == "municipalities")), states)
+
+
+def municipalities_from_parsed(parsed: DataFrame, states: DataFrame) -> DataFrame:
+    """Flattened municipalities from already parsed responses, named by the flattened states."""
+    items = parsed.filter(F.col("municipality_items").isNotNull()).select("response_id", "fetched_at", "uf_id", F.posexplode("municipality_items").alias("_pos", "m"))
     flat = items.filter(F.col("m.id").isNotNull()).select(
         F.col("m.id").alias("municipio_id"), F.col("m.nome").alias("municipio_name"), "uf_id",
         "fetched_at", "response_id", "_pos",
@@ -97,8 +105,12 @@ def flatten_municipalities(responses: DataFrame, states: DataFrame) -> DataFrame
 
 def establishment_items(responses: DataFrame) -> DataFrame:
     """Every item of every good establishment page, with its response's order columns."""
-    parsed = parsed_items(responses.filter(F.col("endpoint") == "establishments"))
-    items = parsed.select(
+    return establishment_items_from_parsed(parsed_items(responses.filter(F.col("endpoint") == "establishments")))
+
+
+def establishment_items_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Establishment items from already parsed responses."""
+    items = parsed.filter(F.col("establishment_items").isNotNull()).select(
         "response_id", "fetched_at", "uf_id", "municipio_id", F.posexplode("establishment_items").alias("_pos", "e")
     )
     return items.filter(F.col("e.codigo_cnes").isNotNull()).select(

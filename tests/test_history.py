@@ -40,3 +40,22 @@ def test_refresh_is_idempotent(spark):
     once = {r.provider_id: r for r in jobs.refresh_provider_master(spark, data_dir).collect()}
     twice = {r.provider_id: r for r in jobs.refresh_provider_master(spark, data_dir).collect()}
     assert once == twice
+
+
+def test_ingest_writes_the_location_tables_and_quarantine(spark):
+    from clinirank.sources import api
+    from clinirank.tables import read_table
+
+    data_dir = os.path.join(data_root(), "odd")
+    classified = jobs.ingest_api_responses(spark, data_dir)
+    root = jobs.dataset_path(spark, data_dir, "ingest")
+    responses = read_table(spark, data_dir, "api_responses")
+    for name, want in [("states", api.flatten_states(responses)),
+                       ("establishments", api.flatten_establishments(responses))]:
+        got = spark.read.parquet(os.path.join(root, name))
+        assert got.exceptAll(want.select(*got.columns)).count() == 0
+        assert want.count() == got.count()
+    quarantine = spark.read.parquet(os.path.join(root, "quarantine"))
+    bad = classified.filter(F.col("outcome") != "ok")
+    assert quarantine.count() == bad.count() > 0
+    assert quarantine.filter(F.col("body").isNull()).count() == 0
