@@ -45,16 +45,18 @@ def dense_sequence(df: DataFrame, order: Sequence[Column], out: str = "row_no",
                            (F.col("_offset") + F.col("_pos") + F.lit(int(start))).alias(out))
 
 
-def rank_within_groups(df: DataFrame, group: Sequence[str], value: str, out: str = "_rank",
+def rank_within_groups(df: DataFrame, group: Sequence[str], order: str | Sequence[str], out: str = "_rank",
                        partitions: int | None = None) -> DataFrame:
-    """Add the 0-based position of each row within its group by ascending ``value``.
+    """Add the 0-based position of each row within its group by ascending ``order`` columns.
 
     A hot group is split across several range partitions rather than sorted in
     one task; only the per-(partition, group) counts are combined by a window,
-    and that table has at most partitions + groups rows.
+    and that table has at most partitions + groups rows. With no group the
+    positions run over the whole table.
     """
-    order = [F.col(g).asc_nulls_first() for g in group] + [F.col(value).asc()]
-    tagged = ranked_partitions(df, order, partitions)
+    order = [order] if isinstance(order, str) else list(order)
+    sort = [F.col(g).asc_nulls_first() for g in group] + [F.col(c).asc() for c in order]
+    tagged = ranked_partitions(df, sort, partitions)
     runs = tagged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(
@@ -62,5 +64,6 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], value: str, out: str
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
     cond = [tagged["_part"] == runs["_r_part"]] + [tagged[g].eqNullSafe(runs[f"_r_{g}"]) for g in group]
-    joined = tagged.join(runs, cond).drop("_r_part", *[f"_r_{g}" for g in group])
-    return joined.withColumn(out, F.col("_offset") + F.col("_pos") - F.col("_first")).drop("_part", "_pos", "_first", "_offset")
+    joined = tagged.join(F.broadcast(runs) if not group else runs, cond).drop("_r_part", *[f"_r_{g}" for g in group])
+    rank = (F.col("_offset") + F.col("_pos") - F.col("_first")).alias(out)
+    return joined.select(*[F.col(c) for c in df.columns], rank)

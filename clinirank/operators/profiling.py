@@ -20,20 +20,20 @@ QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
 def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
                     probs: Sequence[tuple[str, float]] = QUARTILES) -> DataFrame:
-    """One row per group with an interpolated quantile column per ``(name, p)``.
+    """One row per group (one row in all with no group) with an interpolated quantile per ``(name, p)``.
 
     Only the two rows around each quantile position survive the ranking, so
     the final aggregate holds a handful of rows per group.
     """
-    if not group:
-        whole = exact_quantiles(df.withColumn("_all", F.lit(1)), ["_all"], value, probs)
-        return whole.drop("_all")
     values = df.select(*group, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    sizes = values.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     ranked = rank_within_groups(values, group, "_v")
-    ranked = ranked.join(sizes, [ranked[g].eqNullSafe(sizes[g]) for g in group]).select(
-        *[ranked[g] for g in group], "_v", "_rank", "_n"
-    )
+    if group:
+        sizes = values.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+        ranked = ranked.join(sizes, [ranked[g].eqNullSafe(sizes[g]) for g in group]).select(
+            *[ranked[g] for g in group], "_v", "_rank", "_n"
+        )
+    else:
+        ranked = ranked.select("_v", "_rank", values.agg(F.count(F.lit(1))).scalar().alias("_n"))
     picks = []
     for name, p in probs:
         pos = (F.col("_n") - 1).cast("double") * F.lit(float(p))
@@ -82,9 +82,9 @@ def describe(df: DataFrame, group: Sequence[str], value: str, integral: bool = F
             *[stats[g] for g in group], "n", "mean", "stddev", "min_value", "q1", "median", "q3", "max_value"
         )
     else:
-        joined = stats.withColumn("_all", F.lit(1)).join(quarts.withColumn("_all", F.lit(1)), "_all", "left").select(
-            "n", "mean", "stddev", "min_value", "q1", "median", "q3", "max_value"
-        )
+        q = quarts.select(F.struct("q1", "median", "q3").alias("q")).scalar()
+        joined = stats.select("n", "mean", "stddev", "min_value", q["q1"].alias("q1"), q["median"].alias("median"),
+                              q["q3"].alias("q3"), "max_value")
     return joined
 
 

@@ -13,41 +13,47 @@ from pyspark.sql import functions as F
 
 def specialty_coverage_by_state(health_provider: DataFrame, provider_specialties: DataFrame,
                                 specialties: DataFrame) -> DataFrame:
+    """Counts per (state, specialty) are aggregated on ids first; names are attached to the small result."""
     links = (
         provider_specialties.filter(F.col("provider_id").isNotNull() & F.col("specialty_id").isNotNull())
         .select("provider_id", "specialty_id")
         .distinct()
-        .join(specialties.select("specialty_id", "specialty_name"), "specialty_id")
+        .join(specialties.select("specialty_id"), "specialty_id", "left_semi")
     )
     hp = health_provider.select("provider_id", "uf", "online_service", "weekend_service")
-    return (
+    counts = (
         links.join(hp, "provider_id")
         .groupBy("uf", "specialty_id")
         .agg(
-            F.first("specialty_name").alias("specialty_name"),
             F.count(F.lit(1)).alias("n_providers"),
             F.count_if(F.coalesce(F.col("online_service"), F.lit(False))).alias("n_online"),
             F.count_if(F.coalesce(F.col("weekend_service"), F.lit(False))).alias("n_weekend"),
         )
     )
+    return counts.join(specialties.select("specialty_id", "specialty_name"), "specialty_id").select(
+        "uf", "specialty_id", "specialty_name", "n_providers", "n_online", "n_weekend"
+    )
 
 
 def certification_mix_by_state(health_provider: DataFrame, provider_certification: DataFrame,
                                certification: DataFrame) -> DataFrame:
+    """Holders per (state, certification) over the state's provider count; names attached last."""
     hp = health_provider.select("provider_id", "uf")
     state_sizes = hp.groupBy("uf").agg(F.count(F.lit(1)).alias("_state_rows"))
     holders = (
         provider_certification.filter(F.col("provider_id").isNotNull() & F.col("certification_id").isNotNull())
         .select("provider_id", "certification_id")
         .distinct()
-        .join(certification.select("certification_id", "certification_name"), "certification_id")
+        .join(certification.select("certification_id"), "certification_id", "left_semi")
         .join(hp, "provider_id")
         .groupBy("uf", "certification_id")
-        .agg(F.first("certification_name").alias("certification_name"), F.count(F.lit(1)).alias("n_providers"))
+        .agg(F.count(F.lit(1)).alias("n_providers"))
     )
-    return holders.join(state_sizes, "uf").select(
-        "uf", "certification_id", "certification_name", "n_providers",
-        (F.col("n_providers") / F.col("_state_rows")).alias("share"),
+    return (
+        holders.join(state_sizes, "uf")
+        .join(certification.select("certification_id", "certification_name"), "certification_id")
+        .select("uf", "certification_id", "certification_name", "n_providers",
+                (F.col("n_providers") / F.col("_state_rows")).alias("share"))
     )
 
 

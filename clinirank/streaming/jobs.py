@@ -3,7 +3,8 @@
 Each job reads newly landed Parquet files from a landing folder with Structured
 Streaming, records its progress in a checkpoint folder (so a stopped job
 resumes without losing or repeating input) and keeps a keyed table current
-with replay-safe upserts (``BucketedTable``). Runs use ``availableNow``:
+with replay-safe upserts (``BucketedTable``; size ``buckets`` so that one
+bucket of state fits a task comfortably). Runs use ``availableNow``:
 everything landed so far is processed in micro-batches, then the job stops;
 scheduling the same call again continues from the checkpoint.
 """
@@ -46,18 +47,19 @@ def _run(stream: DataFrame, process, checkpoint: str, output_mode: str = "append
 # ---- establishments ----------------------------------------------------------------------------------------
 
 
-def establishments_table(root: str) -> BucketedTable:
-    return BucketedTable(os.path.join(root, "establishments"), ["provider_id"])
+def establishments_table(root: str, buckets: int = 64) -> BucketedTable:
+    return BucketedTable(os.path.join(root, "establishments"), ["provider_id"], buckets)
 
 
-def stream_establishments(spark: SparkSession, landing: str, root: str, max_files: int | None = 1) -> DataFrame:
+def stream_establishments(spark: SparkSession, landing: str, root: str, max_files: int | None = 1,
+                          buckets: int = 64) -> DataFrame:
     """Keep the establishments table current from landed API responses; returns the table.
 
     Each micro-batch is deduplicated by response_id; error and malformed
     responses are set aside per epoch under ``quarantine``, and every item of
     the good establishment pages is upserted, the latest response winning.
     """
-    table = establishments_table(root)
+    table = establishments_table(root, buckets)
     order = ["fetched_at", "response_id", "_pos"]
 
     def process(batch: DataFrame, epoch_id: int) -> None:
@@ -83,14 +85,15 @@ def stream_establishments(spark: SparkSession, landing: str, root: str, max_file
 # ---- task priorities ---------------------------------------------------------------------------------------
 
 
-def task_tables(root: str) -> tuple[BucketedTable, BucketedTable]:
+def task_tables(root: str, buckets: int = 64) -> tuple[BucketedTable, BucketedTable]:
     """The distinct event log and the current state, both bucketed by task_id."""
-    log = BucketedTable(os.path.join(root, "task_event_log"), tasks.EVENT_COLUMNS, bucket_by=["task_id"])
-    state = BucketedTable(os.path.join(root, "task_state"), ["task_id"])
+    log = BucketedTable(os.path.join(root, "task_event_log"), tasks.EVENT_COLUMNS, buckets, bucket_by=["task_id"])
+    state = BucketedTable(os.path.join(root, "task_state"), ["task_id"], buckets)
     return log, state
 
 
-def stream_task_state(spark: SparkSession, landing: str, root: str, max_files: int | None = 1) -> DataFrame:
+def stream_task_state(spark: SparkSession, landing: str, root: str, max_files: int | None = 1,
+                      buckets: int = 64) -> DataFrame:
     """Keep one current row per task from arriving task events; returns the state table.
 
     Each batch is merged into a log of distinct events (so a repeated or
@@ -99,7 +102,7 @@ def stream_task_state(spark: SparkSession, landing: str, root: str, max_files: i
     tie-break order, the number of distinct events and the first event time.
     A late, older event therefore never overwrites a newer state.
     """
-    log, state = task_tables(root)
+    log, state = task_tables(root, buckets)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         events = batch.select(*tasks.EVENT_COLUMNS)
@@ -113,22 +116,24 @@ def stream_task_state(spark: SparkSession, landing: str, root: str, max_files: i
     return state.read(spark)
 
 
-def stream_task_priorities(spark: SparkSession, landing: str, root: str, max_files: int | None = 1) -> DataFrame:
+def stream_task_priorities(spark: SparkSession, landing: str, root: str, max_files: int | None = 1,
+                           buckets: int = 64) -> DataFrame:
     """Keep the task state current from arriving events; returns the ranked open tasks.
 
     Ranking is global, so it is computed over the stored state when read.
     """
-    return tasks.prioritize(stream_task_state(spark, landing, root, max_files))
+    return tasks.prioritize(stream_task_state(spark, landing, root, max_files, buckets))
 
 
 # ---- rating totals -----------------------------------------------------------------------------------------
 
 
-def rating_totals_table(root: str) -> BucketedTable:
-    return BucketedTable(os.path.join(root, "rating_totals"), ["provider_id"])
+def rating_totals_table(root: str, buckets: int = 64) -> BucketedTable:
+    return BucketedTable(os.path.join(root, "rating_totals"), ["provider_id"], buckets)
 
 
-def stream_rating_summary(spark: SparkSession, landing: str, root: str, max_files: int | None = 1) -> DataFrame:
+def stream_rating_summary(spark: SparkSession, landing: str, root: str, max_files: int | None = 1,
+                          buckets: int = 64) -> DataFrame:
     """Per-provider rating totals maintained by a streaming aggregation; returns the summary.
 
     Spark's state store holds the running totals and commits them with the
@@ -138,7 +143,7 @@ def stream_rating_summary(spark: SparkSession, landing: str, root: str, max_file
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-    table = rating_totals_table(root)
+    table = rating_totals_table(root, buckets)
     q, f, a = F.col("score_quality"), F.col("score_facilites"), F.col("score_attendance")
     totals = (
         _source(spark, landing, "service_evaluation", max_files)
@@ -224,7 +229,8 @@ def _merge_pairs(rows: DataFrame) -> DataFrame:
     )
 
 
-def incremental_scores(spark: SparkSession, landing: str, root: str, max_files: int | None = 1) -> DataFrame:
+def incremental_scores(spark: SparkSession, landing: str, root: str, max_files: int | None = 1,
+                       buckets: int = 64) -> DataFrame:
     """Keep provider scores current as rows of the five inputs arrive under ``landing/<table>/``.
 
     Per-provider counts, flags and first ratings, and per-(provider, specialty)
@@ -233,8 +239,9 @@ def incremental_scores(spark: SparkSession, landing: str, root: str, max_files:
     global, so after each increment the scores are recomputed from those
     pre-aggregated tables (one row per provider or pair), never from raw lines.
     """
-    facts = BucketedTable(os.path.join(root, "facts"), ["provider_id"])
-    pairs = BucketedTable(os.path.join(root, "pairs"), ["provider_id", "specialty_name"], bucket_by=["provider_id"])
+    facts = BucketedTable(os.path.join(root, "facts"), ["provider_id"], buckets)
+    pairs = BucketedTable(os.path.join(root, "pairs"), ["provider_id", "specialty_name"], buckets,
+                          bucket_by=["provider_id"])
     scores_path = os.path.join(root, "scores")
     q, f, a = F.col("score_quality"), F.col("score_facilites"), F.col("score_attendance")
 

@@ -102,3 +102,23 @@ def test_sample_stratified_hot_stratum(spark):
     assert got.select("id").distinct().count() == got.count()
     again = sample_stratified(df.repartition(7), "id", ["s"], 250, seed=3)
     assert _sample_ids(got) == _sample_ids(again)
+
+
+def test_sample_is_the_smallest_keyed_draws_whatever_the_band(spark):
+    from clinirank.functions.draws import keyed_uniform
+    from clinirank.operators.sampling import sample_by_quota
+
+    rows = [(i, "hot" if i % 3 == 0 else f"s{i % 4}") for i in range(2400)]
+    df = spark.createDataFrame(rows, "id long, s string")
+    quotas = df.groupBy("s").agg(F.count(F.lit(1)).alias("size")).withColumn("quota", (F.col("size") / 7).cast("long"))
+    draws = {r.id: (r.s, r.u) for r in df.select("id", "s", keyed_uniform(11, "t", "id").alias("u")).collect()}
+    want = set()
+    by_s = {}
+    for i, (s, u) in draws.items():
+        by_s.setdefault(s, []).append((u, i))
+    quota = {r.s: r.quota for r in quotas.collect()}
+    for s, items in by_s.items():
+        want |= {i for _, i in sorted(items)[: quota[s]]}
+    for sigmas in (6.0, 0.0):
+        got = {r.id for r in sample_by_quota(df, "id", ["s"], quotas, 11, "t", sigmas=sigmas).collect()}
+        assert got == want
