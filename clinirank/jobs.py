@@ -575,16 +575,14 @@ def create_provider_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     Each listed table also says whether the data folder holds it and whether
     its columns and types match the declaration (read from Parquet metadata).
     """
-    import os
-
-    from clinirank.sources.catalog import create_tables
+    from clinirank.sources.catalog import create_tables, path_exists
     from clinirank.tables import SCHEMAS, table_path
 
     listing = create_tables(spark, dataset_path(spark, data_dir, "schema"), rebuild=True)
     checks = []
     for name, schema in SCHEMAS.items():
         path = table_path(data_dir, name)
-        if not os.path.exists(path) and not path.startswith(("hdfs:", "s3", "gs:", "abfs")):
+        if not path_exists(spark, path):
             checks.append((name, False, None))
             continue
         actual = {f.name: _type_name(f.dataType) for f in spark.read.parquet(path).schema.fields}
