@@ -10,28 +10,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinirank.sources.catalog import append_with_ids, current_max, table_exists
+from clinirank.sources.catalog import append_with_ids, partition_values, table_exists
 
 SCORE_COLUMNS = ["provider_id", "service_comp", "cost_comp", "rating_comp", "score"]
 
 
 def record_score_run(scores: DataFrame, history_path: str) -> int:
-    """Append one run of ``scores`` to the history; returns its ``run_id``."""
+    """Append one run of ``scores`` to the history; returns its ``run_id``.
+
+    Runs are numbered from the ``run_id=`` folders, and ids continue after the
+    largest id of the latest run, which is the largest overall because each run
+    starts above the one before; so the cost of a run does not grow with the
+    history.
+    """
     spark = scores.sparkSession
-    run_id = current_max(spark, history_path, "run_id") + 1
+    runs = partition_values(spark, history_path, "run_id")
+    last = runs[-1] if runs else 0
+    start = 1
+    if runs:
+        latest = spark.read.parquet(f"{history_path}/run_id={last}")
+        start = int(latest.agg(F.max("id")).first()[0] or 0) + 1
     run = scores.select(*SCORE_COLUMNS).withColumn("inserted_at", F.current_timestamp()).withColumn(
-        "run_id", F.lit(run_id).cast("long")
+        "run_id", F.lit(last + 1).cast("long")
     )
-    append_with_ids(run, history_path, [F.col("provider_id").asc_nulls_last()], partition_by=["run_id"])
-    return run_id
+    append_with_ids(run, history_path, [F.col("provider_id").asc_nulls_last()], partition_by=["run_id"], start=start)
+    return last + 1
 
 
 def read_run(spark: SparkSession, history_path: str, run_id: int | None = None) -> DataFrame:
     """Rows of one run (the latest by default), with their history ids and insertion time."""
-    history = spark.read.parquet(history_path)
     if run_id is None:
-        run_id = int(history.agg(F.max("run_id")).first()[0])
-    return history.filter(F.col("run_id") == F.lit(run_id))
+        run_id = partition_values(spark, history_path, "run_id")[-1]
+    return spark.read.parquet(history_path).filter(F.col("run_id") == F.lit(run_id))
 
 
 def latest_scores(spark: SparkSession, history_path: str) -> DataFrame | None:

@@ -76,14 +76,28 @@ def current_max(spark: SparkSession, path: str, col: str) -> int:
     return int(value or 0)
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """Integer values of a partition column, read from the folder names (no data is scanned)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    prefix = f"{column}="
+    return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(root)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
 def append_with_ids(df: DataFrame, path: str, order: list[Column], id_col: str = "id",
-                    partition_by: list[str] | None = None) -> int:
+                    partition_by: list[str] | None = None, start: int | None = None) -> int:
     """Append ``df`` to the table at ``path`` with ids continuing after the current maximum.
 
-    Returns the first id used. ``order`` fixes which row gets which id.
+    Returns the first id used. ``order`` fixes which row gets which id. A
+    caller that knows the next free id passes ``start`` and no scan is needed.
     """
     spark = df.sparkSession
-    start = current_max(spark, path, id_col) + 1
+    if start is None:
+        start = current_max(spark, path, id_col) + 1
     numbered = dense_sequence(df, order, out=id_col, start=start)
     cols = [id_col] + [c for c in df.columns if c != id_col]
     writer = numbered.select(*cols).write.mode("append")
