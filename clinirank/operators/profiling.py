@@ -26,7 +26,8 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
     the final aggregate holds a handful of rows per group.
     """
     values = df.select(*group, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = rank_within_groups(values, group, "_v")
+    # A unique tie-break lets the range partitioner split a run of equal values in a hot group.
+    ranked = rank_within_groups(values.withColumn("_tie", F.monotonically_increasing_id()), group, ["_v", "_tie"])
     if group:
         sizes = values.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
         ranked = ranked.join(sizes, [ranked[g].eqNullSafe(sizes[g]) for g in group]).select(

@@ -69,16 +69,26 @@ def score_summary_by_state(health_provider: DataFrame, scores: DataFrame) -> Dat
 
 
 def monthly_rating_trend(ratings: DataFrame, health_provider: DataFrame) -> DataFrame:
+    """Monthly mean rating per state; ratings are summed per (provider, month) before the provider join."""
     q, f, a = F.col("score_quality"), F.col("score_facilites"), F.col("score_attendance")
     complete = q.isNotNull() & f.isNotNull() & a.isNotNull()
-    return (
-        ratings.join(health_provider.select("provider_id", "uf"), "provider_id")
+    per_provider = (
+        ratings.filter(F.col("provider_id").isNotNull())
         .withColumn("month", F.trunc(F.col("evaluated_at"), "month"))
+        .groupBy("provider_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.count_if(complete).alias("_complete"),
+            F.sum(F.when(complete, (q + f + a).cast("double") / F.lit(3.0))).alias("_sum"),
+        )
+    )
+    return (
+        per_provider.join(health_provider.select("provider_id", "uf"), "provider_id")
         .groupBy("uf", "month")
         .agg(
-            F.count(F.lit(1)).alias("n_ratings"),
-            F.count_if(complete).alias("n_complete"),
-            F.avg(F.when(complete, (q + f + a).cast("double") / F.lit(3.0))).alias("mean_rating"),
+            F.sum("_n").alias("n_ratings"),
+            F.sum("_complete").alias("n_complete"),
+            (F.sum("_sum") / F.sum("_complete")).alias("mean_rating"),
         )
     )
 

@@ -21,13 +21,20 @@ def specialty_mean_cost(services: DataFrame) -> DataFrame:
 
 
 def specialty_price_index_by_state(services: DataFrame, health_provider: DataFrame) -> DataFrame:
-    """Mean price per (state, specialty) against the specialty's national mean over all lines."""
+    """Mean price per (state, specialty) against the specialty's national mean over all lines.
+
+    Lines are summed per (provider, specialty) before the provider join, so a
+    provider holding a large share of the lines reaches the join as a few rows.
+    """
     cost = clean_cost(F.col("service_cost"))
     national = specialty_mean_cost(services).select("specialty_name", F.col("mean_cost").alias("national_mean_cost"))
+    per_provider = services.filter(F.col("provider_id").isNotNull()).groupBy("provider_id", "specialty_name").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(cost).alias("_priced"), F.sum(cost).alias("_sum")
+    )
     by_state = (
-        services.join(health_provider.select("provider_id", "uf"), "provider_id")
+        per_provider.join(health_provider.select("provider_id", "uf"), "provider_id")
         .groupBy("uf", "specialty_name")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.avg(cost).alias("mean_cost"))
+        .agg(F.sum("_rows").alias("n_rows"), (F.sum("_sum") / F.sum("_priced")).alias("mean_cost"))
     )
     return by_state.join(national, "specialty_name").select(
         "uf", "specialty_name", "n_rows", "mean_cost", "national_mean_cost",
