@@ -90,10 +90,23 @@ def cheap_pairs(services: DataFrame) -> DataFrame:
     return cheap_from_pairs(price_pairs(services))
 
 
-def cheap_from_pairs(pairs: DataFrame) -> DataFrame:
-    """The cheap test on pre-aggregated (provider, specialty) rows of n_rows, n_costs and sum_cost."""
+# Salt values for the join of pairs to their specialty's peer totals.
+PEER_SALTS = 16
+
+
+def cheap_from_pairs(pairs: DataFrame, salts: int = PEER_SALTS) -> DataFrame:
+    """The cheap test on pre-aggregated (provider, specialty) rows of n_rows, n_costs and sum_cost.
+
+    There are few specialties, so a join on the name alone would send all pairs
+    of a large specialty to one task whenever the peer table is not broadcast.
+    Each pair gets a salt from its provider and the peer table (one row per
+    name) is repeated once per salt, so the pairs of one specialty spread over
+    ``salts`` tasks either way.
+    """
     peers = pairs.groupBy("specialty_name").agg(F.sum("n_costs").alias("n_all"), F.sum("sum_cost").alias("sum_all"))
-    joined = pairs.join(peers, "specialty_name")
+    salted_peers = peers.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+    salted_pairs = pairs.withColumn("_salt", F.pmod(F.xxhash64("provider_id"), F.lit(salts)).cast("int"))
+    joined = salted_pairs.join(salted_peers, ["specialty_name", "_salt"])
     cheap = (F.col("n_costs") > 0) & (F.col("n_all") > 0) & (
         F.col("sum_cost") * F.col("n_all").cast("decimal(20,0)")
         <= F.col("sum_all") * F.col("n_costs").cast("decimal(20,0)")
