@@ -159,9 +159,20 @@ def _directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_providers(spark: SparkSession, data_dir: str, specialty: str = "cardiologia", online=True,
                      weekend=True, limit: int | None = None) -> DataFrame:
+    """Exact-slug search; the directory is built only for providers listing the slug.
+
+    Scores are still computed over every provider, since their scaling is
+    global; the exact membership test on the joined slugs stays as the filter.
+    """
     from clinirank.plans import directory
 
-    return directory.search_providers(_directory(spark, data_dir), specialty, online, weekend, limit)
+    t, scores = _scores(spark, data_dir)
+    providers = t["health_provider"]
+    if specialty is not None and specialty != directory.ANY:
+        listing = directory.providers_listing(t["provider_specialties"], t["specialties"], specialty)
+        providers = providers.join(listing, "provider_id", "left_semi")
+    d = directory.provider_directory(providers, scores, t["provider_specialties"], t["specialties"])
+    return directory.search_providers(d, specialty, online, weekend, limit)
 
 
 def search_providers_regex(spark: SparkSession, data_dir: str, pattern: str = "ped", online=True,

@@ -49,6 +49,12 @@ def provider_directory(health_provider: DataFrame, scores: DataFrame, provider_s
     )
 
 
+def providers_listing(provider_specialties: DataFrame, specialties: DataFrame, slug: str) -> DataFrame:
+    """provider_id of every provider with a specialty row whose slug is ``slug``."""
+    wanted = specialties.filter(F.col("specialty_denormalized_name") == F.lit(slug)).select("specialty_id")
+    return provider_specialties.join(wanted, "specialty_id", "left_semi").select("provider_id").distinct()
+
+
 def _flag_filter(col: str, value) -> F.Column:
     if value is None or value == ANY:
         return F.lit(True)
