@@ -9,11 +9,7 @@ import uuid
 import pytest
 
 from clinirank.session import local_session
-
-
-def data_root() -> str:
-    """The folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
+from folders import data_root
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from clinirank import jobs
-from conftest import data_root
+from folders import data_root
 
 
 def test_score_runs_append_with_unique_ids(spark):

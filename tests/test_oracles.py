@@ -15,7 +15,7 @@ from clinirank import jobs
 from clinirank.plans import coverage, crawl, directory, pricing, quality, ranking, ratings, registry, scoring, tasks
 from clinirank.sources import api
 from compare import assert_same_rows, duck
-from conftest import data_root
+from folders import data_root
 
 CASES = [
     ("score_providers", scoring.PROVIDER_SCORE_SQL, ["provider_id"]),

@@ -7,7 +7,7 @@ import os
 from clinirank import jobs
 from clinirank.plans import ranking, scoring
 from clinirank.tables import read_tables
-from conftest import data_root
+from folders import data_root
 
 
 def _plan(df) -> str:

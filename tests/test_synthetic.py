@@ -101,7 +101,7 @@ def test_provider_base_quotas_and_repeatability(spark):
     import os
 
     from clinirank.tables import read_table
-    from conftest import data_root
+    from folders import data_root
 
     raw = read_table(spark, os.path.join(data_root(), "odd"), "registry_raw")
     base = registry.build_provider_base(raw, n=300, seed=5)
