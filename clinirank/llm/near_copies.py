@@ -22,7 +22,9 @@ from clinirank.llm.components import connected_components
 from clinirank.llm.texts import mix, shingle_hashes, slices, store, text_bytes
 
 BUCKET_KEYS = 1_000_000
-PAIRED = 32
+SKETCH_WORDS = 8
+#: A list of candidates up to this size is sent to every task; a longer one is joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 _FLUSH = 2_000_000
 
 
@@ -57,6 +59,12 @@ def block_keys(tokens: np.ndarray, edges: list[int], percent: int) -> np.ndarray
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def bit_sketch(tokens: np.ndarray) -> np.ndarray:
+    """Bits that each hash flips one of: the sketches of two sets differ in no more bits than the sets in hashes."""
+    bits = np.bincount((tokens & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def _summaries(words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -103,7 +111,7 @@ def _keyed_blocks(words: int, percent: int, largest: int, buckets: int):
 
 
 def _meet(rows: pa.Table) -> pa.Table:
-    """Pairs of sets with an equal key in one bucket; a key of over ``PAIRED`` sets is listed set by set instead."""
+    """The sets that have a key in common, listed under one number for each group of them."""
     def joined(name: str, kind: type) -> np.ndarray:
         return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in rows.column(name)])
 
@@ -117,39 +125,32 @@ def _meet(rows: pa.Table) -> pa.Table:
     keys, names = keys[order], names[order]
     new = np.append(True, (keys[1:] != keys[:-1]) | (names[1:] != names[:-1]))[: len(keys)]
     keys, names = keys[new], names[new]
-    _, at, n = np.unique(keys, return_inverse=True, return_counts=True)
-    crowded = n[at] > PAIRED if len(keys) else np.zeros(0, bool)
-    many_keys, many = keys[crowded], names[crowded]
-    keys, names = keys[~crowded], names[~crowded]
-    pairs = [np.zeros((0, 2), np.int64)]
-    for step in range(1, PAIRED):
-        equal = np.flatnonzero(keys[step:] == keys[:-step])
-        if not len(equal):
-            break
-        pairs.append(np.stack([names[equal], names[equal + step]], axis=1))
-    found = np.unique(np.concatenate(pairs), axis=0)
-    return pa.table({
-        "a": pa.array(np.concatenate([found[:, 0], many]), pa.int64()),
-        "b": pa.concat_arrays([pa.array(found[:, 1], pa.int64()), pa.nulls(len(many), pa.int64())]),
-        "shared": pa.concat_arrays([pa.nulls(len(found), pa.int64()), pa.array(many_keys.astype(np.int64), pa.int64())])})
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    sizes = np.diff(np.append(first, len(keys)))
+    first, sizes = first[sizes > 1], sizes[sizes > 1]
+    if not len(first):
+        return pa.table({c: pa.array([], pa.int64()) for c in ("crowd", "set_id")})
+    # Keys with the same members say the same: one of them is enough.
+    total = np.append(np.uint64(0), np.cumsum(mix(names.astype(np.uint64)), dtype=np.uint64))
+    crowd, at = np.unique(mix(total[first + sizes] - total[first] + sizes.astype(np.uint64)), return_index=True)
+    first, sizes = first[at], sizes[at]
+    members = np.repeat(first, sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return pa.table({"crowd": np.repeat(crowd, sizes).astype(np.int64), "set_id": names[members]})
 
 
 def _token_sets(words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             sets, wanted = shingle_hashes(*text_bytes(part.column("text")), words), part.column("set_id").to_pylist()
-            kept = [(name, s.astype(np.int64)) for name, s in zip(wanted, sets) if len(s) and _set_id(s) == name]
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in kept], pa.int64()), pa.array([s for _, s in kept], pa.list_(pa.int64()))],
-                                             ["set_id", "tokens"])
+            kept = [k for k, (name, s) in enumerate(zip(wanted, sets)) if len(s) and _set_id(s) == name]
+            yield pa.RecordBatch.from_arrays([part.column("set_id").take(pa.array(kept, pa.int64())), part.column("stands").take(pa.array(kept, pa.int64())),
+                                              *(pa.array([f(sets[k]) for k in kept], pa.list_(pa.int64())) for f in (lambda s: s.view(np.int64), bit_sketch))],
+                                             ["set_id", "stands", "tokens", "sketch"])
     return run
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, names: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """Those pairs of set names that are similar enough, as pairs of the document ids that stand for the sets."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(names, "set_id")
-    texts = docs.join(wanted.select(F.col("stands").alias("doc_id"), "set_id", "stands"), "doc_id").select("text", "set_id")
-    tokens = texts.mapInArrow(_token_sets(words), "set_id long, tokens array<long>").groupBy("set_id").agg(F.first("tokens").alias("tokens"))
-    tokens = tokens.join(names, "set_id")
     left = tokens.select(F.col("set_id").alias("a"), F.col("tokens").alias("s"), F.col("stands").alias("x"))
     right = tokens.select(F.col("set_id").alias("b"), F.col("tokens").alias("t"), F.col("stands").alias("y"))
     common, both = F.size(F.array_intersect("s", "t")), F.size("s") + F.size("t")
@@ -157,6 +158,31 @@ def _verified(pairs: DataFrame, docs: DataFrame, names: DataFrame, words: int, p
         F.col("x").alias("a"), F.col("y").alias("b"))
 
 
+def _links(crowds: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """Links that join all sets joined by any links, without trying all pairs of a crowd.
+
+    Each crowd is first compared with one of its sets, the one that shares keys with most others and so is likely to be
+    the text that they were copied from. Pairs that no chain of links joins after that are compared if the Hamming
+    distance of their bit sketches, a lower bound of their symmetric difference, allows a link.
+    """
+    sizes = crowds.groupBy("crowd").agg(F.count("*").alias("members"))
+    known = crowds.join(sizes, "crowd").groupBy("set_id").agg(F.sum("members").alias("n"))
+    heads = crowds.join(known, "set_id").groupBy("crowd").agg(F.max(F.struct("n", "set_id")).alias("h")).select("crowd", F.col("h.set_id").alias("head"))
+    stars = crowds.join(heads, "crowd").filter("set_id != head").select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct()
+    first = store(_verified(stars, tokens, percent), "stars")
+    names = tokens.select("set_id", "stands", "sketch", F.size("tokens").alias("size"))
+    placed = store(crowds.join(names, "set_id").join(connected_components(first), F.col("stands") == F.col("id"), "left").select(
+        "crowd", "set_id", "size", "sketch", F.coalesce("root", "stands").alias("part")), "placed")
+    split = placed.groupBy("crowd").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo != hi").select("crowd")
+    apart = placed.join(split, "crowd")
+    other = apart.select("crowd", F.col("set_id").alias("b"), F.col("size").alias("other"), F.col("part").alias("elsewhere"), F.col("sketch").alias("bits"))
+    distance = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("bits")[k])) for k in range(SKETCH_WORDS))
+    close = (distance * (100 + percent) <= (F.col("size") + F.col("other")) * (100 - percent)) & (F.col("part") != F.col("elsewhere"))
+    rest = apart.withColumnRenamed("set_id", "a").join(other, "crowd").filter(close & F.expr("a < b")).select("a", "b")
+    rest = store(rest.distinct().join(stars, ["a", "b"], "left_anti").join(stars.toDF("b", "a"), ["a", "b"], "left_anti"), "rest")
+    return first.union(store(_verified(rest, tokens, percent), "later-links"))
+
+
 def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -174,33 +200,14 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     buckets = 1 + int(total * 5 * (100 - percent) / (100 + percent)) // BUCKET_KEYS
     blocks = docs.filter("doc_id IS NOT NULL").select("text").mapInArrow(
         _keyed_blocks(words, percent, largest, buckets), "bucket int, sets binary, counts binary, keys binary")
-    met = store(blocks.groupBy("bucket").applyInArrow(_meet, "a long, b long, shared long"), "met")
-    edges = store(_verified(met.filter("b IS NOT NULL").select("a", "b").distinct(), docs, names, words, percent), "edges")
-    crowds = met.filter("shared IS NOT NULL").select("shared", F.col("a").alias("set_id"))
-    if not crowds.isEmpty():
-        edges = edges.union(_crowd_edges(crowds, edges, docs, names, words, percent))
-    roots = connected_components(edges)
+    crowds = blocks.groupBy("bucket").applyInArrow(_meet, "crowd long, set_id long")
+    crowds = store(crowds.distinct(), "crowds")
+    wanted = crowds.select("set_id").distinct().join(names, "set_id").select(F.col("stands").alias("doc_id"), "set_id", "stands")
+    if crowds.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    tokens = docs.join(wanted, "doc_id").select("text", "set_id", "stands").mapInArrow(_token_sets(words), "set_id long, stands long, tokens array<long>, sketch array<long>")
+    roots = connected_components(_links(crowds, store(tokens, "tokens"), percent))
     classes = names.join(roots, F.col("stands") == F.col("id"), "left").select("set_id", F.coalesce("root", "stands").alias("component"))
     return sets.join(classes, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
 
-
-def _crowd_edges(crowds: DataFrame, edges: DataFrame, docs: DataFrame, names: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links among the sets of crowded keys, without trying all pairs of a crowd.
-
-    Each crowd is first compared with one of its sets, the one that shares most crowded keys and so is likely to be
-    the text that the others were copied from. Only pairs that no chain of links joins after that are then compared.
-    """
-    known = crowds.groupBy("set_id").agg(F.count("*").alias("n"))
-    ranked = crowds.join(known, "set_id")
-    heads = ranked.groupBy("shared").agg(F.max(F.struct("n", "set_id")).alias("h")).select("shared", F.col("h.set_id").alias("head"))
-    stars = crowds.join(heads, "shared").filter("set_id != head").select(F.least("set_id", "head").alias("a"), F.greatest("set_id", "head").alias("b"))
-    first = store(_verified(stars.distinct(), docs, names, words, percent), "stars")
-    roots = connected_components(edges.union(first))
-    placed = crowds.join(names, "set_id").join(roots, F.col("stands") == F.col("id"), "left").select(
-        "shared", "set_id", F.coalesce("root", "stands").alias("c"))
-    split = placed.groupBy("shared").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).filter("lo != hi").select("shared")
-    open_ = placed.join(split, "shared")
-    other = open_.select("shared", F.col("set_id").alias("b"), F.col("c").alias("d"))
-    rest = open_.withColumnRenamed("set_id", "a").join(other, "shared").filter("a < b AND c != d").select("a", "b").distinct()
-    return first.union(store(_verified(rest, docs, names, words, percent), "crowd-edges"))
