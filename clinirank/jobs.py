@@ -358,15 +358,19 @@ def provider_master_root(spark: SparkSession, data_dir: str) -> str:
 def refresh_provider_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest registry versions into the provider table and store the result as a new version.
 
-    The table is the stored one when a previous refresh exists, else the data
-    folder's. Re-running on the same inputs yields the same rows.
+    The table is the stored one when a previous refresh exists, with providers
+    that only the data folder has, else the data folder's. Re-running on the same inputs yields the same rows.
     """
     from clinirank.plans import registry
     from clinirank.sources.catalog import latest_snapshot, write_snapshot
 
     root = provider_master_root(spark, data_dir)
     current_path = latest_snapshot(spark, root)
-    current = spark.read.parquet(current_path) if current_path else read_table(spark, data_dir, "health_provider")
+    current = read_table(spark, data_dir, "health_provider")
+    if current_path:
+        known = spark.read.parquet(current_path)
+        added = current.join(known.select("provider_id"), "provider_id", "left_anti")
+        current = known.unionByName(added.select(known.columns))
     merged = registry.refresh_provider_master(current, registry.dedupe_registry(_registry(spark, data_dir)))
     return spark.read.parquet(write_snapshot(merged, root))
 

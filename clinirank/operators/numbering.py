@@ -3,7 +3,9 @@
 An unpartitioned ``row_number()`` moves every row into one task. Here the table
 is range-partitioned and sorted on the order key, each partition is numbered
 locally, and the partitions' row counts (one row per partition, so bounded by
-the partition count) give the offsets.
+the partition count) give the offsets. The numbered partitions are stored before
+they are counted: range bounds are sampled anew on every computation, so counts
+taken from another one would not fit the rows.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinirank.session import stored
+
 
 def _num_partitions(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -23,10 +27,10 @@ def ranked_partitions(df: DataFrame, order: Sequence[Column], partitions: int |
     """Range-partition and sort ``df`` on ``order``; add ``_part`` and ``_pos`` (position in the partition)."""
     n = partitions or _num_partitions(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    return ranged.selectExpr(
+    return stored(ranged.selectExpr(
         "*", "spark_partition_id() AS _part",
         "monotonically_increasing_id() - shiftleft(CAST(spark_partition_id() AS BIGINT), 33) AS _pos",
-    )
+    ), "ranked")
 
 
 def dense_sequence(df: DataFrame, order: Sequence[Column], out: str = "row_no", start: int = 1,

@@ -75,8 +75,8 @@ def sample_stratified(df: DataFrame, key: str, strata: list[str], n: int, seed:
         raise ValueError("sample size must be positive")
     sizes = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("size"))
     total = sizes.agg(F.sum("size")).scalar()
-    # Integer floor of size × n / total: decimal division truncated, never a float.
-    quota = ((F.col("size") * F.lit(int(n))).cast("decimal(38,0)") / total).cast("long")
+    # Integer division: a quotient just below a whole number must not round up.
+    quota = F.call_function("div", F.col("size").cast("decimal(20,0)") * F.lit(int(n)), total.cast("decimal(20,0)"))
     quotas = sizes.select(*strata, "size", quota.alias("quota"))
     return sample_by_quota(df, key, strata, quotas, seed, tag)
 

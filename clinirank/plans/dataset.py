@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clinirank.operators.numbering import dense_sequence
 from clinirank.plans import registry, synthetic
+from clinirank.session import stored
 
 
 def _with_ids(df: DataFrame, order: list[str]) -> DataFrame:
@@ -29,14 +30,16 @@ def build_dataset(raw_registry: DataFrame, specialty_labels: DataFrame, certific
     """The nine provider tables, as DataFrames named like the tables."""
     spark: SparkSession = raw_registry.sparkSession
     providers = registry.build_provider_base(raw_registry, n=n, seed=seed, fraction=None if n else fraction)
-    providers = providers.withColumn("provider_created_at", F.current_timestamp())
+    # The tables below are built from this stored copy, so the registry is cleaned and sampled once.
+    providers = stored(providers.withColumn("provider_created_at", F.current_timestamp()), "providers")
     specialties = synthetic.build_specialty_dimension(specialty_labels)
     certification = synthetic.build_certification_dimension(certification_labels)
     accommodation = synthetic.build_dimension(
         spark.createDataFrame([(x,) for x in synthetic.ACCOMMODATION_LABELS], "label string"),
         "label", "accommodation_id", "accommodation_name", "accommodation_denormalized_name",
     )
-    ps = synthetic.assign_subsets(providers, "provider_id", specialties, "specialty_id", 1, 5, seed, "specialties")
+    ps = stored(synthetic.assign_subsets(providers, "provider_id", specialties, "specialty_id", 1, 5, seed,
+                                         "specialties"), "provider-specialties")
     pc = synthetic.assign_subsets(providers, "provider_id", certification, "certification_id", 1, 4, seed,
                                   "certifications")
     pa = synthetic.assign_subsets(providers, "provider_id", accommodation, "accommodation_id", 1, 2, seed,

@@ -60,7 +60,7 @@ def specialty_slug_mismatches(services: DataFrame, specialties: DataFrame) -> Da
     slugs = specialties.select(F.col("specialty_denormalized_name").alias("slug")).distinct()
     names = services.groupBy("specialty_name").agg(F.count(F.lit(1)).alias("n_rows"))
     unmatched = names.join(slugs, names["specialty_name"] == slugs["slug"], "left_anti")
-    return unmatched.join(slugs, F.lower(F.trim(unmatched["specialty_name"])) == slugs["slug"], "left").select(
+    return unmatched.join(slugs, F.lower(F.regexp_replace(unmatched["specialty_name"], r"^\s+|\s+$", "")) == slugs["slug"], "left").select(
         "specialty_name", "n_rows", F.col("slug").alias("normalized_match")
     )
 

@@ -67,7 +67,7 @@ def registry_quality_report(raw: DataFrame) -> DataFrame:
     missing_lat = lat.isNull() | F.isnan(lat)
     outside = ~missing_lon & ~missing_lat & ((lat < -34) | (lat > 6) | (lon < -74) | (lon > -34))
     blank = is_blank(name)
-    untrimmed = ~blank & (name != F.trim(name))
+    untrimmed = ~blank & (name.rlike(r"^\s|\s$"))
     bad_cep = cep.isNull() | ~cep.rlike("^[0-9]{8}$")
     row_checks = raw.agg(
         F.count_if(missing_lon).alias("missing_longitude"),
@@ -161,7 +161,7 @@ def build_provider_base(raw: DataFrame, n: int | None = 1000, seed: int = 42, fr
         quota = F.floor(F.col("_codes") * F.lit(float(fraction))).cast("long")
     else:
         total = sizes.agg(F.sum("_codes")).scalar()
-        quota = ((F.col("_codes") * F.lit(int(n))).cast("decimal(38,0)") / total).cast("long")
+        quota = F.call_function("div", F.col("_codes").cast("decimal(20,0)") * F.lit(int(n)), total.cast("decimal(20,0)"))
     quotas = sizes.select("co_estado_gestor", "size", quota.alias("quota"))
     eligible = registry.filter(eligible_flag)
     drawn = sample_by_quota(eligible, "co_cnes", ["co_estado_gestor"], quotas, seed, "provider_base")

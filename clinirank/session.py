@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_KEY = "clinirank.shared.dir"
 
@@ -54,3 +55,14 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, such as ``work_path(spark, "tables", "provider_score")``."""
     return os.path.join(shared_dir(spark), "clinirank", *parts)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared one and read it back.
+
+    Whatever is built on the result reads the same rows, however often and
+    wherever it is computed, and never repeats the work behind them.
+    """
+    path = work_path(df.sparkSession, "stored", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

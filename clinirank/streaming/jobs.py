@@ -210,6 +210,10 @@ def _deltas(spark: SparkSession, landing: str, max_files: int | None) -> DataFra
     return reduce(DataFrame.unionByName, streams).filter(F.col("provider_id").isNotNull())
 
 
+_FACTS = ("provider_id long, n_specialty_rows long, n_certification_rows long, n_provider_rows long, "
+          "online_service boolean, weekend_service boolean, n_ratings long, first_rating_total int, first_rating_id long")
+
+
 def _merge_facts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("provider_id").agg(
         F.sum("n_specialty_rows").alias("n_specialty_rows"),
@@ -236,7 +240,7 @@ def incremental_scores(spark: SparkSession, landing: str, root: str, max_files:
     Per-provider counts, flags and first ratings, and per-(provider, specialty)
     price sums, are additive and kept in two keyed tables, so an increment only
     touches the buckets of its providers. Peer means and the score range are
-    global, so after each increment the scores are recomputed from those
+    global, so once all increments are in, the scores are recomputed from those
     pre-aggregated tables (one row per provider or pair), never from raw lines.
     """
     facts = BucketedTable(os.path.join(root, "facts"), ["provider_id"], buckets)
@@ -265,17 +269,20 @@ def incremental_scores(spark: SparkSession, landing: str, root: str, max_files:
             )
             facts.upsert(fact_delta, epoch_id, _merge_facts)
             pairs.upsert(pair_delta, epoch_id, _merge_pairs)
-            current_scores(spark, facts, pairs).write.mode("overwrite").parquet(scores_path)
         finally:
             batch.unpersist()
 
     _run(_deltas(spark, landing, max_files), process, os.path.join(root, "_checkpoints", "scores"))
+    current_scores(spark, facts, pairs).write.mode("overwrite").parquet(scores_path)
     return spark.read.parquet(scores_path)
 
 
 def current_scores(spark: SparkSession, facts: BucketedTable, pairs: BucketedTable) -> DataFrame:
     """Scores from the stored per-provider facts and per-pair price sums."""
     fact_rows = facts.read(spark)
+    if fact_rows is None:
+        # Price lines can arrive before anything else is known of a provider.
+        fact_rows = spark.createDataFrame([], _FACTS)
     pair_rows = pairs.read(spark)
     if pair_rows is not None:
         cost = scoring.cheap_from_pairs(pair_rows).groupBy("provider_id").agg(
