@@ -111,7 +111,7 @@ def _keyed_blocks(words: int, percent: int, largest: int, buckets: int):
 
 
 def _meet(rows: pa.Table) -> pa.Table:
-    """The sets that have a key in common, listed under one number for each group of them."""
+    """The sets that have a key in common, listed under one number for each group of them, with the group's size."""
     def joined(name: str, kind: type) -> np.ndarray:
         return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in rows.column(name)])
 
@@ -129,13 +129,13 @@ def _meet(rows: pa.Table) -> pa.Table:
     sizes = np.diff(np.append(first, len(keys)))
     first, sizes = first[sizes > 1], sizes[sizes > 1]
     if not len(first):
-        return pa.table({c: pa.array([], pa.int64()) for c in ("crowd", "set_id")})
+        return pa.table({c: pa.array([], pa.int64()) for c in ("crowd", "set_id", "members")})
     # Keys with the same members say the same: one of them is enough.
     total = np.append(np.uint64(0), np.cumsum(mix(names.astype(np.uint64)), dtype=np.uint64))
     crowd, at = np.unique(mix(total[first + sizes] - total[first] + sizes.astype(np.uint64)), return_index=True)
     first, sizes = first[at], sizes[at]
     members = np.repeat(first, sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return pa.table({"crowd": np.repeat(crowd, sizes).astype(np.int64), "set_id": names[members]})
+    return pa.table({"crowd": np.repeat(crowd, sizes).astype(np.int64), "set_id": names[members], "members": np.repeat(sizes, sizes)})
 
 
 def _token_sets(words: int):
@@ -143,9 +143,11 @@ def _token_sets(words: int):
         for part in slices(batches):
             sets, wanted = shingle_hashes(*text_bytes(part.column("text")), words), part.column("set_id").to_pylist()
             kept = [k for k, (name, s) in enumerate(zip(wanted, sets)) if len(s) and _set_id(s) == name]
-            yield pa.RecordBatch.from_arrays([part.column("set_id").take(pa.array(kept, pa.int64())), part.column("stands").take(pa.array(kept, pa.int64())),
-                                              *(pa.array([f(sets[k]) for k in kept], pa.list_(pa.int64())) for f in (lambda s: s.view(np.int64), bit_sketch))],
-                                             ["set_id", "stands", "tokens", "sketch"])
+            rows, lists = pa.array(kept, pa.int64()), pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c).take(rows) for c in ("set_id", "stands", "known")),
+                 pa.array([sets[k].view(np.int64) for k in kept], lists), pa.array([bit_sketch(sets[k]) for k in kept], lists)],
+                ["set_id", "stands", "known", "tokens", "sketch"])
     return run
 
 
@@ -161,25 +163,26 @@ def _verified(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
 def _links(crowds: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """Links that join all sets joined by any links, without trying all pairs of a crowd.
 
-    Each crowd is first compared with one of its sets, the one that shares keys with most others and so is likely to be
-    the text that they were copied from. Pairs that no chain of links joins after that are compared if the Hamming
-    distance of their bit sketches, a lower bound of their symmetric difference, allows a link.
+    Each crowd is first compared with its head: the set that shares keys with most others and so is likely to be the text
+    that they were copied from. Then only the crowd's strays, which no chain of links joins to its head, are compared
+    with the rest, and only if the Hamming distance of the bit sketches, a lower bound of the symmetric difference,
+    allows a link.
     """
-    sizes = crowds.groupBy("crowd").agg(F.count("*").alias("members"))
-    known = crowds.join(sizes, "crowd").groupBy("set_id").agg(F.sum("members").alias("n"))
-    heads = crowds.join(known, "set_id").groupBy("crowd").agg(F.max(F.struct("n", "set_id")).alias("h")).select("crowd", F.col("h.set_id").alias("head"))
-    stars = crowds.join(heads, "crowd").filter("set_id != head").select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct()
+    names = tokens.select("set_id", "stands", "known", "sketch", F.size("tokens").alias("size"))
+    heads = crowds.join(names.select("set_id", "known"), "set_id").groupBy("crowd").agg(F.max(F.struct("known", "set_id")).alias("h"))
+    headed = store(crowds.join(heads, "crowd").select("crowd", "set_id", F.col("h.set_id").alias("head")), "heads")
+    stars = headed.filter("set_id != head").select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct()
     first = store(_verified(stars, tokens, percent), "stars")
-    names = tokens.select("set_id", "stands", "sketch", F.size("tokens").alias("size"))
-    placed = store(crowds.join(names, "set_id").join(connected_components(first), F.col("stands") == F.col("id"), "left").select(
-        "crowd", "set_id", "size", "sketch", F.coalesce("root", "stands").alias("part")), "placed")
-    split = placed.groupBy("crowd").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo != hi").select("crowd")
-    apart = placed.join(split, "crowd")
+    parts = names.join(connected_components(first), F.col("stands") == F.col("id"), "left").withColumn("part", F.coalesce("root", "stands"))
+    placed = store(headed.join(parts, "set_id").select("crowd", "set_id", "head", "size", "sketch", "part"), "placed")
+    split = placed.groupBy("crowd").agg(
+        F.min("part").alias("lo"), F.max("part").alias("hi"), F.max(F.when(F.col("set_id") == F.col("head"), F.col("part"))).alias("core"))
+    apart = placed.filter("set_id != head").join(split.filter("lo != hi").select("crowd", "core"), "crowd")
     other = apart.select("crowd", F.col("set_id").alias("b"), F.col("size").alias("other"), F.col("part").alias("elsewhere"), F.col("sketch").alias("bits"))
     distance = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("bits")[k])) for k in range(SKETCH_WORDS))
     close = (distance * (100 + percent) <= (F.col("size") + F.col("other")) * (100 - percent)) & (F.col("part") != F.col("elsewhere"))
-    rest = apart.withColumnRenamed("set_id", "a").join(other, "crowd").filter(close & F.expr("a < b")).select("a", "b")
-    rest = store(rest.distinct().join(stars, ["a", "b"], "left_anti").join(stars.toDF("b", "a"), ["a", "b"], "left_anti"), "rest")
+    rest = apart.filter("part != core").withColumnRenamed("set_id", "a").join(other, "crowd").filter(close)
+    rest = store(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "rest")
     return first.union(store(_verified(rest, tokens, percent), "later-links"))
 
 
@@ -200,12 +203,14 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     buckets = 1 + int(total * 5 * (100 - percent) / (100 + percent)) // BUCKET_KEYS
     blocks = docs.filter("doc_id IS NOT NULL").select("text").mapInArrow(
         _keyed_blocks(words, percent, largest, buckets), "bucket int, sets binary, counts binary, keys binary")
-    crowds = blocks.groupBy("bucket").applyInArrow(_meet, "crowd long, set_id long")
+    crowds = blocks.groupBy("bucket").applyInArrow(_meet, "crowd long, set_id long, members long")
     crowds = store(crowds.distinct(), "crowds")
-    wanted = crowds.select("set_id").distinct().join(names, "set_id").select(F.col("stands").alias("doc_id"), "set_id", "stands")
+    known = crowds.groupBy("set_id").agg(F.sum("members").alias("known"))
+    wanted = known.join(names, "set_id").select(F.col("stands").alias("doc_id"), "set_id", "stands", "known")
     if crowds.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    tokens = docs.join(wanted, "doc_id").select("text", "set_id", "stands").mapInArrow(_token_sets(words), "set_id long, stands long, tokens array<long>, sketch array<long>")
+    tokens = docs.join(wanted, "doc_id").select("text", "set_id", "stands", "known").mapInArrow(
+        _token_sets(words), "set_id long, stands long, known long, tokens array<long>, sketch array<long>")
     roots = connected_components(_links(crowds, store(tokens, "tokens"), percent))
     classes = names.join(roots, F.col("stands") == F.col("id"), "left").select("set_id", F.coalesce("root", "stands").alias("component"))
     return sets.join(classes, "set_id", "left").select(
