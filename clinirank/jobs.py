@@ -60,8 +60,10 @@ def run_scoring(spark: SparkSession, data_dir: str, formula: str = "coded") -> D
 
 
 def score_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every listed provider and record the run in the score history."""
-    return run_scoring(spark, data_dir).select(*SCORE_COLUMNS)
+    """Score every listed provider, record the run in the score history and publish the directory with its scores."""
+    run = run_scoring(spark, data_dir)
+    _publish_directory(spark, data_dir, run)
+    return run.select(*SCORE_COLUMNS)
 
 
 def score_providers_documented(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,11 +139,15 @@ def directory_path(spark: SparkSession, data_dir: str) -> str:
 
 def provider_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score (recording the run), rebuild the directory from that run, store it, and return it."""
+    return _publish_directory(spark, data_dir, run_scoring(spark, data_dir))
+
+
+def _publish_directory(spark: SparkSession, data_dir: str, run: DataFrame) -> DataFrame:
+    """Replace the stored directory by one with the scores of ``run``."""
     from clinirank.plans import directory
     from clinirank.sources.catalog import replace_table
 
     t = _score_tables(spark, data_dir)
-    run = run_scoring(spark, data_dir)
     built = directory.provider_directory(
         t["health_provider"], run.select(*SCORE_COLUMNS), t["provider_specialties"],
         read_table(spark, data_dir, "specialties"),

@@ -94,7 +94,8 @@ def histogram(df: DataFrame, value: str, bins: int = 20) -> DataFrame:
 
     Bins are half-open except the last, which includes the maximum; a constant
     column uses value ± 0.5 as bounds. Every bin appears, empty ones with 0.
-    NULLs are skipped.
+    NULLs are skipped. A value's bin follows from the very bounds returned: the
+    quotient alone can be off by one next to a bound.
     """
     spark = df.sparkSession
     vals = df.select(F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
@@ -107,9 +108,11 @@ def histogram(df: DataFrame, value: str, bins: int = 20) -> DataFrame:
     ).scalar()
     lo = bounds["lo"]
     width = (bounds["hi"] - lo) / F.lit(float(bins))
-    raw_bin = F.floor((F.col("_v") - lo) / width).cast("int") + 1
+    near = F.floor((F.col("_v") - lo) / width).cast("int") + 1
+    shift = F.when(F.col("_v") < lo + (F.col("_near") - 1) * width, -1).when(F.col("_v") >= lo + F.col("_near") * width, 1).otherwise(0)
     counted = (
-        vals.select(F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)).alias("bin"))
+        vals.withColumn("_near", near)
+        .select(F.least(F.greatest(F.col("_near") + shift, F.lit(1)), F.lit(bins)).alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -40,12 +40,12 @@ def reconcile_crawl_with_registry(establishments: DataFrame, registry: DataFrame
 
 
 def providers_by_region(health_provider: DataFrame, states: DataFrame) -> DataFrame:
-    """Provider counts per (region, state), per region and in total, from one ROLLUP."""
-    with_region = health_provider.select("uf").join(
+    """Provider counts per (region, state), per region and in total: a ROLLUP of the counts per state."""
+    with_region = health_provider.groupBy("uf").agg(F.count(F.lit(1)).alias("n")).join(
         states.select(F.col("uf_id").alias("uf"), "region_id"), "uf", "left"
     )
     rolled = with_region.rollup("region_id", "uf").agg(
-        F.count(F.lit(1)).alias("n_providers"), F.grouping_id().alias("_g")
+        F.sum("n").alias("n_providers"), F.grouping_id().alias("_g")
     )
     level = F.when(F.col("_g") == 0, "state").when(F.col("_g") == 1, "region").otherwise("total")
     return rolled.select(level.alias("level"), F.col("region_id").cast("int"), F.col("uf").cast("int"), "n_providers")

@@ -45,13 +45,14 @@ def specialty_price_index_by_state(services: DataFrame, health_provider: DataFra
 def resent_price_lines(services: DataFrame) -> DataFrame:
     """Groups of identical price lines (NULL equal to NULL) sent under two or more ids.
 
-    ``groupBy`` treats NULLs as equal keys. The ids of a group are collected,
-    which is bounded by how often one line was re-sent.
+    Lines are counted first, and ids are collected only for those found
+    repeatedly, which is bounded by how often one line was re-sent.
     """
-    return (
-        services.groupBy(*PRICE_LINE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_list("id")).alias("ids"))
-        .filter(F.col("n_rows") >= 2)
+    counts = services.groupBy(*PRICE_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") >= 2)
+    repeated = counts.select(*(F.col(c).alias(f"_{c}") for c in PRICE_LINE_COLUMNS), "n_rows")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PRICE_LINE_COLUMNS]
+    return services.join(repeated, same).groupBy(*PRICE_LINE_COLUMNS).agg(
+        F.max("n_rows").alias("n_rows"), F.array_sort(F.collect_list("id")).alias("ids")
     )
 
 

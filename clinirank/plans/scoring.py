@@ -23,7 +23,8 @@ other shuffles are the (provider, specialty) price aggregate and its
 per-specialty peer totals; the peer table has one row per specialty name, and
 adaptive execution broadcasts it once its measured size is known. Peer means
 are compared exactly as ``sum_p × n_all ≤ sum_all × n_p`` in DECIMAL, with
-prices taken to six decimal places, so summation order cannot flip a tie.
+prices taken to sixteen decimal places, which holds every double from 1 up in
+full, so summation order cannot flip a tie.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 from clinirank.operators.scaling import minmax_scale
 
-COST_DECIMAL = "decimal(24,6)"
+COST_DECIMAL = "decimal(28,16)"
 
 # The shared per-provider fact row: name and SQL type of each column.
 _FACT_FIELDS: list[tuple[str, str]] = [
@@ -107,10 +108,7 @@ def cheap_from_pairs(pairs: DataFrame, salts: int = PEER_SALTS) -> DataFrame:
     salted_peers = peers.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
     salted_pairs = pairs.withColumn("_salt", F.pmod(F.xxhash64("provider_id"), F.lit(salts)).cast("int"))
     joined = salted_pairs.join(salted_peers, ["specialty_name", "_salt"])
-    cheap = (F.col("n_costs") > 0) & (F.col("n_all") > 0) & (
-        F.col("sum_cost") * F.col("n_all").cast("decimal(20,0)")
-        <= F.col("sum_all") * F.col("n_costs").cast("decimal(20,0)")
-    )
+    cheap = (F.col("n_costs") > 0) & (F.col("n_all") > 0) & _mean_at_most("sum_cost", "n_costs", "sum_all", "n_all")
     return joined.select(
         "provider_id",
         "specialty_name",
@@ -121,6 +119,20 @@ def cheap_from_pairs(pairs: DataFrame, salts: int = PEER_SALTS) -> DataFrame:
     )
 
 
+def _mean_at_most(total: str, n: str, other_total: str, other_n: str) -> Column:
+    """Whether total / n <= other_total / other_n, without rounding.
+
+    The products of the totals' whole and fractional parts are compared apart,
+    because together they can need more than the 38 digits of a decimal.
+    """
+    def times(part: str, count: str) -> str:
+        return f"CAST({part} AS DECIMAL({'19,0' if ' div ' in part else '17,16'})) * CAST({count} AS DECIMAL(19,0))"
+
+    whole = f"{times(f'{total} div 1', other_n)} - {times(f'{other_total} div 1', n)}"
+    fraction = f"{times(f'{other_total} % 1', n)} - {times(f'{total} % 1', other_n)}"
+    return F.expr(f"{whole} <= floor({fraction})")
+
+
 def first_rating_total(q: Column, f: Column, a: Column) -> Column:
     """quality + facilities + attendance as a long, NULL when any is NULL.
 
@@ -484,15 +496,14 @@ b AS (
   SELECT CASE WHEN min(score) = max(score) THEN min(score) - 0.5 ELSE min(score) END AS lo,
          CASE WHEN min(score) = max(score) THEN max(score) + 0.5 ELSE max(score) END AS hi
   FROM v
-), binned AS (
-  SELECT least(greatest(CAST(floor((v.score - b.lo) / ((b.hi - b.lo) / 20.0)) AS INT) + 1, 1), 20) AS bin
-  FROM v, b
-), grid AS (SELECT CAST(range AS INT) AS bin FROM range(1, 21))
-SELECT grid.bin, b.lo + (grid.bin - 1) * ((b.hi - b.lo) / 20.0) AS lower,
-       b.lo + grid.bin * ((b.hi - b.lo) / 20.0) AS upper,
-       CAST(count(binned.bin) AS BIGINT) AS n
-FROM grid CROSS JOIN b LEFT JOIN binned ON grid.bin = binned.bin
-GROUP BY grid.bin, b.lo, b.hi
+), grid AS (
+  SELECT CAST(range AS INT) AS bin, b.lo + (range - 1) * ((b.hi - b.lo) / 20.0) AS lower,
+         b.lo + range * ((b.hi - b.lo) / 20.0) AS upper
+  FROM range(1, 21), b
+)
+SELECT grid.bin, grid.lower, grid.upper, CAST(count(v.score) AS BIGINT) AS n
+FROM grid LEFT JOIN v ON v.score >= grid.lower AND (v.score < grid.upper OR grid.bin = 20)
+GROUP BY grid.bin, grid.lower, grid.upper
 """
 
 UNSCORED_PROVIDERS_SQL = f"""

@@ -36,6 +36,15 @@ def test_cheap_counts_and_tie_is_cheap(spark):
     assert comp == {1: 2, 2: 1, 3: 0, 4: 1, 5: 1}
 
 
+@pytest.mark.parametrize("low,high", [(10.00000001, 10.00000002), (1.0000000000000002, 1.0000000000000004), (0.0, 987654321.25)])
+def test_prices_are_compared_without_rounding(spark, low, high):
+    for prices in ([low, high], [high, low]):
+        pairs = [(i, "cardiologia", p) for i, p in enumerate(prices)] + [(2, "cardiologia", None), (3, "pediatria", high)]
+        lines = spark.createDataFrame(pairs, "provider_id long, specialty_name string, service_cost double")
+        cheap = {r.provider_id: r.is_cheap for r in scoring.cheap_pairs(lines).collect()}
+        assert cheap == {prices.index(low): True, prices.index(high): False, 2: False, 3: True}
+
+
 def test_scored_providers_keeps_unscored(spark):
     t = golden.tables(spark)
     rows = {r.provider_id: r.score for r in scoring.scored_providers(t["health_provider"], scoring.score_providers(t)).collect()}
@@ -102,6 +111,13 @@ def test_histogram_bins_and_empty_bins(spark):
     assert sum(rows.values()) == 3
 
 
+def test_histogram_counts_follow_the_returned_bounds(spark):
+    values = [k / 100 for k in range(101)]
+    rows = histogram(spark.createDataFrame([(v,) for v in values], "x double"), "x", 20).collect()
+    for r in rows:
+        assert r.n == sum(r.lower <= v and (v < r.upper or r.bin == 20) for v in values), r
+
+
 def test_stratified_quotas(spark):
     rows = [(i, "a") for i in range(55)] + [(100 + i, "b") for i in range(30)] + [(200 + i, "c") for i in range(15)]
     df = spark.createDataFrame(rows, "id long, s string")

@@ -35,6 +35,15 @@ def test_directory_is_replaced_from_the_latest_run(spark):
     assert stored.count() == spark.read.parquet(jobs.directory_path(spark, data_dir)).count()
 
 
+def test_each_score_run_replaces_the_stored_directory(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    jobs.provider_directory(spark, data_dir)
+    before = set(spark.read.parquet(jobs.directory_path(spark, data_dir)).inputFiles())
+    jobs.score_providers(spark, data_dir)
+    after = set(spark.read.parquet(jobs.directory_path(spark, data_dir)).inputFiles())
+    assert after and not before & after
+
+
 def test_refresh_is_idempotent(spark):
     data_dir = os.path.join(data_root(), "odd")
     once = {r.provider_id: r for r in jobs.refresh_provider_master(spark, data_dir).collect()}
