@@ -15,14 +15,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinirank.llm.components import connected_components
 from clinirank.llm.texts import mix, shingle_hashes, slices, store, text_bytes
 
 BUCKET_KEYS = 1_000_000
-SKETCH_WORDS = 8
+#: Words of 64 bits in a set's bit sketches: a narrow one to compare within crowds, a wide one to test each pair found.
+NARROW, WIDE = 8, 32
 #: A list of candidates up to this size is sent to every task; a longer one is joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 _FLUSH = 2_000_000
@@ -59,9 +60,9 @@ def block_keys(tokens: np.ndarray, edges: list[int], percent: int) -> np.ndarray
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def bit_sketch(tokens: np.ndarray) -> np.ndarray:
+def bit_sketch(tokens: np.ndarray, words: int) -> np.ndarray:
     """Bits that each hash flips one of: the sketches of two sets differ in no more bits than the sets in hashes."""
-    bits = np.bincount((tokens & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    bits = np.bincount((tokens & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
@@ -146,15 +147,30 @@ def _token_sets(words: int):
             rows, lists = pa.array(kept, pa.int64()), pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c).take(rows) for c in ("set_id", "stands", "known")),
-                 pa.array([sets[k].view(np.int64) for k in kept], lists), pa.array([bit_sketch(sets[k]) for k in kept], lists)],
-                ["set_id", "stands", "known", "tokens", "sketch"])
+                 pa.array([len(sets[k]) for k in kept], pa.int64()), pa.array([sets[k].view(np.int64) for k in kept], lists),
+                 *(pa.array([bit_sketch(sets[k], n) for k in kept], lists) for n in (NARROW, WIDE))],
+                ["set_id", "stands", "known", "size", "tokens", "sketch", "wide"])
     return run
 
 
+def _may_link(sketch: str, other: str, words: int, sizes: Column, percent: int) -> Column:
+    """Whether the Hamming distance of two sketches, a lower bound of the symmetric difference, allows a link."""
+    distance = sum(F.bit_count(F.col(sketch)[k].bitwiseXOR(F.col(other)[k])) for k in range(words))
+    return distance * (100 + percent) <= sizes * (100 - percent)
+
+
 def _verified(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """Those pairs of set names that are similar enough, as pairs of the document ids that stand for the sets."""
+    """Those pairs of set names that are similar enough, as pairs of the document ids that stand for the sets.
+
+    Wide sketches rule out most pairs first, so that only sets of the pairs left are moved to be compared in full.
+    """
+    wide = tokens.select("set_id", "size", "wide")
+    left, right = (wide.select(F.col("set_id").alias(k), F.col("size").alias(f"size_{k}"), F.col("wide").alias(f"wide_{k}")) for k in "ab")
+    pairs = pairs.join(left, "a").join(right, "b").filter(_may_link("wide_a", "wide_b", WIDE, F.col("size_a") + F.col("size_b"), percent))
+    pairs = store(pairs.select("a", "b"), "pairs")
     left = tokens.select(F.col("set_id").alias("a"), F.col("tokens").alias("s"), F.col("stands").alias("x"))
     right = tokens.select(F.col("set_id").alias("b"), F.col("tokens").alias("t"), F.col("stands").alias("y"))
+    right = right.join(pairs.select("b"), "b", "left_semi")
     common, both = F.size(F.array_intersect("s", "t")), F.size("s") + F.size("t")
     return pairs.join(left, "a").join(right, "b").filter(common * (100 + percent) >= both * percent).select(
         F.col("x").alias("a"), F.col("y").alias("b"))
@@ -168,7 +184,7 @@ def _links(crowds: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     with the rest, and only if the Hamming distance of the bit sketches, a lower bound of the symmetric difference,
     allows a link.
     """
-    names = tokens.select("set_id", "stands", "known", "sketch", F.size("tokens").alias("size"))
+    names = tokens.select("set_id", "stands", "known", "sketch", "size")
     heads = crowds.join(names.select("set_id", "known"), "set_id").groupBy("crowd").agg(F.max(F.struct("known", "set_id")).alias("h"))
     headed = store(crowds.join(heads, "crowd").select("crowd", "set_id", F.col("h.set_id").alias("head")), "heads")
     stars = headed.filter("set_id != head").select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct()
@@ -179,8 +195,7 @@ def _links(crowds: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
         F.min("part").alias("lo"), F.max("part").alias("hi"), F.max(F.when(F.col("set_id") == F.col("head"), F.col("part"))).alias("core"))
     apart = placed.filter("set_id != head").join(split.filter("lo != hi").select("crowd", "core"), "crowd")
     other = apart.select("crowd", F.col("set_id").alias("b"), F.col("size").alias("other"), F.col("part").alias("elsewhere"), F.col("sketch").alias("bits"))
-    distance = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("bits")[k])) for k in range(SKETCH_WORDS))
-    close = (distance * (100 + percent) <= (F.col("size") + F.col("other")) * (100 - percent)) & (F.col("part") != F.col("elsewhere"))
+    close = _may_link("sketch", "bits", NARROW, F.col("size") + F.col("other"), percent) & (F.col("part") != F.col("elsewhere"))
     rest = apart.filter("part != core").withColumnRenamed("set_id", "a").join(other, "crowd").filter(close)
     rest = store(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "rest")
     return first.union(store(_verified(rest, tokens, percent), "later-links"))
@@ -206,11 +221,11 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     crowds = blocks.groupBy("bucket").applyInArrow(_meet, "crowd long, set_id long, members long")
     crowds = store(crowds.distinct(), "crowds")
     known = crowds.groupBy("set_id").agg(F.sum("members").alias("known"))
-    wanted = known.join(names, "set_id").select(F.col("stands").alias("doc_id"), "set_id", "stands", "known")
-    if crowds.count() <= BROADCAST_ROWS:
+    wanted = store(known.join(names, "set_id").select(F.col("stands").alias("doc_id"), "set_id", "stands", "known"), "wanted")
+    if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     tokens = docs.join(wanted, "doc_id").select("text", "set_id", "stands", "known").mapInArrow(
-        _token_sets(words), "set_id long, stands long, known long, tokens array<long>, sketch array<long>")
+        _token_sets(words), "set_id long, stands long, known long, size long, tokens array<long>, sketch array<long>, wide array<long>")
     roots = connected_components(_links(crowds, store(tokens, "tokens"), percent))
     classes = names.join(roots, F.col("stands") == F.col("id"), "left").select("set_id", F.coalesce("root", "stands").alias("component"))
     return sets.join(classes, "set_id", "left").select(
