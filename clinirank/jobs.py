@@ -700,3 +700,10 @@ def preview_scored_providers(spark: SparkSession, data_dir: str, n: int = 20) ->
     """The first n master-table providers by id with their scores, for a quick look after a run."""
     t = _score_tables(spark, data_dir)
     return scoring.preview(scoring.scored_providers(t["health_provider"], scoring.score_providers(t)), "provider_id", n)
+
+
+def score_drift_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers whose score moved most between the two latest recorded runs, for broker review."""
+    from clinirank.plans import drift
+
+    return drift.score_drift(read_table(spark, data_dir, "provider_score"), read_table(spark, data_dir, "health_provider"))

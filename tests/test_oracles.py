@@ -12,7 +12,7 @@ import os
 import pytest
 
 from clinirank import jobs
-from clinirank.plans import coverage, crawl, directory, pricing, quality, ranking, ratings, registry, scoring, tasks
+from clinirank.plans import coverage, crawl, directory, drift, pricing, quality, ranking, ratings, registry, scoring, tasks
 from clinirank.sources import api
 from compare import assert_same_rows, duck
 from folders import data_root
@@ -66,6 +66,7 @@ CASES = [
     ("current_task_state", tasks.CURRENT_TASK_STATE_SQL, ["task_id"]),
     ("prioritize_tasks", tasks.PRIORITIZE_TASKS_SQL, ["task_id"]),
     ("task_backlog_by_provider", tasks.TASK_BACKLOG_BY_PROVIDER_SQL, ["provider_id"]),
+    ("score_drift_between_runs", drift.SCORE_DRIFT_SQL, ["provider_id"]),
     ("rating_summary", ratings.RATING_SUMMARY_SQL, ["provider_id"]),
     ("validate_provider_tables", quality.VALIDATE_PROVIDER_TABLES_SQL, ["table_name", "rule", "column_name", "bad_value"]),
 ]
