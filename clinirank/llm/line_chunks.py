@@ -1,8 +1,11 @@
-"""Passages of several lines that occur in many places, removed everywhere but once.
-
-A text's lines are grouped into chunks whose borders depend on the lines themselves: a rolling hash over the last two
-line hashes decides where a chunk ends. The same passage is therefore cut alike wherever it stands, whatever comes
-before it. Chunks with equal hashes are compared byte by byte before one is removed.
+"""Passages of whole lines that occur in many places, removed everywhere but once.
+
+Two kinds of runs of lines are compared. For passages of 50 words or more, these are the shortest runs of that length
+from each line on and up to each line: every line of a repeated passage lies in such a run within the passage, so the
+whole passage is found whatever stands around it. For shorter passages, a text's lines are grouped into chunks whose
+borders depend on the lines themselves: a rolling hash over the last two line hashes decides where a chunk ends, so the
+same lines are mostly cut alike wherever they stand. Runs with equal hashes are compared byte by byte before one is
+removed.
 """
 
 from __future__ import annotations
@@ -14,81 +17,122 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinirank.llm.texts import store
+from clinirank.llm.texts import slices, store
 
+_WORDS = 50
 _LINES = 3
 _TURN = 0x9E3779B97F4A7C15
 
 
-def cut_chunks(text: str, lines: int = _LINES) -> list[str]:
-    """The chunks of a text, about ``lines`` lines each; joined they are the text again."""
-    chunks, start, at, before = [], 0, 0, 0
-    for line in text.split("\n"):
-        at += len(line) + 1
+def long_runs(counts: list[int], words: int = _WORDS) -> list[tuple[int, int]]:
+    """First and last line of the shortest runs of ``words`` words from each line on and up to each line.
+
+    ``counts`` has the words of each line. Runs neither start nor end with a line without words.
+    """
+    full = [k for k, n in enumerate(counts) if n]
+    runs, start, total = [], 0, 0
+    for last in full:
+        total += counts[last]
+        if total < words and start:
+            runs.append((full[start - 1], last))
+        while total >= words:
+            runs.append((full[start], last))
+            total -= counts[full[start]]
+            start += 1
+    return runs
+
+
+def short_chunks(lines: list[str], counts: list[int], words: int = _WORDS) -> list[tuple[int, int]]:
+    """First and last line of the chunks, about three lines each, that have two or more lines and under ``words`` words."""
+    runs, start, before = [], 0, 0
+    for k, line in enumerate(lines):
         own = xxhash.xxh3_64_intdigest(line.strip())
-        if ((before * _TURN + own) * _TURN >> 40 & 0xFFFFFF) % lines == 0:
-            chunks.append(text[start:at])
-            start = at
+        if ((before * _TURN + own) * _TURN >> 40 & 0xFFFFFF) % _LINES == 0 or k == len(lines) - 1:
+            full = [j for j in range(start, k + 1) if counts[j]]
+            if len(full) > 1 and sum(counts[start: k + 1]) < words:
+                runs.append((full[0], full[-1]))
+            start = k + 1
         before = own
-    return chunks + [text[start:]] if start < len(text) else chunks
+    return runs
 
 
-def _many_lines(chunk: str) -> bool:
-    return "\n" in chunk.strip()
+def _body(lines: list[str], first: int, last: int) -> str:
+    return "\n".join(lines[first: last + 1])
 
 
-def _name(chunk: str) -> int:
-    return xxhash.xxh3_64_intdigest(chunk.rstrip("\n")) - 2**63
+def _name(body: str) -> int:
+    return xxhash.xxh3_64_intdigest(body) - 2**63
 
 
-def _chunk_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in batches:
-        rows = [(doc, k, _name(c)) for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text")) if text.is_valid
-                for k, c in enumerate(cut_chunks(text.as_py())) if _many_lines(c)]
-        columns = zip(*rows) if rows else ([], [], [])
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64()))], ["doc_id", "chunk", "name"])
-
-
-def _chunk_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The listed chunks of each text: name, position, text, and whether it is the one that stays."""
-    for part in batches:
+def _run_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in slices(batches):
+        rows = []
+        for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+            lines = text.split("\n")
+            counts = [len(x.split()) for x in lines]
+            rows += [(doc, a, b, _name(_body(lines, a, b))) for a, b in long_runs(counts) + short_chunks(lines, counts)]
+        columns = zip(*rows) if rows else ([],) * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64()))],
+                                         ["doc_id", "line", "last", "name"])
+
+
+def _run_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The listed runs of each text: name, place, first line to remove, text, and whether it is the one that stays."""
+    for part in slices(batches):
         rows = []
         for doc, text, listed in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "listed"))):
-            chunks = cut_chunks(text or "")
-            rows += [(doc, x["chunk"], x["name"], x["stays"], chunks[x["chunk"]].rstrip("\n")) for x in listed
-                     if x["chunk"] < len(chunks) and _name(chunks[x["chunk"]]) == x["name"]]
-        columns = zip(*rows) if rows else ([],) * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.string()))],
-                                         ["doc_id", "chunk", "name", "stays", "body"])
+            lines = text.split("\n")
+            for x in listed:
+                body = _body(lines, x["line"], x["last"])
+                if _name(body) == x["name"]:
+                    rows.append((doc, x["line"], x["last"], x["name"], x["cut"], x["stays"], body))
+        columns = zip(*rows) if rows else ([],) * 7
+        types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.bool_(), pa.string())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "line", "last", "name", "cut", "stays", "body"])
 
 
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in batches:
+    """Each text without the lines of its removed runs and the empty lines that follow them."""
+    for part in slices(batches):
         texts, removed = [], []
         for text, gone in zip(part.column("text").to_pylist(), part.column("gone").to_pylist()):
-            out = {(x["chunk"], x["name"]) for x in gone or ()}
-            kept = [c for k, c in enumerate(cut_chunks(text)) if (k, _name(c)) not in out] if out and text else None
-            texts.append(text if kept is None else "".join(kept))
-            removed.append(len(text or "") - len(texts[-1] or ""))
+            kept = text
+            if gone and text:
+                lines = text.split("\n")
+                out = {k for x in gone if _name(_body(lines, x["line"], x["last"])) == x["name"] for k in range(x["cut"], x["last"] + 1)}
+                for k, line in enumerate(lines):
+                    if k - 1 in out and not line.strip():
+                        out.add(k)
+                kept = "\n".join(line for k, line in enumerate(lines) if k not in out)
+            texts.append(kept)
+            removed.append(len(text or "") - len(kept or ""))
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["doc_id", "text", "n_removed"])
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, its ``text`` without repeated passages, and ``n_removed`` characters.
 
-    ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored. A chunk of two or more lines that occurs
-    several times, in one document or in many, stays only in the document with the smallest doc_id, there at its first
-    place. Null texts stay null. Rows without a doc_id are returned unchanged and rule out no others; rows that
-    repeat a doc_id are treated as one document and lose the same chunks.
+    ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored. A passage of whole lines with 50 words or
+    more (between white space) that occurs several times, in one document or in many, stays only in the document with
+    the smallest doc_id, there at its first place. So do chunks of two or more lines with fewer words, where they are
+    cut alike. Where repeated passages overlap, each line removed still stands at an earlier place.
+    Null texts stay null. Rows without a doc_id are returned unchanged and rule out no others; rows that repeat a
+    doc_id are treated as one document and lose the same passages.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    chunks = store(named.mapInArrow(_chunk_names, "doc_id long, chunk int, name long"), "chunks")
-    repeated = chunks.groupBy("name").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "chunk")).alias("first")).filter("n > 1").drop("n")
-    listed = chunks.join(repeated, "name").groupBy("doc_id").agg(F.collect_list(F.struct(
-        "chunk", "name", (F.struct("doc_id", "chunk") == F.col("first")).alias("stays"))).alias("listed"))
-    bodies = store(named.join(listed, "doc_id").mapInArrow(_chunk_texts, "doc_id long, chunk int, name long, stays boolean, body string"), "bodies")
-    models = bodies.filter("stays").groupBy("name").agg(F.min("body").alias("model"))
+    runs = store(named.mapInArrow(_run_names, "doc_id long, line int, last int, name long"), "runs")
+    repeated = runs.groupBy("name").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line", "last")).alias("first")).filter("n > 1")
+    # Stored, so that the join can split a name with very many places over several tasks.
+    repeated = store(repeated.select("name", "first"), "repeated")
+    same = F.col("doc_id") == F.col("first.doc_id")
+    # A repeat that overlaps the first place loses only the lines after it.
+    cut = F.when(same & (F.col("line") <= F.col("first.last")), F.col("first.last") + 1).otherwise(F.col("line"))
+    listed = runs.join(repeated, "name").groupBy("doc_id").agg(F.collect_list(F.struct(
+        "line", "last", "name", cut.alias("cut"), (same & (F.col("line") == F.col("first.line"))).alias("stays"))).alias("listed"))
+    bodies = store(named.join(listed, "doc_id").mapInArrow(
+        _run_texts, "doc_id long, line int, last int, name long, cut int, stays boolean, body string"), "bodies")
+    models = store(bodies.filter("stays").groupBy("name").agg(F.min("body").alias("model")), "models")
     gone = bodies.filter("NOT stays").join(models, "name").filter("body = model").groupBy("doc_id").agg(
-        F.collect_set(F.struct("chunk", "name")).alias("gone"))
+        F.collect_set(F.struct("line", "last", "name", "cut")).alias("gone"))
     return docs.join(gone, "doc_id", "left").mapInArrow(_without, "doc_id long, text string, n_removed long")

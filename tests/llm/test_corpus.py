@@ -137,6 +137,28 @@ def test_repeated_passages_stay_once(spark):
         assert found[k].n_removed > len(passage) / 2 and own[k].split("\n")[0] in found[k].text and found[k].n_removed <= len(passage) + 1
 
 
+def test_short_passages_between_other_lines_stay_once(spark):
+    rng = random.Random(9)
+    line = lambda n: " ".join(prose(rng, n))
+    sizes = [[51], [60, 10], [10, 60], [30, 5, 30], [9] * 6, [20, 40, 3, 2], [12] * 7, [11] * 8]
+    passages = ["\n".join(map(line, x)) for x in sizes]
+    rows, rest = [], {}
+    for k in range(3 * len(passages)):
+        above, below = line(8) + f" {k}", line(70) + f" {k}"
+        rows.append((k, f"{above}\n{passages[k % len(passages)]}\n{below}"))
+        rest[k] = f"{above}\n{below}"
+    found = by_id(line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")))
+    for k, text in rows:
+        kept = text if k < len(passages) else rest[k]
+        assert (found[k].text, found[k].n_removed) == (kept, len(text) - len(kept))
+
+
+def test_a_line_repeated_in_a_row_keeps_its_first_run(spark):
+    half = " ".join(["water"] * 30)
+    found = by_id(line_chunks.remove_repeated_chunks(spark.createDataFrame([(1, "\n".join([half] * 5 + ["end"]))], "doc_id long, text string")))
+    assert found[1].text == f"{half}\n{half}\nend"
+
+
 def test_pieces_equal_full_search_and_decode():
     rng = random.Random(4)
     vocabulary = {bytes(rng.choices(b"abc", k=rng.randint(1, 4))): -rng.random() * 5 for _ in range(60)} | {b" a": -1.0, b" ": -3.0}
