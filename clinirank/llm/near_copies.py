@@ -49,7 +49,8 @@ def block_keys(tokens: np.ndarray, edges: list[int], percent: int) -> np.ndarray
         apart = 2 * (edges[level + 1] - 1) * (100 - percent) // (100 + percent)
         if not apart:
             continue
-        blocks = apart + 4 + apart // 16
+        # Some blocks stay empty: with a quarter more than 'apart', the sets of a band nearly always fill enough.
+        blocks = apart + 4 + apart // 4
         block = ((tokens >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
         seed = np.uint64(level + 1) << np.uint64(40)

@@ -70,6 +70,14 @@ def test_near_copies_equal_all_pairs(spark):
     assert [found[k].n_shingles for k in range(len(texts))] == [len(s) for s in sets]
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_unrelated_sets_share_no_key(percent):
+    rng, edges = np.random.default_rng(4), near_copies._edges(percent, 3000)
+    sets = [np.unique(rng.integers(0, 2**64, n, dtype=np.uint64)) for n in range(200, 3000, 7)]
+    keys = np.concatenate([np.unique(near_copies.block_keys(s, edges, percent)) for s in sets])
+    assert len(np.unique(keys)) == len(keys)
+
+
 def test_exact_copies_keep_the_longest(spark):
     found = by_id(exact_copies.group_exact_copies(spark.createDataFrame([(r[0], r[1]) for r in ODD if r[0] != 4] + [(9, "water")], "doc_id long, text string")))
     assert (found[9].keep_id, found[8].keep_id, found[8].group_size) == (8, 8, 2)
