@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clinirank.llm import exact_copies, languages, line_chunks, line_quality, near_copies, neighbours, packing, pieces, secrets, url_rules
 from folders import data_root
 
@@ -243,3 +244,20 @@ def test_line_marginals_equal_enumeration():
 def test_lines_of_empty_texts():
     _, sizes, first = line_quality.line_measures(pa.array(["", "a\nb\n", None, "c"]))
     assert first.tolist() == [0, 1, 3, 4, 5] and sizes.tolist() == [1, 2, 2, 1, 1]
+
+
+def test_stages_tell_rows_with_missing_and_repeated_ids_apart(spark):
+    rng = random.Random(12)
+    a, b, c, d, e = (" ".join(prose(rng, 60)) for _ in range(5))
+    rows = [(1, a), (1, a), (2, b), (2, c), (3, b), (None, d), (None, d), (None, e), (4, e), (5, "12 34"), (None, "56")]
+    docs = spark.createDataFrame([(k, text, "en") for k, text in rows], "doc_id long, text string, lang string")
+    once = Counter([(1, a), (2, b), (2, c), (None, d), (4, e)])
+
+    def left(stage, table):
+        out = stage(spark, table, "")
+        assert out.columns == table.columns
+        return Counter((r["doc_id"], r["text"]) for r in out.collect())
+
+    assert left(corpus_pipeline.keep_known_languages, docs) == Counter(rows[:-2])
+    assert left(corpus_pipeline.drop_exact_copies, docs) == once + Counter(rows[-2:])
+    assert left(corpus_pipeline.drop_near_copies, docs) == once + Counter(rows[-2:])
