@@ -1,4 +1,4 @@
-"""The corpus jobs over a data folder with the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+"""The corpus jobs over a data folder with the tables ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinirank.llm import exact_copies, languages, line_chunks, line_quality, near_copies, neighbours, packing, pieces, secrets, url_rules
+from clinirank.llm import (
+    exact_copies, languages, lexical_search, line_chunks, line_quality, near_copies, neighbours, packing, pieces, resampling, secrets, toxicity, url_rules,
+)
 
 #: Which sites pages may come from: verdict, host with its subdomains, and start of the path.
 SITE_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
@@ -77,3 +79,20 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts but for white space, and the one of each that stays."""
     return exact_copies.group_exact_copies(_table(spark, folder, "documents"))
+
+
+def resembling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents with twenty words or more, drawn to resemble the benchmark's texts."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from two of three folds; ``held_out`` marks the third."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.fit_toxicity(docs, labels.filter(_fold(3) != 1))
+    return toxicity.score_toxicity(docs, model).select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted")

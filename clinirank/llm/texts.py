@@ -14,6 +14,8 @@ from clinirank.session import work_path
 
 SLICE_BYTES = 4_000_000
 _SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
+#: Every byte as it stands in a word, or a blank if it never does.
+_WORD_BYTES = bytes(ord(chr(c).lower()) if c < 128 and chr(c).isalnum() else c if c >= 128 else 32 for c in range(256))
 _MULTIPLIERS = np.random.default_rng(20240501).integers(1, 2**63, 4096, dtype=np.uint64) | np.uint64(1)
 
 
@@ -46,6 +48,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def plain_words(text: str | None) -> list[bytes]:
+    """The words of a text in UTF-8: longest runs of ASCII letters, digits and characters beyond ASCII, A-Z lower-cased."""
+    return (text or "").encode().translate(_WORD_BYTES).split()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on all others (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
