@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0088
 
 
-def haversine_km(lat1: Column, lon1: Column, lat2: float, lon2: float) -> Column:
-    """Distance in km from each row's (lat1, lon1) to a fixed point, on a sphere.
+def haversine_km(lat1: Column, lon1: Column, lat2: float | Column, lon2: float | Column) -> Column:
+    """Distance in km from each row's (lat1, lon1) to a fixed point or to its (lat2, lon2), on a sphere.
 
     ``2R·asin(sqrt(sin²(Δφ/2) + cos φ1·cos φ2·sin²(Δλ/2)))``; the asin argument
     is capped at 1 so rounding cannot push it out of range.
     """
     phi1 = F.radians(lat1)
-    phi2 = math.radians(lat2)
-    dphi = F.radians(F.lit(float(lat2)) - lat1)
-    dlmb = F.radians(F.lit(float(lon2)) - lon1)
-    a = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.lit(math.cos(phi2)) * F.pow(F.sin(dlmb / 2), 2)
+    lat2, lon2 = (F.lit(float(x)) if isinstance(x, (int, float)) else x for x in (lat2, lon2))
+    dphi = F.radians(lat2 - lat1)
+    dlmb = F.radians(lon2 - lon1)
+    a = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlmb / 2), 2)
     return F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
@@ -47,3 +47,19 @@ def within_box(lat: Column, lon: Column, lat0: float, lon0: float, radius_km: fl
     else:
         lon_ok = (lon >= lo) & (lon <= hi)
     return lat_ok & lon_ok
+
+
+def cube_of(lat: Column, lon: Column, side_km: float) -> Column:
+    """The number of the cube of ``side_km`` that holds a point of the globe, from a grid laid through space.
+
+    Unlike cells of latitude and longitude, cubes are alike everywhere: no point is near a pole or a date line.
+    """
+    phi, lmb = F.radians(lat), F.radians(lon)
+    axes = [F.cos(phi) * F.cos(lmb), F.cos(phi) * F.sin(lmb), F.sin(phi)]
+    places = [F.floor((axis + 1) * F.lit(EARTH_RADIUS_KM / side_km)) for axis in axes]
+    return places[0] * (1 << 40) + places[1] * (1 << 20) + places[2]
+
+
+def cube_width_km(side_km: float) -> float:
+    """The greatest distance, along the surface, between two points of the globe in one cube."""
+    return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(3) * side_km / (2 * EARTH_RADIUS_KM)))

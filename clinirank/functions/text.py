@@ -45,5 +45,6 @@ def is_blank(col: Column) -> Column:
 
 
 def postcode8(col: Column) -> Column:
-    """Digits of a postcode, left-padded with zeros to eight characters (NULL stays NULL)."""
-    return F.lpad(F.regexp_replace(col, r"[^0-9]", ""), 8, "0")
+    """Digits of a postcode, left-padded with zeros to eight characters; more digits stay, and so does NULL."""
+    digits = F.regexp_replace(col, r"[^0-9]", "")
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(8)), F.lit("0"))

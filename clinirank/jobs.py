@@ -584,35 +584,6 @@ def validate_provider_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _type_name(dtype) -> str:
-    """Type name for schema comparison; timestamps with or without zone both count as TIMESTAMP."""
-    name = dtype.simpleString()
-    return "timestamp" if name == "timestamp_ntz" else name
-
-
-def create_provider_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the empty declared tables under the work folder and list them.
-
-    Each listed table also says whether the data folder holds it and whether
-    its columns and types match the declaration (read from Parquet metadata).
-    """
-    from clinirank.sources.catalog import create_tables, path_exists
-    from clinirank.tables import SCHEMAS, table_path
-
-    listing = create_tables(spark, dataset_path(spark, data_dir, "schema"), rebuild=True)
-    checks = []
-    for name, schema in SCHEMAS.items():
-        path = table_path(data_dir, name)
-        if not path_exists(spark, path):
-            checks.append((name, False, None))
-            continue
-        actual = {f.name: _type_name(f.dataType) for f in spark.read.parquet(path).schema.fields}
-        matches = all(actual.get(f.name) == _type_name(f.dataType) for f in schema.fields)
-        checks.append((name, True, matches))
-    found = spark.createDataFrame(checks, "table_name string, in_data boolean, schema_matches boolean")
-    return listing.join(found, "table_name", "left").orderBy("table_name")
-
-
 # ---- data set build and the whole batch run ----------------------------------------------------------------
 
 DATASET_TABLES = ("health_provider", "specialties", "certification", "accommodation", "provider_specialties",
@@ -707,3 +678,75 @@ def score_drift_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     from clinirank.plans import drift
 
     return drift.score_drift(read_table(spark, data_dir, "provider_score"), read_table(spark, data_dir, "health_provider"))
+
+
+# ---- recorded scores, profiles and network analyses --------------------------------------------------------
+
+
+def consolidate_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all codes and versions of the registry into one golden record per real establishment."""
+    from clinirank.plans import consolidation
+
+    return consolidation.consolidate_registry(_registry(spark, data_dir))
+
+
+def specialty_access_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every municipality and specialty: the nearest provider and how many lie within 50 km."""
+    from clinirank.plans import access, registry
+
+    t = read_tables(spark, data_dir, "health_provider", "provider_specialties", "specialties")
+    return access.specialty_access(registry.dedupe_registry(_registry(spark, data_dir)), t["health_provider"], t["provider_specialties"], t["specialties"])
+
+
+def negotiation_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each provider charges above the usual price of the same services in its state."""
+    from clinirank.plans import negotiation
+
+    return negotiation.negotiation_targets(_services(spark, data_dir), read_table(spark, data_dir, "health_provider"))
+
+
+def backfill_monthly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the stored score history month by month, replacing the months it covers, and return it."""
+    from clinirank.plans import monthly_scores
+
+    path = dataset_path(spark, data_dir, "tables", "monthly_score")
+    monthly_scores.write_months(monthly_scores.monthly_scores(_score_tables(spark, data_dir)), path)
+    return monthly_scores.read_months(spark, path)
+
+
+def search_table_root(spark: SparkSession, data_dir: str) -> str:
+    return dataset_path(spark, data_dir, "tables", "recorded_search")
+
+
+def search_recorded_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the search table from the latest recorded scores, and return it whole."""
+    from clinirank.plans import recorded_search
+
+    t = read_tables(spark, data_dir, "provider_score", "health_provider", "provider_specialties", "specialties")
+    ranked = recorded_search.ranked_by_specialty(t["provider_score"], t["health_provider"], t["provider_specialties"], t["specialties"])
+    root = search_table_root(spark, data_dir)
+    recorded_search.store_search_table(ranked, root, recorded_search.latest_run_number(t["provider_score"]))
+    return recorded_search.read_search_table(spark, root)
+
+
+def find_recorded(spark: SparkSession, data_dir: str, slug: str, online="any", weekend="any") -> DataFrame:
+    """Answer one search from the stored table, which is built first if it is missing or older than the latest run."""
+    from clinirank.plans import recorded_search
+
+    root = search_table_root(spark, data_dir)
+    if not recorded_search.is_current(spark, root, recorded_search.latest_run_number(read_table(spark, data_dir, "provider_score"))):
+        search_recorded_scores(spark, data_dir)
+    return recorded_search.search(recorded_search.read_search_table(spark, root), slug, online, weekend)
+
+
+PROFILE_INPUTS = ("health_provider", "provider_specialties", "specialties", "health_provider_services", "provider_certification", "certification",
+                  "provider_accommodation", "accommodation", "provider_score")
+
+
+def publish_provider_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one nested JSON document per provider, one per line, replacing the last export, and return them read back."""
+    from clinirank.plans import profiles
+
+    path = dataset_path(spark, data_dir, "exports", "provider_profiles")
+    profiles.provider_profiles(read_tables(spark, data_dir, *PROFILE_INPUTS)).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(profiles.SCHEMA).json(path)

@@ -10,53 +10,65 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinirank.operators.numbering import rank_within_groups
+from clinirank.operators.numbering import ranked_partitions
 
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
 
+def _runs(ranked: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Where each group lies in ranked partitions: per partition its first position, rows, rows before and in all."""
+    runs = ranked.groupBy(*group, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    same = Window.partitionBy(*group)
+    before = same.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return runs.select(*group, "_part", "_n", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"), F.sum("_n").over(same).alias("_all"))
+
+
+def _quantiles(ranked: DataFrame, runs: DataFrame, group: Sequence[str], probs: Sequence[tuple[str, float]]) -> DataFrame:
+    """The quantiles of ``_v``. The runs tell where the two rows around each lie, so only those rows are joined."""
+    places = []
+    for name, p in probs:
+        at = (F.col("_all") - 1).cast("double") * F.lit(float(p))
+        for place in (F.floor(at), F.ceil(at)):
+            places.append(F.struct(F.lit(name).alias("name"), (at - F.floor(at)).alias("share"), place.cast("long").alias("place")))
+    wanted = runs.select("*", F.explode(F.array(*places)).alias("w")).filter("w.place >= _before AND w.place < _before + _n")
+    wanted = wanted.select(*group, "w.name", "w.share", "_part", (F.col("_first") + F.col("w.place") - F.col("_before")).alias("_pos"))
+    near = wanted.join(ranked.select("_part", "_pos", "_v"), ["_part", "_pos"])
+    picks = []
+    for name, _ in probs:
+        value, share = (F.when(F.col("name") == name, F.col(c)) for c in ("_v", "share"))
+        between = F.when(F.max(value) > F.min(value), (F.max(value) - F.min(value)) * F.max(share)).otherwise(0.0)
+        picks.append((F.min(value) + between).alias(name))
+    return near.groupBy(*group).agg(*picks)
+
+
+def _ranked(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    # A unique tie-break lets the range partitioner split a run of equal values in a hot group.
+    valued = df.withColumn("_v", F.col(value).cast("double")).filter("_v IS NOT NULL").withColumn("_tie", F.monotonically_increasing_id())
+    return ranked_partitions(valued, [F.col(g).asc_nulls_first() for g in group] + [F.col("_v").asc(), F.col("_tie").asc()]).drop("_tie")
+
+
 def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
                     probs: Sequence[tuple[str, float]] = QUARTILES) -> DataFrame:
-    """One row per group (one row in all with no group) with an interpolated quantile per ``(name, p)``.
+    """One row per group (one row in all with no group) with an interpolated quantile per ``(name, p)``."""
+    ranked = _ranked(df.select(*group, value), group, value)
+    return _quantiles(ranked, _runs(ranked, group), group, probs)
 
-    Only the two rows around each quantile position survive the ranking, so
-    the final aggregate holds a handful of rows per group.
+
+def with_group_median(df: DataFrame, group: Sequence[str], value: str, out: str) -> DataFrame:
+    """The rows of ``df`` with a value, each with the exact median of its group as ``out``.
+
+    Rows meet their median by group and partition of the ranking, so a group that fills many partitions is split over as
+    many tasks here too.
     """
-    values = df.select(*group, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    # A unique tie-break lets the range partitioner split a run of equal values in a hot group.
-    ranked = rank_within_groups(values.withColumn("_tie", F.monotonically_increasing_id()), group, ["_v", "_tie"])
-    if group:
-        sizes = values.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-        ranked = ranked.join(sizes, [ranked[g].eqNullSafe(sizes[g]) for g in group]).select(
-            *[ranked[g] for g in group], "_v", "_rank", "_n"
-        )
-    else:
-        ranked = ranked.select("_v", "_rank", values.agg(F.count(F.lit(1))).scalar().alias("_n"))
-    picks = []
-    for name, p in probs:
-        pos = (F.col("_n") - 1).cast("double") * F.lit(float(p))
-        lo = F.floor(pos).cast("long")
-        frac = pos - lo
-        lo_hit = F.col("_rank") == lo
-        hi_hit = F.col("_rank") == F.least(lo + 1, F.col("_n") - 1)
-        picks.append((name, lo_hit, hi_hit, frac))
-    near = ranked.filter(_any([c for _, a, b, _ in picks for c in (a, b)]))
-    aggs = []
-    for name, lo_hit, hi_hit, frac in picks:
-        v_lo = F.max(F.when(lo_hit, F.col("_v")))
-        v_hi = F.max(F.when(hi_hit, F.col("_v")))
-        aggs.append((v_lo + (v_hi - v_lo) * F.max(F.when(lo_hit, frac))).alias(name))
-    return near.groupBy(*group).agg(*aggs)
-
-
-def _any(conds):
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+    ranked = _ranked(df, group, value)
+    runs = _runs(ranked, group)
+    medians = _quantiles(ranked, runs, group, [(out, 0.5)]).select(*[F.col(g).alias(f"_m_{g}") for g in group], out)
+    same = [F.col(g).eqNullSafe(F.col(f"_m_{g}")) for g in group]
+    places = runs.select(*group, F.col("_part").alias("_m_part")).join(medians, same).select(*[f"_m_{g}" for g in group], "_m_part", out)
+    return ranked.join(places, [F.col("_part") == F.col("_m_part"), *same]).select(*df.columns, out)
 
 
 def describe(df: DataFrame, group: Sequence[str], value: str, integral: bool = False) -> DataFrame:

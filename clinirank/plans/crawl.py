@@ -59,8 +59,8 @@ SELECT coalesce(e.provider_id, r.co_cnes) AS provider_id, e.provider_id IS NOT N
          coalesce(lower(trim(regexp_replace(e.provider_name, '\\s+', ' ', 'g')))
                   = lower(trim(regexp_replace(r.no_fantasia, '\\s+', ' ', 'g'))), false) END AS name_match,
        CASE WHEN e.provider_id IS NOT NULL AND r.co_cnes IS NOT NULL THEN
-         coalesce(lpad(regexp_replace(e.postcode, '[^0-9]', '', 'g'), 8, '0')
-                  = lpad(regexp_replace(r.co_cep, '[^0-9]', '', 'g'), 8, '0'), false) END AS postcode_match
+         coalesce(lpad(regexp_replace(e.postcode, '[^0-9]', '', 'g'), CAST(greatest(8, length(regexp_replace(e.postcode, '[^0-9]', '', 'g'))) AS INT), '0')
+                  = lpad(regexp_replace(r.co_cep, '[^0-9]', '', 'g'), CAST(greatest(8, length(regexp_replace(r.co_cep, '[^0-9]', '', 'g'))) AS INT), '0'), false) END AS postcode_match
 FROM e FULL OUTER JOIN r ON e.provider_id = r.co_cnes"""
 
 

@@ -55,7 +55,7 @@ def providers_listing(provider_specialties: DataFrame, specialties: DataFrame, s
     return provider_specialties.join(wanted, "specialty_id", "left_semi").select("provider_id").distinct()
 
 
-def _flag_filter(col: str, value) -> F.Column:
+def flag_filter(col: str, value) -> F.Column:
     if value is None or value == ANY:
         return F.lit(True)
     return F.coalesce(F.col(col) == F.lit(bool(value)), F.lit(False))
@@ -78,7 +78,7 @@ def search_providers(directory: DataFrame, specialty: str | None, online=True, w
     Flags are True, False or ``'any'``; a NULL flag never matches a given value.
     Without a limit every match is ranked, by a distributed sort.
     """
-    cond = _flag_filter("online_service", online) & _flag_filter("weekend_service", weekend)
+    cond = flag_filter("online_service", online) & flag_filter("weekend_service", weekend)
     if specialty is not None and specialty != ANY:
         cond = cond & F.coalesce(F.array_contains(F.split(F.col("specialty_slugs"), ","), F.lit(specialty)), F.lit(False))
     return _ranked(directory.filter(cond), limit)
@@ -87,7 +87,7 @@ def search_providers(directory: DataFrame, specialty: str | None, online=True, w
 def search_providers_regex(directory: DataFrame, pattern: str, online=True, weekend=ANY,
                            limit: int | None = None) -> DataFrame:
     """As ``search_providers``, matching ``pattern`` anywhere in the joined slugs (case-sensitive)."""
-    cond = _flag_filter("online_service", online) & _flag_filter("weekend_service", weekend)
+    cond = flag_filter("online_service", online) & flag_filter("weekend_service", weekend)
     cond = cond & F.coalesce(F.col("specialty_slugs").rlike(pattern), F.lit(False))
     return _ranked(directory.filter(cond), limit)
 

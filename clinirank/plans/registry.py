@@ -68,7 +68,7 @@ def registry_quality_report(raw: DataFrame) -> DataFrame:
     outside = ~missing_lon & ~missing_lat & ((lat < -34) | (lat > 6) | (lon < -74) | (lon > -34))
     blank = is_blank(name)
     untrimmed = ~blank & (name.rlike(r"^\s|\s$"))
-    bad_cep = cep.isNull() | ~cep.rlike("^[0-9]{8}$")
+    bad_cep = cep.isNull() | ~cep.rlike(r"\A[0-9]{8}\z")
     row_checks = raw.agg(
         F.count_if(missing_lon).alias("missing_longitude"),
         F.count_if(missing_lat).alias("missing_latitude"),
@@ -86,18 +86,24 @@ def registry_quality_report(raw: DataFrame) -> DataFrame:
     return wide.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stacked}) AS (check_name, n_rows)")
 
 
-def duplicate_establishments(registry: DataFrame) -> DataFrame:
-    """(normalised name, postcode) pairs registered under two or more codes."""
-    keyed = registry.filter(~is_blank(F.col("no_fantasia")) & F.col("co_cep").isNotNull()).select(
+def establishment_keys(registry: DataFrame) -> DataFrame:
+    """The normalised name and postcode by which establishments are matched, with the code; rows without either are left out."""
+    return registry.filter(~is_blank(F.col("no_fantasia")) & F.col("co_cep").isNotNull()).select(
         normalized_name(F.col("no_fantasia")).alias("norm_name"),
         postcode8(F.col("co_cep")).alias("zip_code"),
         "co_cnes",
     )
-    return (
-        keyed.groupBy("norm_name", "zip_code")
-        .agg(F.count_distinct("co_cnes").alias("n_codes"), F.array_sort(F.collect_set("co_cnes")).alias("codes"))
-        .filter(F.col("n_codes") >= 2)
-    )
+
+
+def duplicate_establishments(registry: DataFrame) -> DataFrame:
+    """(normalised name, postcode) pairs registered under two or more codes.
+
+    Most pairs have one code, so codes are collected only for those that turn out to have more.
+    """
+    keyed, pair = establishment_keys(registry), ["norm_name", "zip_code"]
+    shared = keyed.groupBy(*pair).agg(F.min("co_cnes").alias("first"), F.max("co_cnes").alias("last")).filter("first < last")
+    codes = keyed.join(shared.select(*pair), pair, "left_semi").groupBy(*pair).agg(F.array_sort(F.collect_set("co_cnes")).alias("codes"))
+    return codes.select(*pair, F.size("codes").cast("long").alias("n_codes"), "codes")
 
 
 def provider_name_slugs(health_provider: DataFrame) -> DataFrame:
@@ -231,13 +237,16 @@ UNION ALL SELECT 'multiple_versions', CAST(coalesce((SELECT sum(r) FROM codes WH
 
 _FOLD_SQL = "translate(lower({x}), 'áàâãäéêèíóôõöúüç', 'aaaaaeeeioooouuc')"
 
+#: Name and postcode keys of the registry rows in ``{source}``.
+DUPLICATE_KEYS_SQL = f"""
+  SELECT {_FOLD_SQL.format(x="trim(regexp_replace(no_fantasia, '\\s+', ' ', 'g'))")} AS norm_name,
+         lpad(regexp_replace(co_cep, '[^0-9]', '', 'g'), CAST(greatest(8, length(regexp_replace(co_cep, '[^0-9]', '', 'g'))) AS INT), '0') AS zip_code, co_cnes
+  FROM {{source}} WHERE no_fantasia IS NOT NULL AND regexp_replace(no_fantasia, '\\s', '', 'g') <> '' AND co_cep IS NOT NULL
+"""
+
 DUPLICATE_ESTABLISHMENTS_SQL = f"""
 WITH r AS ({DEDUPE_REGISTRY_SQL}),
-k AS (
-  SELECT {_FOLD_SQL.format(x="trim(regexp_replace(no_fantasia, '\\s+', ' ', 'g'))")} AS norm_name,
-         lpad(regexp_replace(co_cep, '[^0-9]', '', 'g'), 8, '0') AS zip_code, co_cnes
-  FROM r WHERE no_fantasia IS NOT NULL AND regexp_replace(no_fantasia, '\\s', '', 'g') <> '' AND co_cep IS NOT NULL
-)
+k AS ({DUPLICATE_KEYS_SQL.format(source="r")})
 SELECT norm_name, zip_code, count(DISTINCT co_cnes) AS n_codes, list(DISTINCT co_cnes ORDER BY co_cnes) AS codes
 FROM k GROUP BY norm_name, zip_code HAVING count(DISTINCT co_cnes) >= 2
 """
@@ -253,7 +262,7 @@ WITH r AS ({DEDUPE_REGISTRY_SQL})
 SELECT hp.provider_id,
        coalesce(CASE WHEN regexp_replace(r.no_fantasia, '\\s', '', 'g') <> '' THEN lower(r.no_fantasia) END,
                 hp.provider_name) AS provider_name,
-       coalesce(lpad(regexp_replace(r.co_cep, '[^0-9]', '', 'g'), 8, '0'), hp.zip_code) AS zip_code,
+       coalesce(lpad(regexp_replace(r.co_cep, '[^0-9]', '', 'g'), CAST(greatest(8, length(regexp_replace(r.co_cep, '[^0-9]', '', 'g'))) AS INT), '0'), hp.zip_code) AS zip_code,
        coalesce(r.nu_latitude, hp.latitude) AS latitude,
        coalesce(r.nu_longitude, hp.longitude) AS longitude,
        coalesce(r.co_estado_gestor, hp.uf) AS uf,

@@ -49,3 +49,18 @@ def latest_scores(spark: SparkSession, history_path: str) -> DataFrame | None:
     if not table_exists(spark, history_path):
         return None
     return read_run(spark, history_path).select(*SCORE_COLUMNS)
+
+
+def scores_of_latest_run(history: DataFrame) -> DataFrame:
+    """(``provider_id``, ``score``) of the run with the greatest ``inserted_at``; of a provider's rows there the greatest id counts."""
+    latest = history.agg(F.max("inserted_at")).scalar()
+    run = history.filter(F.col("provider_id").isNotNull() & (F.col("inserted_at") == latest))
+    return run.groupBy("provider_id").agg(F.max_by(F.struct("score"), "id")["score"].alias("score"))
+
+
+# Reference SQL (DuckDB) for the scores of the latest run.
+LATEST_RUN_SQL = """
+  SELECT provider_id, score FROM provider_score
+  WHERE provider_id IS NOT NULL AND inserted_at = (SELECT max(inserted_at) FROM provider_score)
+  QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY id DESC) = 1
+"""

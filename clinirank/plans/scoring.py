@@ -22,19 +22,22 @@ instead of a chain of joins that would shuffle and sort each input. The only
 other shuffles are the (provider, specialty) price aggregate and its
 per-specialty peer totals; the peer table has one row per specialty name, and
 adaptive execution broadcasts it once its measured size is known. Peer means
-are compared exactly as ``sum_p × n_all ≤ sum_all × n_p`` in DECIMAL, with
-prices taken to sixteen decimal places, which holds every double from 1 up in
-full, so summation order cannot flip a tie.
+are compared exactly, from sums of whole units and of fractions to sixteen
+decimal places (which hold every double from 1 up in full), so summation order
+cannot flip a tie.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinirank.operators.scaling import minmax_scale
 
-COST_DECIMAL = "decimal(28,16)"
+#: Prices from here on are summed as doubles: decimals cannot hold them with their fractions.
+HUGE_COST = 1e22
 
 # The shared per-provider fact row: name and SQL type of each column.
 _FACT_FIELDS: list[tuple[str, str]] = [
@@ -67,8 +70,22 @@ def clean_cost(col: Column) -> Column:
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
 
 
+def price_sums(cost: Column) -> list[Column]:
+    """The exact sum of prices, as the sums of their whole units and of their fractions.
+
+    Prices from ``HUGE_COST`` up, infinities included, are summed apart, as doubles.
+    """
+    fits = F.abs(cost) < HUGE_COST
+    exact = F.when(fits, cost).cast("decimal(38,16)")
+    return [F.sum(F.floor(exact)).cast("decimal(38,0)").alias("sum_whole"), F.sum(F.pmod(exact, F.lit(1))).cast("decimal(38,16)").alias("sum_part"),
+            F.sum(F.when(~fits, cost)).alias("sum_huge")]
+
+
+PRICE_SUMS = ("n_costs", "sum_whole", "sum_part", "sum_huge")
+
+
 def price_pairs(services: DataFrame) -> DataFrame:
-    """Per (provider, exact specialty_name): line count, priced count and exact price sum.
+    """Per (provider, exact specialty_name): line count, priced count and exact price sums.
 
     Lines with NULL provider_id are left out. The aggregate is partial on the
     map side, so a provider holding a tenth of all lines sends one row per
@@ -81,7 +98,7 @@ def price_pairs(services: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count(cost).alias("n_costs"),
-            F.sum(cost.cast(COST_DECIMAL)).alias("sum_cost"),
+            *price_sums(cost),
         )
     )
 
@@ -96,7 +113,7 @@ PEER_SALTS = 16
 
 
 def cheap_from_pairs(pairs: DataFrame, salts: int = PEER_SALTS) -> DataFrame:
-    """The cheap test on pre-aggregated (provider, specialty) rows of n_rows, n_costs and sum_cost.
+    """The cheap test on pre-aggregated (provider, specialty) rows of n_rows, n_costs and price sums.
 
     There are few specialties, so a join on the name alone would send all pairs
     of a large specialty to one task whenever the peer table is not broadcast.
@@ -104,33 +121,43 @@ def cheap_from_pairs(pairs: DataFrame, salts: int = PEER_SALTS) -> DataFrame:
     name) is repeated once per salt, so the pairs of one specialty spread over
     ``salts`` tasks either way.
     """
-    peers = pairs.groupBy("specialty_name").agg(F.sum("n_costs").alias("n_all"), F.sum("sum_cost").alias("sum_all"))
+    peers = pairs.groupBy("specialty_name").agg(*[F.sum(c).alias(f"all_{c}") for c in PRICE_SUMS])
     salted_peers = peers.select("*", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
     salted_pairs = pairs.withColumn("_salt", F.pmod(F.xxhash64("provider_id"), F.lit(salts)).cast("int"))
     joined = salted_pairs.join(salted_peers, ["specialty_name", "_salt"])
-    cheap = (F.col("n_costs") > 0) & (F.col("n_all") > 0) & _mean_at_most("sum_cost", "n_costs", "sum_all", "n_all")
+    cheap = (F.col("n_costs") > 0) & _mean_at_most("", "all_")
     return joined.select(
         "provider_id",
         "specialty_name",
         "n_rows",
-        F.try_divide(F.col("sum_cost").cast("double"), F.col("n_costs").cast("double")).alias("provider_mean_cost"),
-        F.try_divide(F.col("sum_all").cast("double"), F.col("n_all").cast("double")).alias("specialty_mean_cost"),
+        _mean("").alias("provider_mean_cost"),
+        _mean("all_").alias("specialty_mean_cost"),
         F.coalesce(cheap, F.lit(False)).alias("is_cheap"),
     )
 
 
-def _mean_at_most(total: str, n: str, other_total: str, other_n: str) -> Column:
-    """Whether total / n <= other_total / other_n, without rounding.
+def _mean(side: str) -> Column:
+    """The mean price from the sums whose names begin with ``side``, as a double; NULL without prices."""
+    total = reduce(Column.__add__, [F.coalesce(F.col(f"{side}{c}").cast("double"), F.lit(0.0)) for c in PRICE_SUMS[1:]])
+    return F.try_divide(total, F.col(f"{side}n_costs").cast("double"))
 
-    The products of the totals' whole and fractional parts are compared apart,
-    because together they can need more than the 38 digits of a decimal.
-    """
-    def times(part: str, count: str) -> str:
-        return f"CAST({part} AS DECIMAL({'19,0' if ' div ' in part else '17,16'})) * CAST({count} AS DECIMAL(19,0))"
 
-    whole = f"{times(f'{total} div 1', other_n)} - {times(f'{other_total} div 1', n)}"
-    fraction = f"{times(f'{other_total} % 1', n)} - {times(f'{total} % 1', other_n)}"
-    return F.expr(f"{whole} <= floor({fraction})")
+def _mean_at_most(side: str, other: str) -> Column:
+    """Whether the mean price of one side is at most that of the other, without rounding.
+
+    Both means are split into whole units, what is left of them after dividing, and fractions. Whole units decide first;
+    the rest is less than the number of prices, so its products fit a decimal. Huge prices outweigh all others.
+    """
+    def parts(s: str) -> tuple[str, str, str, str]:
+        n = f"CAST({s}n_costs AS DECIMAL(19,0))"
+        total = f"(coalesce({s}sum_whole, 0) + floor(coalesce({s}sum_part, 0)))"
+        rest = f"CAST(pmod({total}, {n}) AS DECIMAL(19,0))"
+        return n, f"(({total} - {rest}) / {n})", rest, f"CAST(pmod(coalesce({s}sum_part, 0), 1) AS DECIMAL(17,16))"
+
+    (n, whole, rest, part), (n2, whole2, rest2, part2) = parts(side), parts(other)
+    exact = f"{whole} < {whole2} OR ({whole} = {whole2} AND {rest} * {n2} - {rest2} * {n} <= floor({part2} * {n} - {part} * {n2}))"
+    huge = f"coalesce({side}sum_huge, 0) / {side}n_costs <= {other}sum_huge / {other}n_costs"
+    return F.expr(f"CASE WHEN {side}n_costs = 0 THEN false WHEN {other}sum_huge IS NOT NULL THEN {huge} ELSE {exact} END")
 
 
 def first_rating_total(q: Column, f: Column, a: Column) -> Column:

@@ -114,7 +114,8 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def _list_versions(spark: SparkSession, root: str) -> list[int]:
+def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete versions of the table at ``root``, ascending."""
     jvm = spark.sparkContext._jvm
     hroot = jvm.org.apache.hadoop.fs.Path(root)
     fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -138,7 +139,7 @@ def write_snapshot(df: DataFrame, root: str) -> str:
     readers take the newest one that finished.
     """
     spark = df.sparkSession
-    versions = _list_versions(spark, root)
+    versions = snapshot_versions(spark, root)
     path = os.path.join(root, f"version={(versions[-1] + 1) if versions else 1}")
     df.write.mode("errorifexists").parquet(path)
     return path
@@ -146,5 +147,5 @@ def write_snapshot(df: DataFrame, root: str) -> str:
 
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the newest complete version of the table at ``root``, or None."""
-    versions = _list_versions(spark, root)
+    versions = snapshot_versions(spark, root)
     return os.path.join(root, f"version={versions[-1]}") if versions else None

@@ -1,4 +1,4 @@
-"""Load a folder of headed CSV files into the declared provider tables, by file name.
+"""Load a folder of headed CSV files into tables, by file name.
 
 ``3_health_provider.csv`` loads into ``health_provider``: a leading number and
 underscore and the extension are stripped, then an alias map applies (for
@@ -7,6 +7,8 @@ name and are cast to the declared types, so a file listing longitude before
 latitude still loads correctly. A source ``id`` column is dropped: tables keyed
 by ``id`` get fresh ids after their current maximum, and a dimension's ``id``
 becomes its own key, so that the bridges that reference it stay valid.
+
+A file of any other name becomes a new table with the types that its values show.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinirank.sources.catalog import append_with_ids
-from clinirank.sources.files import read_csv
+from clinirank.sources.files import CSV_OPTIONS, read_csv
+from clinirank.sources.inference import load_new_table
 from clinirank.tables import PRIMARY_KEYS, SCHEMAS
 
 DEFAULT_ALIASES = {"accommodation_table": "accommodation"}
@@ -44,16 +47,19 @@ def list_csv_inputs(spark: SparkSession, folder: str) -> list[str]:
 
 
 def load_file(spark: SparkSession, path: str, table: str, root: str) -> int:
-    """Append one CSV input to its table under ``root``; returns the rows loaded."""
+    """Append one CSV input to its declared table under ``root``; returns the rows loaded.
+
+    Quoted fields may hold line breaks, so each file is read by one task; large data comes as many files.
+    """
     schema = SCHEMAS[table]
     key = PRIMARY_KEYS.get(table)
-    header = {c.lower() for c in spark.read.options(header="true").csv(path).columns}
+    header = {c.lower() for c in spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path).columns}
     if key and key != "id" and key not in header and "id" in header:
         # A dimension file numbers its rows in ``id``: that number is the dimension key.
         renamed = T.StructType([T.StructField("id", f.dataType) if f.name == key else f for f in schema.fields])
-        df = read_csv(spark, path, renamed).withColumnRenamed("id", key)
+        df = read_csv(spark, path, renamed, multi_line=True).withColumnRenamed("id", key)
     else:
-        df = read_csv(spark, path, schema)
+        df = read_csv(spark, path, schema, multi_line=True)
     target = os.path.join(root, table)
     if key == "id":
         body = df.drop("id")
@@ -64,12 +70,18 @@ def load_file(spark: SparkSession, path: str, table: str, root: str) -> int:
 
 
 def load_directory(spark: SparkSession, folder: str, root: str, aliases: dict[str, str] | None = None) -> DataFrame:
-    """Load every CSV input of ``folder`` into its declared table; returns (file_name, table_name, n_rows)."""
+    """Load every CSV input of ``folder`` into its table under ``root``; returns (file_name, table_name, n_rows).
+
+    Declared tables grow by the file's rows; tables that are not declared are created anew from their file.
+    """
     rows = []
     for name in list_csv_inputs(spark, folder):
-        table = table_for_file(name, aliases)
-        if table not in SCHEMAS:
-            rows.append((name, table, None))
-            continue
-        rows.append((name, table, load_file(spark, os.path.join(folder, name), table, root)))
+        table, path = table_for_file(name, aliases), os.path.join(folder, name)
+        rows.append((name, table, load_file(spark, path, table, root) if table in SCHEMAS else load_new_table(spark, path, os.path.join(root, table)).count()))
     return spark.createDataFrame(rows, "file_name string, table_name string, n_rows long")
+
+
+def load_new_tables(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
+    """Create one table under ``root`` for every CSV input of ``folder``, named after the file, without any declaration."""
+    names = {table_for_file(name): name for name in list_csv_inputs(spark, folder)}
+    return {table: load_new_table(spark, os.path.join(folder, name), os.path.join(root, table)) for table, name in names.items()}

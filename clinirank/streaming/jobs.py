@@ -122,12 +122,19 @@ def stream_task_priorities(spark: SparkSession, landing: str, root: str, max_fil
 
     Ranking is global, so it is computed over the stored state when read.
     """
-    return tasks.prioritize(stream_task_state(spark, landing, root, max_files, buckets))
+    state = stream_task_state(spark, landing, root, max_files, buckets)
+    if state is None:
+        state = tasks.current_task_state(spark.createDataFrame([], SCHEMAS["task_events"]))
+    return tasks.prioritize(state)
 
 
 # ---- rating totals -----------------------------------------------------------------------------------------
 
 
+_RATING_TOTALS = ("provider_id long, n_ratings long, sum_quality long, n_quality long, sum_facilities long, n_facilities long, "
+                  "sum_attendance long, n_attendance long, first_evaluated_at timestamp, last_evaluated_at timestamp")
+
+
 def rating_totals_table(root: str, buckets: int = 64) -> BucketedTable:
     return BucketedTable(os.path.join(root, "rating_totals"), ["provider_id"], buckets)
 
@@ -165,6 +172,8 @@ def stream_rating_summary(spark: SparkSession, landing: str, root: str, max_file
 
     _run(totals, process, os.path.join(root, "_checkpoints", "ratings"), output_mode="update")
     state = table.read(spark)
+    if state is None:
+        state = spark.createDataFrame([], _RATING_TOTALS)
     return state.select(
         "provider_id", "n_ratings",
         (F.col("sum_quality") / F.col("n_quality")).alias("mean_quality"),
@@ -229,7 +238,7 @@ def _merge_facts(rows: DataFrame) -> DataFrame:
 
 def _merge_pairs(rows: DataFrame) -> DataFrame:
     return rows.groupBy("provider_id", "specialty_name").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_costs").alias("n_costs"), F.sum("sum_cost").alias("sum_cost")
+        F.sum("n_rows").alias("n_rows"), *[F.sum(c).alias(c) for c in scoring.PRICE_SUMS]
     )
 
 
@@ -265,7 +274,7 @@ def incremental_scores(spark: SparkSession, landing: str, root: str, max_files:
             pair_delta = batch.filter(F.col("line_rows").isNotNull()).groupBy("provider_id", "specialty_name").agg(
                 F.count(F.lit(1)).alias("n_rows"),
                 F.count("service_cost").alias("n_costs"),
-                F.sum(F.col("service_cost").cast(scoring.COST_DECIMAL)).alias("sum_cost"),
+                *scoring.price_sums(F.col("service_cost")),
             )
             facts.upsert(fact_delta, epoch_id, _merge_facts)
             pairs.upsert(pair_delta, epoch_id, _merge_pairs)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-PROVIDER_TABLES = ["provider_score", "registry_raw", "api_responses",
+PROVIDER_TABLES = ["provider_score", "accommodation", "provider_accommodation", "registry_raw", "api_responses",
                    "health_provider", "specialties", "certification", "price_params",
                    "provider_specialties", "provider_certification", "health_provider_services", "service_evaluation",
                    "task_events"]

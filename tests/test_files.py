@@ -7,6 +7,7 @@ import tempfile
 from datetime import datetime
 
 from clinirank.sources.files import read_csv, write_csv, write_json_by
+from clinirank.sources.inference import catalogue
 from clinirank.sources.loader import load_directory, table_for_file
 from clinirank.tables import SCHEMAS
 
@@ -89,3 +90,23 @@ def test_loader_binds_by_header_and_assigns_fresh_ids(spark):
     load_directory(spark, folder, root)
     ids = sorted(r.id for r in spark.read.parquet(os.path.join(root, "provider_specialties")).collect())
     assert ids == [1, 2, 3, 4]
+
+
+def test_line_breaks_survive_in_both_loaders(spark):
+    folder, root = _fresh(), _fresh()
+    # Made-up files: a declared table and one that nobody declared, each with a line break inside quotes.
+    with open(os.path.join(folder, "1_specialties.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write('id,specialty_name,specialty_denormalized_name\n1,"Pré\nnatal",pre_natal\n')
+    with open(os.path.join(folder, "2_visits.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write('code,n,share,at,note,"odd, name",none,big,month\n'
+                 '007,1,0.5,2024-01-02T03:04:05Z,"a ""b"",\r\n é ",1 ,,9223372036854775808,2024-13-01T00:00:00\n'
+                 '7,-20,NaN,2024-01-02 03:04:05.5,"",2,,1,2024-12-01T00:00:00\n8,,-1.5E-3,,  ,3,"",2,\n')
+    listing = {r.table_name: r.n_rows for r in load_directory(spark, folder, root).collect()}
+    assert listing == {"specialties": 1, "visits": 3}
+    assert spark.read.parquet(os.path.join(root, "specialties")).first().specialty_name == "Pré\nnatal"
+    visits = spark.read.parquet(os.path.join(root, "visits"))
+    assert dict(visits.dtypes) == {"code": "string", "n": "bigint", "share": "double", "at": "timestamp", "note": "string", "odd, name": "string",
+                                   "none": "string", "big": "double", "month": "string"}
+    assert {r.code: r.note for r in visits.collect()} == {"007": 'a "b",\r\n é ', "7": None, "8": "  "}
+    about = {r.column_name: (r.position, r.data_type, r.n_rows, r.n_nulls, r.max_length) for r in catalogue({"visits": visits}).collect()}
+    assert about["note"] == (5, "STRING", 3, 1, 11) and about["n"] == (2, "BIGINT", 3, 1, None) and about["none"] == (7, "STRING", 3, 3, None)

@@ -12,12 +12,21 @@ import os
 import pytest
 
 from clinirank import jobs
-from clinirank.plans import coverage, crawl, directory, drift, pricing, quality, ranking, ratings, registry, scoring, tasks
+from clinirank.plans import (
+    access, consolidation, coverage, crawl, directory, drift, monthly_scores, negotiation, pricing, profiles, quality, ranking, ratings, recorded_search, registry,
+    scoring, tasks,
+)
 from clinirank.sources import api
 from compare import assert_same_rows, duck
 from folders import data_root
 
 CASES = [
+    ("consolidate_registry", consolidation.CONSOLIDATE_REGISTRY_SQL, ["establishment_id"]),
+    ("specialty_access_by_municipality", access.SPECIALTY_ACCESS_SQL, ["municipio_id", "specialty_id"]),
+    ("negotiation_targets", negotiation.NEGOTIATION_TARGETS_SQL, ["provider_id"]),
+    ("backfill_monthly_scores", monthly_scores.MONTHLY_SCORES_SQL, ["month", "provider_id"]),
+    ("search_recorded_scores", recorded_search.RECORDED_SEARCH_SQL, ["specialty_id", "provider_id"]),
+    ("publish_provider_profiles", profiles.PROVIDER_PROFILES_SQL, ["provider_id"]),
     ("score_providers", scoring.PROVIDER_SCORE_SQL, ["provider_id"]),
     ("score_providers_documented", scoring.PROVIDER_SCORE_DOCUMENTED_SQL, ["provider_id"]),
     ("service_component", scoring.SERVICE_COMPONENT_SQL, ["provider_id"]),
