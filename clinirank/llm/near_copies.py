@@ -26,7 +26,9 @@ BUCKET_KEYS = 1_000_000
 NARROW, WIDE = 8, 32
 #: A list of candidates up to this size is sent to every task; a longer one is joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
-_FLUSH = 2_000_000
+_FLUSH = 1_000_000
+#: Text hashed at a time. Each byte takes some 50 bytes while its words are hashed, in every task of an executor.
+_TEXT_BYTES = 500_000
 
 
 def _edges(percent: int, largest: int) -> list[int]:
@@ -69,7 +71,7 @@ def bit_sketch(tokens: np.ndarray, words: int) -> np.ndarray:
 
 def _summaries(words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=_TEXT_BYTES):
             sets = shingle_hashes(*text_bytes(part.column("text")), words)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.int64())],
@@ -96,7 +98,7 @@ def _keyed_blocks(words: int, percent: int, largest: int, buckets: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, ids, keys, held = set(), [], [], 0
-        for part in slices(batches):
+        for part in slices(batches, limit=_TEXT_BYTES):
             for tokens in shingle_hashes(*text_bytes(part.column("text")), words):
                 if len(tokens) and (name := _set_id(tokens)) not in seen:
                     seen.add(name)
@@ -142,7 +144,7 @@ def _meet(rows: pa.Table) -> pa.Table:
 
 def _token_sets(words: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=_TEXT_BYTES):
             sets, wanted = shingle_hashes(*text_bytes(part.column("text")), words), part.column("set_id").to_pylist()
             kept = [k for k, (name, s) in enumerate(zip(wanted, sets)) if len(s) and _set_id(s) == name]
             rows, lists = pa.array(kept, pa.int64()), pa.list_(pa.int64())
