@@ -21,6 +21,8 @@ from clinirank.llm.texts import slices, text_bytes
 UNKNOWN = "und"
 _BITS = 14
 _STEPS = 25
+#: Text counted at a time; each byte takes some 20 bytes meanwhile.
+_TEXT_BYTES = 1_000_000
 #: Letters stay, every other ASCII character counts as a blank.
 _LETTERS = np.array([c if c >= 128 or chr(c).isalpha() else 32 for c in range(256)], np.uint32)
 
@@ -63,7 +65,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 2000) -> LanguageMode
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(names), 1 << _BITS), np.int64)
-        for part in slices(batches):
+        for part in slices(batches, limit=_TEXT_BYTES):
             grams, offsets = gram_buckets(part.column("text"))
             for lang, a, b in zip(part.column("lang").to_pylist(), offsets[:-1], offsets[1:]):
                 total[names.index(lang)] += np.bincount(grams[a:b], minlength=1 << _BITS)
@@ -113,7 +115,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     that is null or has no letter is ``und`` with score 0; so is every text if the model knows no language.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=_TEXT_BYTES):
             texts = part.column("text")
             grams, offsets = gram_buckets(texts)
             lettered = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_pylist()

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from clinirank.llm.components import connected_components
 from clinirank.llm.texts import mix, shingle_hashes, slices, store, text_bytes
 
-BUCKET_KEYS = 1_000_000
+BUCKET_KEYS = 300_000
 #: Words of 64 bits in a set's bit sketches: a narrow one to compare within crowds, a wide one to test each pair found.
 NARROW, WIDE = 8, 32
 #: A list of candidates up to this size is sent to every task; a longer one is joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
-_FLUSH = 1_000_000
+_FLUSH = 500_000
 #: Text hashed at a time. Each byte takes some 50 bytes while its words are hashed, in every task of an executor.
 _TEXT_BYTES = 500_000
 
