@@ -750,3 +750,27 @@ def publish_provider_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     path = dataset_path(spark, data_dir, "exports", "provider_profiles")
     profiles.provider_profiles(read_tables(spark, data_dir, *PROFILE_INPUTS)).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return spark.read.schema(profiles.SCHEMA).json(path)
+
+
+# ---- repairs and task times --------------------------------------------------------------------------------
+
+
+def repair_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every establishment of the registry usable coordinates, and say where they come from."""
+    from clinirank.plans import locations, registry
+
+    return locations.repair_locations(registry.dedupe_registry(_registry(spark, data_dir)))
+
+
+def task_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long broker tasks stay in each status and where they go next."""
+    from clinirank.plans import task_flow
+
+    return task_flow.task_status_flow(read_table(spark, data_dir, "task_events"))
+
+
+def task_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open tasks older than their priority allows, per provider."""
+    from clinirank.plans import task_flow
+
+    return task_flow.overdue_tasks(read_table(spark, data_dir, "task_events"), read_table(spark, data_dir, "health_provider"))

@@ -1,12 +1,12 @@
-"""Streaming jobs: establishments, task priorities, rating totals and incremental scores.
+"""Streaming jobs: establishments, registry history, task priorities, rating totals and incremental scores.
 
 Each job reads newly landed Parquet files from a landing folder with Structured
 Streaming, records its progress in a checkpoint folder (so a stopped job
-resumes without losing or repeating input) and keeps a keyed table current
-with replay-safe upserts (``BucketedTable``; size ``buckets`` so that one
-bucket of state fits a task comfortably). Runs use ``availableNow``:
-everything landed so far is processed in micro-batches, then the job stops;
-scheduling the same call again continues from the checkpoint.
+resumes without losing or repeating input) and keeps a keyed table current by
+appending each batch's changes (``ChangeTable``). Runs use ``availableNow``:
+everything landed so far is processed in micro-batches, then the job stops and
+merges the stored changes if they have grown enough; scheduling the same call
+again continues from the checkpoint.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinirank.operators.ranking import latest_per_key
-from clinirank.plans import scoring, tasks
+from clinirank.plans import registry_history, scoring, tasks
 from clinirank.sources import api
-from clinirank.streaming.upsert import BucketedTable
+from clinirank.streaming.changes import ChangeTable
 from clinirank.tables import SCHEMAS
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,20 +47,19 @@ def _run(stream: DataFrame, process, checkpoint: str, output_mode: str = "append
 # ---- establishments ----------------------------------------------------------------------------------------
 
 
-def establishments_table(root: str, buckets: int = 64) -> BucketedTable:
-    return BucketedTable(os.path.join(root, "establishments"), ["provider_id"], buckets)
+def establishments_table(root: str) -> ChangeTable:
+    order = ["fetched_at", "response_id", "_pos"]
+    return ChangeTable(os.path.join(root, "establishments"), lambda rows: latest_per_key(rows, ["provider_id"], order))
 
 
-def stream_establishments(spark: SparkSession, landing: str, root: str, max_files: int | None = 1,
-                          buckets: int = 64) -> DataFrame:
+def stream_establishments(spark: SparkSession, landing: str, root: str, max_files: int | None = 1) -> DataFrame:
     """Keep the establishments table current from landed API responses; returns the table.
 
     Each micro-batch is deduplicated by response_id; error and malformed
     responses are set aside per epoch under ``quarantine``, and every item of
-    the good establishment pages is upserted, the latest response winning.
+    the good establishment pages is stored, the latest response winning.
     """
-    table = establishments_table(root, buckets)
-    order = ["fetched_at", "response_id", "_pos"]
+    table = establishments_table(root)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.dropDuplicates(["response_id"]).persist()
@@ -70,12 +69,12 @@ def stream_establishments(spark: SparkSession, landing: str, root: str, max_file
                 "response_id", "endpoint", "uf_id", "municipio_id", "page", "status_code", "fetched_at", "outcome"
             )
             bad.write.mode("overwrite").parquet(os.path.join(root, "quarantine", f"epoch={epoch_id}"))
-            items = api.establishment_items(batch)
-            table.upsert(items, epoch_id, lambda rows: latest_per_key(rows, ["provider_id"], order))
+            table.append(api.establishment_items(batch), epoch_id)
         finally:
             batch.unpersist()
 
     _run(_source(spark, landing, "api_responses", max_files), process, os.path.join(root, "_checkpoints", "establishments"))
+    table.compact(spark)
     current = table.read(spark)
     if current is None:
         return spark.createDataFrame([], api.ESTABLISHMENTS_SCHEMA)
@@ -85,47 +84,44 @@ def stream_establishments(spark: SparkSession, landing: str, root: str, max_file
 # ---- task priorities ---------------------------------------------------------------------------------------
 
 
-def task_tables(root: str, buckets: int = 64) -> tuple[BucketedTable, BucketedTable]:
-    """The distinct event log and the current state, both bucketed by task_id."""
-    log = BucketedTable(os.path.join(root, "task_event_log"), tasks.EVENT_COLUMNS, buckets, bucket_by=["task_id"])
-    state = BucketedTable(os.path.join(root, "task_state"), ["task_id"], buckets)
-    return log, state
+def task_event_log(root: str) -> ChangeTable:
+    return ChangeTable(os.path.join(root, "task_event_log"), lambda rows: rows.select(*tasks.EVENT_COLUMNS).distinct())
 
 
-def stream_task_state(spark: SparkSession, landing: str, root: str, max_files: int | None = 1,
-                      buckets: int = 64) -> DataFrame:
-    """Keep one current row per task from arriving task events; returns the state table.
+def stream_task_state(spark: SparkSession, landing: str, root: str, max_files: int | None = 1) -> DataFrame:
+    """Keep the log of distinct task events from arriving ones; returns one current row per task.
 
-    Each batch is merged into a log of distinct events (so a repeated or
-    replayed event is stored once), and the current state of the tasks in the
-    touched buckets is recomputed from their log: the latest event by the
-    tie-break order, the number of distinct events and the first event time.
-    A late, older event therefore never overwrites a newer state.
+    The state is the latest event by the tie-break order, with the number of
+    distinct events and the first event time, so neither a repeated nor a late
+    event ever leaves a wrong state.
     """
-    log, state = task_tables(root, buckets)
+    log = task_event_log(root)
+    _run(_source(spark, landing, "task_events", max_files), log.append, os.path.join(root, "_checkpoints", "tasks"))
+    log.compact(spark)
+    events = log.read(spark)
+    return tasks.current_task_state(spark.createDataFrame([], SCHEMAS["task_events"]) if events is None else events)
 
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        events = batch.select(*tasks.EVENT_COLUMNS)
-        touched = log.touched_buckets(events)
-        if not touched:
-            return
-        log.upsert(events, epoch_id, lambda rows: rows.distinct())
-        state.upsert(log.read_buckets(spark, touched), epoch_id, tasks.current_task_state, with_current=False)
 
-    _run(_source(spark, landing, "task_events", max_files), process, os.path.join(root, "_checkpoints", "tasks"))
-    return state.read(spark)
+def stream_task_priorities(spark: SparkSession, landing: str, root: str, max_files: int | None = 1) -> DataFrame:
+    """Keep the task event log current from arriving events; returns the ranked open tasks."""
+    return tasks.prioritize(stream_task_state(spark, landing, root, max_files))
 
 
-def stream_task_priorities(spark: SparkSession, landing: str, root: str, max_files: int | None = 1,
-                           buckets: int = 64) -> DataFrame:
-    """Keep the task state current from arriving events; returns the ranked open tasks.
+# ---- registry history --------------------------------------------------------------------------------------
 
-    Ranking is global, so it is computed over the stored state when read.
-    """
-    state = stream_task_state(spark, landing, root, max_files, buckets)
-    if state is None:
-        state = tasks.current_task_state(spark.createDataFrame([], SCHEMAS["task_events"]))
-    return tasks.prioritize(state)
+
+def registry_updates(root: str) -> ChangeTable:
+    """The stored updates of the registry, from which its versions and its state at any time follow."""
+    return ChangeTable(os.path.join(root, "registry_updates"), registry_history.one_row_per_update)
+
+
+def stream_registry_history(spark: SparkSession, landing: str, root: str, max_files: int | None = 1) -> DataFrame:
+    """Keep every update of the registry as it arrives, in any order and however often; returns all versions."""
+    table = registry_updates(root)
+    _run(_source(spark, landing, "registry_raw", max_files), table.append, os.path.join(root, "_checkpoints", "registry"))
+    table.compact(spark)
+    updates = table.read(spark)
+    return registry_history.registry_versions(spark.createDataFrame([], SCHEMAS["registry_raw"]) if updates is None else updates)
 
 
 # ---- rating totals -----------------------------------------------------------------------------------------
@@ -135,12 +131,11 @@ _RATING_TOTALS = ("provider_id long, n_ratings long, sum_quality long, n_quality
                   "sum_attendance long, n_attendance long, first_evaluated_at timestamp, last_evaluated_at timestamp")
 
 
-def rating_totals_table(root: str, buckets: int = 64) -> BucketedTable:
-    return BucketedTable(os.path.join(root, "rating_totals"), ["provider_id"], buckets)
+def rating_totals_table(root: str) -> ChangeTable:
+    return ChangeTable(os.path.join(root, "rating_totals"), lambda rows: latest_per_key(rows, ["provider_id"], ["_epoch"]))
 
 
-def stream_rating_summary(spark: SparkSession, landing: str, root: str, max_files: int | None = 1,
-                          buckets: int = 64) -> DataFrame:
+def stream_rating_summary(spark: SparkSession, landing: str, root: str, max_files: int | None = 1) -> DataFrame:
     """Per-provider rating totals maintained by a streaming aggregation; returns the summary.
 
     Spark's state store holds the running totals and commits them with the
@@ -150,7 +145,7 @@ def stream_rating_summary(spark: SparkSession, landing: str, root: str, max_file
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-    table = rating_totals_table(root, buckets)
+    table = rating_totals_table(root)
     q, f, a = F.col("score_quality"), F.col("score_facilites"), F.col("score_attendance")
     totals = (
         _source(spark, landing, "service_evaluation", max_files)
@@ -167,10 +162,10 @@ def stream_rating_summary(spark: SparkSession, landing: str, root: str, max_file
     )
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        stamped = batch.withColumn("_epoch", F.lit(epoch_id).cast("long"))
-        table.upsert(stamped, epoch_id, lambda rows: latest_per_key(rows, ["provider_id"], ["_epoch"]))
+        table.append(batch.withColumn("_epoch", F.lit(epoch_id).cast("long")), epoch_id)
 
     _run(totals, process, os.path.join(root, "_checkpoints", "ratings"), output_mode="update")
+    table.compact(spark)
     state = table.read(spark)
     if state is None:
         state = spark.createDataFrame([], _RATING_TOTALS)
@@ -242,19 +237,17 @@ def _merge_pairs(rows: DataFrame) -> DataFrame:
     )
 
 
-def incremental_scores(spark: SparkSession, landing: str, root: str, max_files: int | None = 1,
-                       buckets: int = 64) -> DataFrame:
+def incremental_scores(spark: SparkSession, landing: str, root: str, max_files: int | None = 1) -> DataFrame:
     """Keep provider scores current as rows of the five inputs arrive under ``landing/<table>/``.
 
     Per-provider counts, flags and first ratings, and per-(provider, specialty)
-    price sums, are additive and kept in two keyed tables, so an increment only
-    touches the buckets of its providers. Peer means and the score range are
+    price sums, are additive and kept in two keyed tables, to which an increment
+    adds only its own sums. Peer means and the score range are
     global, so once all increments are in, the scores are recomputed from those
     pre-aggregated tables (one row per provider or pair), never from raw lines.
     """
-    facts = BucketedTable(os.path.join(root, "facts"), ["provider_id"], buckets)
-    pairs = BucketedTable(os.path.join(root, "pairs"), ["provider_id", "specialty_name"], buckets,
-                          bucket_by=["provider_id"])
+    facts = ChangeTable(os.path.join(root, "facts"), _merge_facts)
+    pairs = ChangeTable(os.path.join(root, "pairs"), _merge_pairs)
     scores_path = os.path.join(root, "scores")
     q, f, a = F.col("score_quality"), F.col("score_facilites"), F.col("score_attendance")
 
@@ -276,17 +269,19 @@ def incremental_scores(spark: SparkSession, landing: str, root: str, max_files:
                 F.count("service_cost").alias("n_costs"),
                 *scoring.price_sums(F.col("service_cost")),
             )
-            facts.upsert(fact_delta, epoch_id, _merge_facts)
-            pairs.upsert(pair_delta, epoch_id, _merge_pairs)
+            facts.append(fact_delta, epoch_id)
+            pairs.append(pair_delta, epoch_id)
         finally:
             batch.unpersist()
 
     _run(_deltas(spark, landing, max_files), process, os.path.join(root, "_checkpoints", "scores"))
+    for table in (facts, pairs):
+        table.compact(spark)
     current_scores(spark, facts, pairs).write.mode("overwrite").parquet(scores_path)
     return spark.read.parquet(scores_path)
 
 
-def current_scores(spark: SparkSession, facts: BucketedTable, pairs: BucketedTable) -> DataFrame:
+def current_scores(spark: SparkSession, facts: ChangeTable, pairs: ChangeTable) -> DataFrame:
     """Scores from the stored per-provider facts and per-pair price sums."""
     fact_rows = facts.read(spark)
     if fact_rows is None:

@@ -13,14 +13,17 @@ import pytest
 
 from clinirank import jobs
 from clinirank.plans import (
-    access, consolidation, coverage, crawl, directory, drift, monthly_scores, negotiation, pricing, profiles, quality, ranking, ratings, recorded_search, registry,
-    scoring, tasks,
+    access, consolidation, coverage, crawl, directory, drift, locations, monthly_scores, negotiation, pricing, profiles, quality, ranking, ratings, recorded_search, registry,
+    scoring, task_flow, tasks,
 )
 from clinirank.sources import api
 from compare import assert_same_rows, duck
 from folders import data_root
 
 CASES = [
+    ("repair_locations", locations.REPAIR_LOCATIONS_SQL, ["co_cnes"]),
+    ("task_status_flow", task_flow.TASK_STATUS_FLOW_SQL, ["status", "next_status"]),
+    ("task_sla_breaches", task_flow.OVERDUE_TASKS_SQL, ["provider_id"]),
     ("consolidate_registry", consolidation.CONSOLIDATE_REGISTRY_SQL, ["establishment_id"]),
     ("specialty_access_by_municipality", access.SPECIALTY_ACCESS_SQL, ["municipio_id", "specialty_id"]),
     ("negotiation_targets", negotiation.NEGOTIATION_TARGETS_SQL, ["provider_id"]),
