@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 2048
 QUERY_ROWS = 1024
+#: Vectors of one slice of the candidates, the most that one group of queries meets in one place.
+SLICE_ROWS = 32 * BLOCK_ROWS
 _PAIRS = 100_000
 
 
@@ -86,7 +88,7 @@ def _search(dtype: str, k: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[int, list] = defaultdict(list)
         for part in batches:
-            for row in part.to_pylist():
+            for row in (part.slice(at, 1).to_pylist()[0] for at in range(part.num_rows)):
                 of = lambda ids, vectors: (np.frombuffer(row[ids], np.int64), np.frombuffer(row[vectors], dtype).reshape(-1, row["dim"]).astype(np.float64))
                 for query, score, name in nearest_in_block(*of("query_ids", "queries"), *of("ids", "vectors"), k):
                     heap, entry = best[query], (score, -name)
@@ -101,22 +103,27 @@ def _search(dtype: str, k: int):
     return run
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, column: str = "embedding") -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, column: str = "embedding",
+                       query_rows: int = QUERY_ROWS, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """For every row with ``is_query``, its ``k`` nearest other rows: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     ``vectors`` has ``vec_id`` (long) and an array ``column``; other columns are ignored. Nearness is the cosine, ties
     go to the smaller vec_id, and a query gets fewer rows if there are fewer candidates. Vectors that are null, empty
     or zero, or hold a null or a non-finite number take no part; vectors of different length are never compared.
     Rows that repeat a vec_id are candidates each, but never for a query of that vec_id.
+
+    Groups of about ``query_rows`` queries meet slices of about ``slice_rows`` candidates, each pair of them in one place,
+    so no task has to read all candidates. The best of each slice are merged at the end.
     """
     dtype = "float32" if vectors.schema[column].dataType.elementType.typeName() == "float" else "float64"
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col(column).alias("vector"))
     queries = vectors.filter(is_query).select(F.col("vec_id").cast("long").alias("vec_id"), F.col(column).alias("vector"))
-    groups = 1 + queries.count() // QUERY_ROWS
+    groups, pieces = 1 + queries.count() // query_rows, 1 + rows.count() // slice_rows
     shape = "dim int, ids binary, vectors binary"
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = queries.repartition(groups, "vec_id").mapInArrow(_blocks(dtype), shape).select(
-        "dim", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.pmod(F.spark_partition_id(), F.lit(groups)).alias("part"))
-    blocks = rows.mapInArrow(_blocks(dtype), shape).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    found = blocks.join(asked, ["dim", "part"]).mapInArrow(_search(dtype, k), "query_id long, vec_id long, score double")
+        "dim", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.pmod(F.spark_partition_id(), F.lit(groups)).alias("part"), every(pieces).alias("piece"))
+    blocks = rows.mapInArrow(_blocks(dtype), shape).withColumn("piece", F.pmod(F.xxhash64("ids"), F.lit(pieces)).cast("int")).withColumn("part", every(groups))
+    found = blocks.join(asked, ["dim", "part", "piece"]).mapInArrow(_search(dtype, k), "query_id long, vec_id long, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", place.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)

@@ -121,12 +121,13 @@ def test_url_rules_equal_plain_matching(spark):
         assert found[k] == ((best[1] + best[2], best[0]) if best else (None, "allow"))
 
 
-def test_neighbours_equal_brute_force_with_ties(spark):
+@pytest.mark.parametrize("sizes", [{}, {"query_rows": 20, "slice_rows": 90}], ids=["whole", "sliced"])
+def test_neighbours_equal_brute_force_with_ties(spark, sizes):
     rng = np.random.default_rng(2)
     rows = [(k, v.tolist()) for k, v in enumerate(rng.normal(size=(300, 8)))] + [(k, [1.0] * 8) for k in range(300, 400)]
     rows += [(500, None), (505, [0.0] * 8), (510, [float("nan")] * 8), (515, [None] + [1.0] * 7)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    got = {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 5 == 0, 4).collect()}
+    got = {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 5 == 0, 4, **sizes).collect()}
     ids, m = np.arange(400), np.array([v for _, v in rows[:400]])
     m /= np.linalg.norm(m, axis=1, keepdims=True)
     for q in range(0, 400, 5):
