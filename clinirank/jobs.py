@@ -774,3 +774,15 @@ def task_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     from clinirank.plans import task_flow
 
     return task_flow.overdue_tasks(read_table(spark, data_dir, "task_events"), read_table(spark, data_dir, "health_provider"))
+
+
+def clean_provider_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean copies of the link, price and rating tables beside the rows set aside, and list the latter."""
+    import uuid
+
+    from clinirank.plans import cleaning
+
+    root = dataset_path(spark, data_dir, "clean", uuid.uuid4().hex)
+    tables = read_tables(spark, data_dir, "health_provider", *cleaning.REFERENCES.values(), *cleaning.CLEANED)
+    cleaning.write_judged(tables, root)
+    return cleaning.set_aside(spark, root)

@@ -13,7 +13,7 @@ import pytest
 
 from clinirank import jobs
 from clinirank.plans import (
-    access, consolidation, coverage, crawl, directory, drift, locations, monthly_scores, negotiation, pricing, profiles, quality, ranking, ratings, recorded_search, registry,
+    access, cleaning, consolidation, coverage, crawl, directory, drift, locations, monthly_scores, negotiation, pricing, profiles, quality, ranking, ratings, recorded_search, registry,
     scoring, task_flow, tasks,
 )
 from clinirank.sources import api
@@ -21,6 +21,7 @@ from compare import assert_same_rows, duck
 from folders import data_root
 
 CASES = [
+    ("clean_provider_tables", cleaning.ROWS_SET_ASIDE_SQL, ["table_name", "id"]),
     ("repair_locations", locations.REPAIR_LOCATIONS_SQL, ["co_cnes"]),
     ("task_status_flow", task_flow.TASK_STATUS_FLOW_SQL, ["status", "next_status"]),
     ("task_sla_breaches", task_flow.OVERDUE_TASKS_SQL, ["provider_id"]),
