@@ -1,11 +1,11 @@
 """Passages of whole lines that occur in many places, removed everywhere but once.
 
-Two kinds of runs of lines are compared. For passages of 50 words or more, these are the shortest runs of that length
-from each line on and up to each line: every line of a repeated passage lies in such a run within the passage, so the
-whole passage is found whatever stands around it. For shorter passages, a text's lines are grouped into chunks whose
-borders depend on the lines themselves: a rolling hash over the last two line hashes decides where a chunk ends, so the
-same lines are mostly cut alike wherever they stand. Runs with equal hashes are compared byte by byte before one is
-removed.
+A text's lines are grouped into chunks whose borders depend on the lines themselves: a rolling hash over the last two
+line hashes decides where a chunk ends, so the same lines are mostly cut alike wherever they stand. Chunks of several
+lines that occur again are removed. At the ends of a passage, and in one of very few lines, chunks also hold lines from
+around it. A second pass finds what they leave there of passages with 50 words or more: it compares the shortest runs of
+that length from each line on and up to each line, among which every line of such a passage lies in one within the
+passage. Runs with equal hashes are compared byte by byte before one is removed.
 """
 
 from __future__ import annotations
@@ -42,16 +42,19 @@ def long_runs(counts: list[int], words: int = _WORDS) -> list[tuple[int, int]]:
     return runs
 
 
-def short_chunks(lines: list[str], counts: list[int], words: int = _WORDS) -> list[tuple[int, int]]:
-    """First and last line of the chunks, about three lines each, that have two or more lines and under ``words`` words."""
+def line_chunks(lines: list[str], counts: list[int]) -> list[tuple[int, int]]:
+    """First and last line of the chunks, about three lines each, that have two or more lines with words.
+
+    Lines without words neither decide where chunks end nor start or end one.
+    """
+    full = [k for k, n in enumerate(counts) if n]
     runs, start, before = [], 0, 0
-    for k, line in enumerate(lines):
-        own = xxhash.xxh3_64_intdigest(line.strip())
-        if ((before * _TURN + own) * _TURN >> 40 & 0xFFFFFF) % _LINES == 0 or k == len(lines) - 1:
-            full = [j for j in range(start, k + 1) if counts[j]]
-            if len(full) > 1 and sum(counts[start: k + 1]) < words:
-                runs.append((full[0], full[-1]))
-            start = k + 1
+    for at, k in enumerate(full):
+        own = xxhash.xxh3_64_intdigest(lines[k].strip())
+        if ((before * _TURN + own) * _TURN >> 40 & 0xFFFFFF) % _LINES == 0 or at == len(full) - 1:
+            if at > start:
+                runs.append((full[start], k))
+            start = at + 1
         before = own
     return runs
 
@@ -64,16 +67,37 @@ def _name(body: str) -> int:
     return xxhash.xxh3_64_intdigest(body) - 2**63
 
 
-def _run_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _removed(lines: list[str], gone: list[dict] | None) -> set[int]:
+    """The numbers of the lines that ``gone`` removes from this text."""
+    return {k for x in gone or () if _name(_body(lines, x["line"], x["last"])) == x["name"] for k in range(x["cut"], x["last"] + 1)}
+
+
+def _runs(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else ([],) * 5
+    types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "line", "last", "name", "done"])
+
+
+def _chunk_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
         rows = []
         for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+            lines = text.split("\n")
+            rows += [(doc, a, b, _name(_body(lines, a, b)), False) for a, b in line_chunks(lines, [len(x.split()) for x in lines])]
+        yield _runs(rows)
+
+
+def _long_run_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The long runs of each text; ``done`` are those that lost all their lines already."""
+    for part in slices(batches):
+        rows = []
+        for doc, text, gone in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "gone"))):
             lines = text.split("\n")
             counts = [len(x.split()) for x in lines]
-            rows += [(doc, a, b, _name(_body(lines, a, b))) for a, b in long_runs(counts) + short_chunks(lines, counts)]
-        columns = zip(*rows) if rows else ([],) * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64()))],
-                                         ["doc_id", "line", "last", "name"])
+            out = _removed(lines, gone)
+            rows += [(doc, a, b, _name(_body(lines, a, b)), bool(out) and all(k in out or not counts[k] for k in range(a, b + 1)))
+                     for a, b in long_runs(counts)]
+        yield _runs(rows)
 
 
 def _run_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +123,7 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept = text
             if gone and text:
                 lines = text.split("\n")
-                out = {k for x in gone if _name(_body(lines, x["line"], x["last"])) == x["name"] for k in range(x["cut"], x["last"] + 1)}
+                out = _removed(lines, gone)
                 for k, line in enumerate(lines):
                     if k - 1 in out and not line.strip():
                         out.add(k)
@@ -109,6 +133,26 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["doc_id", "text", "n_removed"])
 
 
+def _repeats(named: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per document, the runs to remove (``gone``): all but the first place of those that occur again, byte by byte."""
+    runs = store(runs, "runs")
+    place = F.struct("doc_id", "line", "last", "done")
+    repeated = runs.groupBy("name").agg(F.count("*").alias("n"), F.count_if(~F.col("done")).alias("n_open"), F.min(place).alias("first"))
+    # Stored, so that the join can split a name with very many places over several tasks.
+    repeated = store(repeated.filter("n > 1 AND n_open > IF(first.done, 0, 1)").select("name", "first"), "repeated")
+    same = F.col("doc_id") == F.col("first.doc_id")
+    stays = same & (F.col("line") == F.col("first.line"))
+    # A repeat that overlaps the first place loses only the lines after it.
+    cut = F.when(same & (F.col("line") <= F.col("first.last")), F.col("first.last") + 1).otherwise(F.col("line"))
+    listed = runs.join(repeated, "name").filter(~F.col("done") | stays).groupBy("doc_id").agg(
+        F.collect_list(F.struct("line", "last", "name", cut.alias("cut"), stays.alias("stays"))).alias("listed"))
+    bodies = store(named.join(listed, "doc_id").mapInArrow(
+        _run_texts, "doc_id long, line int, last int, name long, cut int, stays boolean, body string"), "bodies")
+    models = store(bodies.filter("stays").groupBy("name").agg(F.min("body").alias("model")), "models")
+    return store(bodies.filter("NOT stays").join(models, "name").filter("body = model").groupBy("doc_id").agg(
+        F.collect_set(F.struct("line", "last", "name", "cut")).alias("gone")), "gone")
+
+
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, its ``text`` without repeated passages, and ``n_removed`` characters.
 
@@ -121,18 +165,8 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    runs = store(named.mapInArrow(_run_names, "doc_id long, line int, last int, name long"), "runs")
-    repeated = runs.groupBy("name").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line", "last")).alias("first")).filter("n > 1")
-    # Stored, so that the join can split a name with very many places over several tasks.
-    repeated = store(repeated.select("name", "first"), "repeated")
-    same = F.col("doc_id") == F.col("first.doc_id")
-    # A repeat that overlaps the first place loses only the lines after it.
-    cut = F.when(same & (F.col("line") <= F.col("first.last")), F.col("first.last") + 1).otherwise(F.col("line"))
-    listed = runs.join(repeated, "name").groupBy("doc_id").agg(F.collect_list(F.struct(
-        "line", "last", "name", cut.alias("cut"), (same & (F.col("line") == F.col("first.line"))).alias("stays"))).alias("listed"))
-    bodies = store(named.join(listed, "doc_id").mapInArrow(
-        _run_texts, "doc_id long, line int, last int, name long, cut int, stays boolean, body string"), "bodies")
-    models = store(bodies.filter("stays").groupBy("name").agg(F.min("body").alias("model")), "models")
-    gone = bodies.filter("NOT stays").join(models, "name").filter("body = model").groupBy("doc_id").agg(
-        F.collect_set(F.struct("line", "last", "name", "cut")).alias("gone"))
+    shape = "doc_id long, line int, last int, name long, done boolean"
+    chunks = _repeats(named, named.mapInArrow(_chunk_names, shape))
+    rest = _repeats(named, named.join(chunks, "doc_id", "left").mapInArrow(_long_run_names, shape))
+    gone = chunks.union(rest).groupBy("doc_id").agg(F.flatten(F.collect_list("gone")).alias("gone"))
     return docs.join(gone, "doc_id", "left").mapInArrow(_without, "doc_id long, text string, n_removed long")

@@ -163,6 +163,36 @@ def test_short_passages_between_other_lines_stay_once(spark):
         assert (found[k].text, found[k].n_removed) == (kept, len(text) - len(kept))
 
 
+def test_repeated_passages_equal_comparing_all_runs(spark):
+    rng = random.Random(10)
+    passages = [[" ".join(prose(rng, rng.choice((4, 15, 52)))) for _ in range(rng.randrange(1, 9))] for _ in range(8)]
+    passages = [p + [" ".join(prose(rng, 50))] for p in passages]
+    texts = []
+    for k in range(30):
+        parts = [rng.choice(passages) if rng.random() < 0.6 else [" ".join(prose(rng, 7)) + f" own {k} {n}"] for n in range(6)]
+        texts.append([line for part in parts for line in part])
+    seen, want = set(), []
+    for lines in texts:
+        out = set()
+        for last in range(len(lines)):  # by their ends, so that a run's earlier places in the same text are known
+            runs = [(a, tuple(lines[a: last + 1])) for a in range(last + 1) if len(" ".join(lines[a: last + 1]).split()) >= 50]
+            for a, run in runs:
+                out.update(range(a, last + 1) if run in seen else ())
+            seen.update(run for _, run in runs)
+        want.append("\n".join(line for k, line in enumerate(lines) if k not in out))
+    rows = [(k, "\n".join(lines)) for k, lines in enumerate(texts)]
+    found = by_id(line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[k].text for k in range(len(texts))] == want
+
+
+def test_chunks_find_most_of_a_long_passage():
+    rng = random.Random(11)
+    passage = [" ".join(prose(rng, 9)) for _ in range(40)]
+    cut = lambda above: {tuple(lines[a: b + 1]) for lines in [above + passage] for a, b in line_chunks.line_chunks(lines, [9] * len(lines))}
+    shared = cut([" ".join(prose(rng, 9)) for _ in range(5)]) & cut([" ".join(prose(rng, 9)) for _ in range(8)])
+    assert sum(map(len, shared)) > 20
+
+
 def test_a_line_repeated_in_a_row_keeps_its_first_run(spark):
     half = " ".join(["water"] * 30)
     found = by_id(line_chunks.remove_repeated_chunks(spark.createDataFrame([(1, "\n".join([half] * 5 + ["end"]))], "doc_id long, text string")))
