@@ -88,13 +88,13 @@ def _chunk_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _long_run_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The long runs of each text; ``done`` are those that lost all their lines already."""
+    """The long runs of each text; ``done`` are those that lose all their lines with the listed chunks."""
     for part in slices(batches):
         rows = []
-        for doc, text, gone in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "gone"))):
+        for doc, text, listed in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "listed"))):
             lines = text.split("\n")
             counts = [len(x.split()) for x in lines]
-            out = _removed(lines, gone)
+            out = _removed(lines, [x for x in listed or () if not x["stays"]])
             rows += [(doc, a, b, _name(_body(lines, a, b)), bool(out) and all(k in out or not counts[k] for k in range(a, b + 1)))
                      for a, b in long_runs(counts)]
         yield _runs(rows)
@@ -133,8 +133,8 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["doc_id", "text", "n_removed"])
 
 
-def _repeats(named: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per document, the runs to remove (``gone``): all but the first place of those that occur again, byte by byte."""
+def _repeats(runs: DataFrame) -> DataFrame:
+    """Per document, the runs that have equal hashes elsewhere (``listed``), with the lines to remove or that the run stays."""
     runs = store(runs, "runs")
     place = F.struct("doc_id", "line", "last", "done")
     repeated = runs.groupBy("name").agg(F.count("*").alias("n"), F.count_if(~F.col("done")).alias("n_open"), F.min(place).alias("first"))
@@ -144,13 +144,8 @@ def _repeats(named: DataFrame, runs: DataFrame) -> DataFrame:
     stays = same & (F.col("line") == F.col("first.line"))
     # A repeat that overlaps the first place loses only the lines after it.
     cut = F.when(same & (F.col("line") <= F.col("first.last")), F.col("first.last") + 1).otherwise(F.col("line"))
-    listed = runs.join(repeated, "name").filter(~F.col("done") | stays).groupBy("doc_id").agg(
-        F.collect_list(F.struct("line", "last", "name", cut.alias("cut"), stays.alias("stays"))).alias("listed"))
-    bodies = store(named.join(listed, "doc_id").mapInArrow(
-        _run_texts, "doc_id long, line int, last int, name long, cut int, stays boolean, body string"), "bodies")
-    models = store(bodies.filter("stays").groupBy("name").agg(F.min("body").alias("model")), "models")
-    return store(bodies.filter("NOT stays").join(models, "name").filter("body = model").groupBy("doc_id").agg(
-        F.collect_set(F.struct("line", "last", "name", "cut")).alias("gone")), "gone")
+    return store(runs.join(repeated, "name").filter(~F.col("done") | stays).groupBy("doc_id").agg(
+        F.collect_list(F.struct("line", "last", "name", cut.alias("cut"), stays.alias("stays"))).alias("listed")), "listed")
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -166,7 +161,12 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
     shape = "doc_id long, line int, last int, name long, done boolean"
-    chunks = _repeats(named, named.mapInArrow(_chunk_names, shape))
-    rest = _repeats(named, named.join(chunks, "doc_id", "left").mapInArrow(_long_run_names, shape))
-    gone = chunks.union(rest).groupBy("doc_id").agg(F.flatten(F.collect_list("gone")).alias("gone"))
+    chunks = _repeats(named.mapInArrow(_chunk_names, shape))
+    rest = _repeats(named.join(chunks, "doc_id", "left").mapInArrow(_long_run_names, shape))
+    listed = chunks.union(rest).groupBy("doc_id").agg(F.flatten(F.collect_list("listed")).alias("listed"))
+    bodies = store(named.join(listed, "doc_id").mapInArrow(
+        _run_texts, "doc_id long, line int, last int, name long, cut int, stays boolean, body string"), "bodies")
+    models = store(bodies.filter("stays").groupBy("name").agg(F.min("body").alias("model")), "models")
+    gone = bodies.filter("NOT stays").join(models, "name").filter("body = model").groupBy("doc_id").agg(
+        F.collect_set(F.struct("line", "last", "name", "cut")).alias("gone"))
     return docs.join(gone, "doc_id", "left").mapInArrow(_without, "doc_id long, text string, n_removed long")
