@@ -67,37 +67,35 @@ def _name(body: str) -> int:
     return xxhash.xxh3_64_intdigest(body) - 2**63
 
 
-def _removed(lines: list[str], gone: list[dict] | None) -> set[int]:
-    """The numbers of the lines that ``gone`` removes from this text."""
-    return {k for x in gone or () if _name(_body(lines, x["line"], x["last"])) == x["name"] for k in range(x["cut"], x["last"] + 1)}
+#: A run of lines: its first and last line, its hash, and its first and last place among the lines with words.
+_RUN = pa.struct([("line", pa.int32()), ("last", pa.int32()), ("name", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
+_RUNS = "array<struct<line: int, last: int, name: bigint, start: int, stop: int>>"
 
 
-def _runs(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else ([],) * 5
-    types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "line", "last", "name", "done"])
-
-
-def _chunk_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The chunks and the long runs of each text."""
     for part in slices(batches):
-        rows = []
-        for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
+        chunks, runs = [], []
+        for text in part.column("text").to_pylist():
             lines = text.split("\n")
-            rows += [(doc, a, b, _name(_body(lines, a, b)), False) for a, b in line_chunks(lines, [len(x.split()) for x in lines])]
-        yield _runs(rows)
+            counts = [len(x.split()) for x in lines]
+            place = {k: at for at, k in enumerate(k for k, n in enumerate(counts) if n)}
+            listed = lambda found: [(a, b, _name(_body(lines, a, b)), place[a], place[b]) for a, b in found]
+            chunks.append(listed(line_chunks(lines, counts)))
+            runs.append(listed(long_runs(counts)))
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(chunks, pa.list_(_RUN)), pa.array(runs, pa.list_(_RUN))], ["doc_id", "chunks", "runs"])
 
 
-def _long_run_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _long_runs_left(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The long runs of each text; ``done`` are those that lose all their lines with the listed chunks."""
-    for part in slices(batches):
-        rows = []
-        for doc, text, listed in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "listed"))):
-            lines = text.split("\n")
-            counts = [len(x.split()) for x in lines]
-            out = _removed(lines, [x for x in listed or () if not x["stays"]])
-            rows += [(doc, a, b, _name(_body(lines, a, b)), bool(out) and all(k in out or not counts[k] for k in range(a, b + 1)))
-                     for a, b in long_runs(counts)]
-        yield _runs(rows)
+    types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_())
+    for part in batches:
+        for row in (part.slice(at, 1).to_pylist()[0] for at in range(part.num_rows)):
+            gone = {(x["line"], x["name"]) for x in row["listed"] or () if not x["stays"]}
+            out = {k for x in row["chunks"] if (x["line"], x["name"]) in gone for k in range(x["start"], x["stop"] + 1)}
+            rows = [(row["doc_id"], x["line"], x["last"], x["name"], all(k in out for k in range(x["start"], x["stop"] + 1))) for x in row["runs"]]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "line", "last", "name", "done"])
 
 
 def _run_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +121,7 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept = text
             if gone and text:
                 lines = text.split("\n")
-                out = _removed(lines, gone)
+                out = {k for x in gone if _name(_body(lines, x["line"], x["last"])) == x["name"] for k in range(x["cut"], x["last"] + 1)}
                 for k, line in enumerate(lines):
                     if k - 1 in out and not line.strip():
                         out.add(k)
@@ -160,9 +158,10 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    shape = "doc_id long, line int, last int, name long, done boolean"
-    chunks = _repeats(named.mapInArrow(_chunk_names, shape))
-    rest = _repeats(named.join(chunks, "doc_id", "left").mapInArrow(_long_run_names, shape))
+    lists = store(named.mapInArrow(_run_lists, f"doc_id long, chunks {_RUNS}, runs {_RUNS}"), "lists")
+    chunks = _repeats(lists.select("doc_id", F.inline("chunks")).select("doc_id", "line", "last", "name", F.lit(False).alias("done")))
+    # Which long runs are left follows from places alone, so the texts need not be moved for it.
+    rest = _repeats(lists.join(chunks, "doc_id", "left").mapInArrow(_long_runs_left, "doc_id long, line int, last int, name long, done boolean"))
     listed = chunks.union(rest).groupBy("doc_id").agg(F.flatten(F.collect_list("listed")).alias("listed"))
     bodies = store(named.join(listed, "doc_id").mapInArrow(
         _run_texts, "doc_id long, line int, last int, name long, cut int, stays boolean, body string"), "bodies")
