@@ -7,13 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinirank.session import stored
 from clinirank.tables import SCHEMAS
 
 #: Link tables with the column that names the linked row. Price lines are linked by specialty name, ratings only to providers.
 LINKS = {"provider_specialties": "specialty_id", "provider_certification": "certification_id", "provider_accommodation": "accommodation_id"}
 REFERENCES = {"specialty_id": "specialties", "certification_id": "certification", "accommodation_id": "accommodation"}
 CLEANED = (*LINKS, "health_provider_services", "service_evaluation")
-KEPT = "kept"
+KEPT, ASIDE = "kept", "set_aside"
 
 
 def _bad_value(table: str) -> Column:
@@ -29,6 +30,24 @@ def _bad_value(table: str) -> Column:
     return F.lit(False)
 
 
+def _mark_repeated(judged: DataFrame, same: list[str]) -> DataFrame:
+    """``judged`` with the outcome ``repeated`` for good rows that equal one with a smaller id in the columns ``same``.
+
+    Rows are told apart by 128 bits of hashes, so that a task holds some bytes for each row instead of its texts, and a row
+    sent very often costs each task one entry. The repeated ones are listed first: a short list goes to the rows, which
+    then need not be moved or sorted.
+    """
+    # Hashes pass over nulls: what is missing is hashed as well.
+    values = [*same, *(F.col(c).isNull() for c in same)]
+    judged = judged.withColumns({"_hash": F.xxhash64(*values), "_hash2": F.xxhash64(F.lit(1), *values)})
+    key = ["_hash", "_hash2"]
+    good = stored(judged.filter("outcome IS NULL AND id IS NOT NULL").select("id", *key), "good-rows")
+    firsts = stored(good.groupBy(*key).agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1"), "first-rows")
+    again = stored(good.join(firsts, key).filter("id > first").select("id", *key).distinct(), "repeated-rows").withColumn("_again", F.lit(True))
+    repeated = F.col("_again").isNotNull() | F.col("id").isNull()
+    return judged.join(again, ["id", *key], "left").withColumn("outcome", F.coalesce("outcome", F.when(repeated, "repeated")))
+
+
 def judge_rows(tables: dict[str, DataFrame], name: str) -> DataFrame:
     """The rows of one table with ``outcome``: ``kept``, or the first reason to set the row aside.
 
@@ -53,31 +72,33 @@ def judge_rows(tables: dict[str, DataFrame], name: str) -> DataFrame:
     early = F.when(F.col("_provider").isNull(), "no_provider").when(F.col("_linked").isNull(), "no_reference").when(_bad_value(name), "bad_value")
     judged = seen.withColumn("outcome", early).select(*columns, "outcome")
     if name != "provider_certification":
-        same = [c for c in columns if c not in ("id", "specialty_name")]
-        # The first id of equal rows comes from a partial aggregate, so a row sent very often costs each task one row.
-        firsts = judged.filter("outcome IS NULL").groupBy(*same).agg(F.min("id").alias("id")).select("id", F.lit(True).alias("_first"))
-        judged = judged.join(firsts, "id", "left").withColumn("outcome", F.coalesce("outcome", F.when(F.col("_first").isNull(), "repeated")))
+        judged = _mark_repeated(judged, [c for c in columns if c not in ("id", "specialty_name")])
     return judged.select(*columns, F.coalesce("outcome", F.lit(KEPT)).alias("outcome"))
 
 
 def write_judged(tables: dict[str, DataFrame], root: str) -> None:
-    """Write each table once to ``root``, its kept rows and those set aside for each reason in folders of their own."""
+    """Write each table to ``root``: its kept rows in one folder, those set aside with their ``outcome`` in another.
+
+    Each folder is written by itself, so that no task has to sort its rows by outcome first.
+    """
     for name in CLEANED:
-        judge_rows(tables, name).write.partitionBy("outcome").parquet(os.path.join(root, name))
+        judged = judge_rows(tables, name)
+        judged.filter(F.col("outcome") == KEPT).drop("outcome").write.parquet(os.path.join(root, name, KEPT))
+        judged.filter(F.col("outcome") != KEPT).write.parquet(os.path.join(root, name, ASIDE))
 
 
 def read_clean(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The kept rows of one written table, with its declared columns and, for price lines, ``specialty_slug``."""
     extra = ", specialty_slug string" if name == "health_provider_services" else ""
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS[name]) + extra
-    return spark.read.schema(f"{schema}, outcome string").parquet(os.path.join(root, name)).filter(F.col("outcome") == KEPT).drop("outcome")
+    return spark.read.schema(schema).parquet(os.path.join(root, name, KEPT))
 
 
 def set_aside(spark: SparkSession, root: str) -> DataFrame:
     """(``table_name``, ``id``, ``reason``) of every row that was not kept."""
     found = None
     for name in CLEANED:
-        rows = spark.read.schema("id long, outcome string").parquet(os.path.join(root, name)).filter(F.col("outcome") != KEPT)
+        rows = spark.read.schema("id long, outcome string").parquet(os.path.join(root, name, ASIDE))
         part = rows.select(F.lit(name).alias("table_name"), "id", F.col("outcome").alias("reason"))
         found = part if found is None else found.unionByName(part)
     return found
