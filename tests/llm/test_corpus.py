@@ -229,6 +229,15 @@ def test_packing_fills_sequences(spark):
     assert len(held) <= 1.03 * sum(lengths) / 100
 
 
+def test_sets_meet_under_no_more_keys_than_differing_blocks_need():
+    rng, edges = np.random.default_rng(7), near_copies._edges(80, 3000)
+    for size in (50, 400, 2500):
+        tokens = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        band = max(k for k, edge in enumerate(edges[:-1]) if edge <= len(tokens))
+        needed = sum(2 * (edges[level + 1] - 1) * 20 // 180 + 1 for level in (band, band + 1))
+        assert len(near_copies.block_keys(tokens, edges, 80)) <= needed
+
+
 def test_word_cache_equals_the_tokenizer():
     from tokenizers import Tokenizer
 
