@@ -21,10 +21,12 @@ def test_clean_tables_and_rows_set_aside_share_out_every_row(spark, odd, tmp_pat
     assert {r.specialty_slug for r in cleaning.read_clean(spark, str(tmp_path), "health_provider_services").collect()} <= slugs
 
 
-def test_repeated_price_lines_are_told_apart_without_gathering_their_texts(spark, odd):
-    tables = read_tables(spark, odd, "health_provider", "specialties")
-    provider = tables["health_provider"].first().provider_id
-    name = tables["specialties"].first().specialty_denormalized_name
+def test_repeated_price_lines_are_told_apart_without_gathering_their_texts(spark):
+    provider, name = 7, "cardiologia"
+    tables = {
+        "health_provider": spark.createDataFrame([(provider, *[None] * 8)], SCHEMAS["health_provider"]),
+        "specialties": spark.createDataFrame([(1, "Cardiologia", name)], SCHEMAS["specialties"]),
+    }
     lines = [(1, "a", None, 5.0, name), (2, None, "a", 5.0, name), (3, "a", None, 5.0, f" {name.upper()} "), (4, "a", None, 6.0, name),
              (5, None, "a", 5.0, name), (6, "a", None, -1.0, name), (6, "a", None, -1.0, name)]
     rows = [(i, provider, *rest) for i, *rest in lines]
