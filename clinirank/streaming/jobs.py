@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clinirank.operators.ranking import latest_per_key
 from clinirank.plans import registry_history, scoring, tasks
+from clinirank.session import stored
 from clinirank.sources import api
 from clinirank.streaming.changes import ChangeTable
 from clinirank.tables import SCHEMAS
@@ -300,4 +301,5 @@ def current_scores(spark: SparkSession, facts: ChangeTable, pairs: ChangeTable)
                                      F.lit(None).cast("long").alias("n_cheap"),
                                      F.lit(None).cast("long").alias("n_service_rows"))
     fact_rows = fact_rows.withColumn("mean_rating", F.lit(None).cast("double"))
-    return scoring.scale_scores(scoring.components_from_facts(fact_rows))
+    # Stored, since the score range and the scaled scores both need them.
+    return scoring.scale_scores(stored(scoring.components_from_facts(fact_rows), "components"))
