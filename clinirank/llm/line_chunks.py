@@ -5,7 +5,8 @@ line hashes decides where a chunk ends, so the same lines are mostly cut alike w
 lines that occur again are removed. At the ends of a passage, and in one of very few lines, chunks also hold lines from
 around it. A second pass finds what they leave there of passages with 50 words or more: it compares the shortest runs of
 that length from each line on and up to each line, among which every line of such a passage lies in one within the
-passage. Runs with equal hashes are compared byte by byte before one is removed.
+passage. Runs that lose all their lines with chunks are left out; their places tell which, so texts are moved only to
+compare them and to take lines out. Runs with equal hashes are compared byte by byte before one is removed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinirank.llm.texts import slices, store
@@ -72,32 +73,20 @@ def _removed(lines: list[str], gone: list[dict] | None) -> set[int]:
     return {k for x in gone or () if _name(_body(lines, x["line"], x["last"])) == x["name"] for k in range(x["cut"], x["last"] + 1)}
 
 
-def _runs(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else ([],) * 5
-    types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "line", "last", "name", "done"])
-
-
-def _chunk_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _run_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The chunks and the long runs of each text, with a hash of the text and the nearest line with words ``above`` each."""
+    types = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
     for part in slices(batches):
         rows = []
         for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-            lines = text.split("\n")
-            rows += [(doc, a, b, _name(_body(lines, a, b)), False) for a, b in line_chunks(lines, [len(x.split()) for x in lines])]
-        yield _runs(rows)
-
-
-def _long_run_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The long runs of each text; ``done`` are those that lose all their lines with the listed chunks."""
-    for part in slices(batches):
-        rows = []
-        for doc, text, listed in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "listed"))):
             lines = text.split("\n")
             counts = [len(x.split()) for x in lines]
-            out = _removed(lines, [x for x in listed or () if not x["stays"]])
-            rows += [(doc, a, b, _name(_body(lines, a, b)), bool(out) and all(k in out or not counts[k] for k in range(a, b + 1)))
-                     for a, b in long_runs(counts)]
-        yield _runs(rows)
+            full = [k for k, n in enumerate(counts) if n]
+            above, own = dict(zip(full, [-1, *full])), _name(text)
+            for chunk, runs in ((True, line_chunks(lines, counts)), (False, long_runs(counts))):
+                rows += [(doc, own, chunk, _name(_body(lines, a, b)), a, b, above[a]) for a, b in runs]
+        columns = zip(*rows) if rows else ([],) * 7
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "own", "chunk", "name", "line", "last", "above"])
 
 
 def _run_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,18 +123,30 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeats(runs: DataFrame) -> DataFrame:
-    """Per document, the runs that have equal hashes elsewhere (``listed``), with the lines to remove or that the run stays."""
-    runs = store(runs, "runs")
-    place = F.struct("doc_id", "line", "last", "done")
-    repeated = runs.groupBy("name").agg(F.count("*").alias("n"), F.count_if(~F.col("done")).alias("n_open"), F.min(place).alias("first"))
+    """The runs that have equal hashes elsewhere, with the first line to ``cut`` and whether the run ``stays``."""
+    repeated = runs.groupBy("name", "chunk").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line", "last")).alias("first"))
     # Stored, so that the join can split a name with very many places over several tasks.
-    repeated = store(repeated.filter("n > 1 AND n_open > IF(first.done, 0, 1)").select("name", "first"), "repeated")
+    repeated = store(repeated.filter("n > 1").select("name", "chunk", "first"), "repeated")
     same = F.col("doc_id") == F.col("first.doc_id")
     stays = same & (F.col("line") == F.col("first.line"))
     # A repeat that overlaps the first place loses only the lines after it.
     cut = F.when(same & (F.col("line") <= F.col("first.last")), F.col("first.last") + 1).otherwise(F.col("line"))
-    return store(runs.join(repeated, "name").filter(~F.col("done") | stays).groupBy("doc_id").agg(
-        F.collect_list(F.struct("line", "last", "name", cut.alias("cut"), stays.alias("stays"))).alias("listed")), "listed")
+    return runs.join(repeated, ["name", "chunk"]).select(*runs.columns, cut.alias("cut"), stays.alias("stays"))
+
+
+def _left_by_chunks(repeats: DataFrame) -> DataFrame:
+    """``repeats`` without the long runs that lose all their lines with chunks, and without those that stay for no other."""
+    removed = F.col("chunk") & ~F.col("stays") & (F.col("cut") == F.col("line"))
+    down = Window.partitionBy("doc_id", "own").orderBy("line", F.desc("chunk"))
+    # Removed chunks with no other line with words between them make one stretch.
+    so_far = F.max(F.when(removed, F.col("last"))).over(down.rowsBetween(Window.unboundedPreceding, -1))
+    marked = repeats.withColumn("opens", removed & F.coalesce(F.col("above") > so_far, F.lit(True)))
+    marked = marked.withColumn("stretch", F.count_if("opens").over(down.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    end = F.max(F.when(removed, F.col("last"))).over(Window.partitionBy("doc_id", "own", "stretch"))
+    marked = marked.withColumn("done", ~F.col("chunk") & F.coalesce(F.col("last") <= end, F.lit(False)))
+    marked = store(marked.filter("stays OR NOT done").select("doc_id", "name", "chunk", "line", "last", "cut", "stays"), "left")
+    others = marked.filter("NOT stays")
+    return others.unionByName(marked.filter("stays").join(others.select("name", "chunk").distinct(), ["name", "chunk"], "left_semi"))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -160,10 +161,8 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    shape = "doc_id long, line int, last int, name long, done boolean"
-    chunks = _repeats(named.mapInArrow(_chunk_names, shape))
-    rest = _repeats(named.join(chunks, "doc_id", "left").mapInArrow(_long_run_names, shape))
-    listed = chunks.union(rest).groupBy("doc_id").agg(F.flatten(F.collect_list("listed")).alias("listed"))
+    runs = store(named.mapInArrow(_run_names, "doc_id long, own long, chunk boolean, name long, line int, last int, above int"), "runs")
+    listed = _left_by_chunks(_repeats(runs)).groupBy("doc_id").agg(F.collect_set(F.struct("line", "last", "name", "cut", "stays")).alias("listed"))
     bodies = store(named.join(listed, "doc_id").mapInArrow(
         _run_texts, "doc_id long, line int, last int, name long, cut int, stays boolean, body string"), "bodies")
     models = store(bodies.filter("stays").groupBy("name").agg(F.min("body").alias("model")), "models")

@@ -199,6 +199,32 @@ def test_a_line_repeated_in_a_row_keeps_its_first_run(spark):
     assert found[1].text == f"{half}\n{half}\nend"
 
 
+def test_passages_move_texts_only_to_compare_and_to_cut(spark, monkeypatch, capsys):
+    store, plans = line_chunks.store, []
+
+    def moves(df):
+        df.explain("formatted")
+        return len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\btext#", capsys.readouterr().out))
+
+    monkeypatch.setattr(line_chunks, "store", lambda df, name: plans.append(moves(df)) or store(df, name))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plans.append(moves(line_chunks.remove_repeated_chunks(spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string"))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum(plans) == 2
+
+
+def test_long_runs_left_by_chunks(spark):
+    # Chunks over lines 0-2 and 4-6 (line 3 is empty) go; the second text has the same doc_id but lost no chunk.
+    columns = ["doc_id", "own", "chunk", "name", "line", "last", "above", "cut", "stays"]
+    rows = [(7, 1, True, 1, 0, 2, -1, 0, False), (7, 1, True, 2, 4, 6, 2, 4, False), (7, 1, False, 3, 1, 5, 0, 1, False), (7, 1, False, 4, 5, 8, 4, 5, False),
+            (7, 2, False, 5, 1, 5, 0, 1, False), (3, 3, False, 3, 1, 5, 0, 1, True), (3, 3, False, 4, 5, 8, 4, 5, True)]
+    left = line_chunks._left_by_chunks(spark.createDataFrame(rows, columns)).collect()
+    assert sorted((r.doc_id, r.name) for r in left) == [(3, 4), (7, 1), (7, 2), (7, 4), (7, 5)]
+
+
 def test_pieces_equal_full_search_and_decode():
     rng = random.Random(4)
     vocabulary = {bytes(rng.choices(b"abc", k=rng.randint(1, 4))): -rng.random() * 5 for _ in range(60)} | {b" a": -1.0, b" ": -3.0}
